@@ -10,6 +10,7 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changestream.spec import CHANGE_OPS, SPARK_TO_CONNECT, TableSpec
 
@@ -28,11 +29,18 @@ def valid_text(col: str | Column) -> Column:
     return F.make_valid_utf8(text(col))
 
 
-def parse_envelope(col: str | Column, schema_ddl: str) -> Column:
-    """Parse JSON text into the given struct plus ``_malformed``, which holds the text when it does not parse."""
+def parse_envelope(col: str | Column, schema: str | T.StructType) -> Column:
+    """Parse JSON text into the given struct plus ``_malformed``, which holds the text when it does not parse.
+
+    ``schema`` is DDL text or a ``StructType`` (a saved or inferred schema).
+    """
+    if isinstance(schema, T.StructType):
+        full: str | T.StructType = T.StructType([*schema.fields, T.StructField(MALFORMED_FIELD, T.StringType())])
+    else:
+        full = f"{schema}, {MALFORMED_FIELD} string"
     return F.from_json(
         text(col) if isinstance(col, str) else col,
-        f"{schema_ddl}, {MALFORMED_FIELD} string",
+        full,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD},
     )
 

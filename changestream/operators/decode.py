@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changestream.functions.envelope import is_change, parse_envelope, text, valid_text
 from changestream.spec import CUSTOMERS, TableSpec
 
 
-def _parsed(messages: DataFrame, spec: TableSpec, key_ddl: str | None, value_ddl: str | None) -> DataFrame:
+def _parsed(messages: DataFrame, spec: TableSpec, key_ddl, value_ddl) -> DataFrame:
     live = messages.filter(F.col("value").isNotNull())
     raw = text("value")
     return live.select(
@@ -44,8 +45,8 @@ def decode_changes(
     messages: DataFrame,
     spec: TableSpec = CUSTOMERS,
     *,
-    key_ddl: str | None = None,
-    value_ddl: str | None = None,
+    key_ddl: str | T.StructType | None = None,
+    value_ddl: str | T.StructType | None = None,
     columns: list[str] | None = None,
     dedupe: bool = True,
 ) -> DataFrame:

@@ -159,3 +159,22 @@ def sequence_numbers(
     before = counts.select(*keys, _B, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
     out = _join_back(numbered, before, keys)
     return out.withColumn(name, (F.col("_rn") + F.col("_before")).cast("int")).drop(_B, "_rn", "_before")
+
+
+def running_max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    order: Sequence[str],
+    bucket: Column,
+    distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add ``_max_before``: the greatest ``value`` among the key's rows before each row."""
+    rows = _colocate(df, keys, bucket, distinct_on)
+    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("_in", F.max(value).over(w))
+    per_bucket = rows.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
+    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, _B, F.max("_bmax").over(wb).alias("_carry"))
+    out = _join_back(within, carried, keys)
+    return out.withColumn("_max_before", F.greatest("_in", "_carry")).drop(_B, "_in", "_carry")

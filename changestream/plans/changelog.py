@@ -139,10 +139,9 @@ SELECT DISTINCT
   json_extract_string(v, '$.payload.after.last_name') AS last_name,
   json_extract_string(v, '$.payload.after.email') AS email,
   "timestamp" AS created_at, CAST(NULL AS TIMESTAMPTZ) AS updated_at
-FROM (SELECT *, try(decode(value)) AS v FROM topic_messages
+FROM (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS v FROM topic_messages
       WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
-WHERE json_valid(v) AND json_type(v) = 'OBJECT'
-  AND json_extract_string(v, '$.payload.op') IN ('r', 'c', 'u', 'd')
+WHERE json_type(v) = 'OBJECT' AND json_extract_string(v, '$.payload.op') IN ('r', 'c', 'u', 'd')
 """
 
 _ORDERED = f"""
