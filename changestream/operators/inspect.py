@@ -168,7 +168,7 @@ def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("offset").alias("kafka_offset"),
         op.alias("op"),
         *[get(F.col("_k"), f"$.payload.{k}", t).alias(k) for k, t in spec.keys],
-        *[F.when(op != F.lit(OP_DELETE), get(v, f"$.payload.after.{c}", t)).alias(c) for c, t in spec.columns],
+        *[F.when(~op.eqNullSafe(F.lit(OP_DELETE)), get(v, f"$.payload.after.{c}", t)).alias(c) for c, t in spec.columns],
     )
 
 
