@@ -56,7 +56,13 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/v={v}")
 
-    def write(self, df: DataFrame) -> int:
+    def version_path(self, v: int) -> str:
+        return f"{self.path}/v={v}"
+
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         v = (self.latest() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={v}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(v))
         return v
