@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changestream.functions.envelope import text
+from changestream.spec import CONNECT_TYPES, TableSpec
 
 
 @dataclass(frozen=True)
@@ -174,3 +175,38 @@ def saved_schema(schemas: DataFrame, topic: str, kind: str) -> T.StructType:
     if row is None:
         raise ValueError(f"no saved {kind} schema for topic {topic}")
     return T.StructType.fromJson(json.loads(row["schema_json"]))
+
+
+def spec_from_envelopes(messages: DataFrame, topic: str, description: str = ""):
+    """A ``TableSpec`` for ``topic`` from the schema blocks its messages carry.
+
+    Key columns come from the key envelope's declared fields, row columns from
+    the fields of the value envelope's ``after`` descriptor (the union over all
+    schema versions, in first-declared order), typed by their Connect types.
+    Only the distinct descriptors, a handful of rows, reach the Spark driver.
+    """
+    desc = "array<struct<field string, type string, fields array<struct<field string, type string>>>>"
+    msgs = messages.filter(F.col("topic") == topic)
+    key_fields = F.try_variant_get(F.try_parse_json(text("key")), "$.schema.fields", desc)
+    value_fields = F.try_variant_get(F.try_parse_json(text("value")), "$.schema.fields", desc)
+    after = F.get(F.filter(value_fields, lambda d: d["field"] == F.lit("after")), 0)["fields"]
+
+    def declared(fields) -> list[tuple[str, str]]:
+        rows = (
+            msgs.select(F.posexplode(fields).alias("pos", "d"))
+            .groupBy(F.col("d.field").alias("name"), F.col("d.type").alias("type"))
+            .agg(F.min("pos").alias("pos"))
+            .orderBy("pos", "name")
+            .collect()
+        )
+        out: dict[str, str] = {}
+        for r in rows:
+            out.setdefault(r["name"], CONNECT_TYPES.get(r["type"], "string"))
+        return list(out.items())
+
+    keys = declared(key_fields)
+    key_names = {k for k, _ in keys}
+    columns = [(n, t) for n, t in declared(after) if n not in key_names]
+    if not keys:
+        raise ValueError(f"topic {topic} declares no key fields")
+    return TableSpec(topic=topic, keys=tuple(keys), columns=tuple(columns), description=description)

@@ -77,6 +77,7 @@ def stream_messages(
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", location)
         reader = _subscribe(reader, topics, prefix).option("startingOffsets", "earliest")
         return reader.options(**(options or {})).load().select(*MESSAGE_COLUMNS)
+    location = _streamable(spark, location)
     reader = spark.readStream.format(fmt).schema(MESSAGE_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -85,6 +86,16 @@ def stream_messages(
     return df if cond is None else df.filter(cond)
 
 
+def _streamable(spark: SparkSession, location: str) -> str:
+    """A file stream watches a folder or a glob; a dump stored as one file becomes a glob matching just it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if any(ch in location for ch in "*?[{") or not fs.exists(path) or fs.getFileStatus(path).isDirectory():
+        return location
+    return f"{location[:-1]}[{location[-1]}]"
+
+
 def _subscribe(reader, topics, prefix):
     if topics is not None:
         return reader.option("subscribe", ",".join(topics))
