@@ -1 +1 @@
-"""sinks"""
+"""Writers: the change log, versioned tables, merged state tables and topic dumps."""
