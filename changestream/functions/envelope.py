@@ -146,3 +146,14 @@ def value_schema_block(spec: TableSpec) -> str:
 def envelope(schema_block: str, payload_json: Column) -> Column:
     """``{"schema": <block>, "payload": <payload>}`` as JSON text."""
     return F.concat(F.lit('{"schema":' + schema_block + ',"payload":'), payload_json, F.lit("}"))
+
+
+def computed_once(df, **exprs: Column):
+    """Add columns that Spark evaluates exactly once per row.
+
+    The columns come out of a one-row ``inline`` generator. Spark does not push
+    filters on generator output beneath the generator, so a filter on a parsed
+    document (well-formedness, a payload field) reuses the parse instead of
+    re-running ``from_json`` / ``try_parse_json`` inside the filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

@@ -21,23 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changestream.functions.envelope import is_change, parse_envelope, text, valid_text
+from changestream.functions.envelope import computed_once, is_change, parse_envelope, text, valid_text
 from changestream.spec import CUSTOMERS, TableSpec
 
 
 def _parsed(messages: DataFrame, spec: TableSpec, key_ddl, value_ddl) -> DataFrame:
-    live = messages.filter(F.col("value").isNotNull())
+    live = messages.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
     raw = text("value")
-    return live.select(
-        "key",
-        "value",
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        parse_envelope(raw, value_ddl or spec.value_schema_ddl()).alias("_v"),
-        F.is_valid_utf8(raw).alias("_utf8"),
-        F.from_json(text("key"), key_ddl or spec.key_schema_ddl()).alias("_k"),
+    return computed_once(
+        live,
+        _v=parse_envelope(raw, value_ddl or spec.value_schema_ddl()),
+        _utf8=F.is_valid_utf8(raw),
+        _k=F.from_json(text("key"), key_ddl or spec.key_schema_ddl()),
     )
 
 
@@ -55,8 +50,9 @@ def decode_changes(
     ``key_ddl`` / ``value_ddl`` override the spec's minimal parse schemas (for
     example with saved or inferred schemas); ``columns`` picks the after-image
     columns to output (default: the spec's). With ``dedupe`` a message stored
-    twice (same partition and offset) gives one row; the shuffle for that runs
-    on the small decoded rows, not on the raw envelopes.
+    twice (same partition and offset, identical in every column) gives one
+    row; the shuffle for that runs on the small decoded rows, not on the raw
+    envelopes, and plans as a hash aggregate.
     """
     cols = spec.column_names if columns is None else columns
     topic_rows = messages.filter(F.col("topic") == spec.topic)
@@ -72,11 +68,12 @@ def decode_changes(
         F.col("timestamp").alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
     )
-    return out.dropDuplicates(["kafka_partition", "kafka_offset"]) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
-    """Every non-tombstone message of ``spec``'s topic with ``is_corrupt`` and, for bad ones, its raw text.
+    """Every non-tombstone message of ``spec``'s topic (stored copies once) with ``is_corrupt`` and, for bad
+    ones, its raw text.
 
     Uses the same test as ``decode_changes``, so the well-formed rows are
     exactly the messages behind the change log.
@@ -90,4 +87,4 @@ def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> Da
         bad.alias("is_corrupt"),
         F.col("timestamp").alias("created_at"),
         F.when(bad, valid_text("value")).alias("raw_value"),
-    )
+    ).distinct()

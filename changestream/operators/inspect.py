@@ -4,6 +4,10 @@ Values are parsed once into Spark's VARIANT type (``try_parse_json``), which
 keeps the whole document in a compact binary form; fields are then read with
 ``try_variant_get`` paths. Nothing is collected: each report is a distributed
 projection or aggregation over the messages.
+
+Messages stored twice count once. Reports drop such copies after projecting
+what they need (identical copies give identical report rows), so the shuffle
+never carries the raw envelopes.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changestream.functions.envelope import text, valid_text
+from changestream.functions.envelope import computed_once, text, valid_text
 from changestream.spec import CHANGE_OPS, OP_DELETE, TableSpec
 
 DESCRIPTOR = "struct<field string, type string, optional boolean>"
@@ -30,14 +34,15 @@ def parsed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages with ``_v``: the value as VARIANT (NULL for tombstones and for text that is not UTF-8 JSON)."""
     cols = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
     raw = text("value")
-    return messages.select(*cols, F.when(F.is_valid_utf8(raw), F.try_parse_json(raw)).alias("_v"))
+    rows = messages.select(*cols, "value")
+    return computed_once(rows, _v=F.when(F.is_valid_utf8(raw), F.try_parse_json(raw))).drop("value")
 
 
 def payload_keys(messages: DataFrame) -> DataFrame:
     """One row per top-level field name of each message's payload object."""
     p = parsed(messages).filter(is_object(F.col("_v"), "$.payload"))
     names = F.map_keys(get(F.col("_v"), "$.payload", "map<string,variant>"))
-    return p.select("topic", "partition", "offset", F.explode(names).alias("field"))
+    return p.select("topic", "partition", "offset", F.explode(names).alias("field")).distinct()
 
 
 def source_metadata(messages: DataFrame) -> DataFrame:
@@ -60,6 +65,7 @@ def source_metadata(messages: DataFrame) -> DataFrame:
             get(v, f"{s}.lsn", "bigint").alias("lsn"),
             F.timestamp_millis(get(v, f"{s}.ts_ms", "bigint")).alias("commit_ts"),
         )
+        .distinct()
     )
 
 
@@ -67,7 +73,7 @@ def embedded_schema_fields(messages: DataFrame) -> DataFrame:
     """Per topic, the distinct top-level descriptors of ``schema.fields`` and how many messages declare each."""
     p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
     fields = get(F.col("_v"), "$.schema.fields", f"array<{DESCRIPTOR}>")
-    rows = p.select("topic", F.posexplode(fields).alias("position", "d"))
+    rows = p.select("topic", "partition", "offset", F.posexplode(fields).alias("position", "d")).distinct()
     return rows.groupBy(
         "topic",
         F.col("position").cast("int").alias("position"),
@@ -82,7 +88,7 @@ def embedded_field_lookup(messages: DataFrame, name: str) -> DataFrame:
     p = parsed(messages).filter(F.col("_v").isNotNull())
     fields = get(F.col("_v"), "$.schema.fields", DESCRIPTORS)
     first = F.get(F.filter(fields, lambda d: d["field"] == F.lit(name)), 0)
-    rows = p.select("topic", F.explode(first["fields"]).alias("d"))
+    rows = p.select("topic", "partition", "offset", F.explode(first["fields"]).alias("d")).distinct()
     return rows.groupBy(
         "topic",
         F.col("d.field").alias("nested_field"),
@@ -98,14 +104,12 @@ def envelope_violations(messages: DataFrame) -> DataFrame:
     bad_op, missing_after, after_on_delete, key_mismatch (a key payload field
     differs from the after field of the same name) and wrong_table.
     """
-    live = messages.filter(F.col("value").isNotNull())
-    p = live.select(
-        "topic",
-        "partition",
-        "offset",
-        F.try_parse_json(valid_text("value")).alias("_v"),
-        F.is_valid_utf8(text("value")).alias("_utf8"),
-        F.try_parse_json(valid_text("key")).alias("_k"),
+    live = messages.filter(F.col("value").isNotNull()).select("topic", "partition", "offset", "key", "value")
+    p = computed_once(
+        live,
+        _v=F.try_parse_json(valid_text("value")),
+        _utf8=F.is_valid_utf8(text("value")),
+        _k=F.try_parse_json(valid_text("key")),
     )
     v = F.col("_v")
     op = get(v, "$.payload.op", "string")
@@ -129,7 +133,8 @@ def envelope_violations(messages: DataFrame) -> DataFrame:
         F.when(~malformed & key_mismatch, F.lit("key_mismatch")),
         F.when(~malformed & ~get(v, "$.payload.source.table", "string").eqNullSafe(table), F.lit("wrong_table")),
     )
-    return p.select("topic", "partition", "offset", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    found = F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")
+    return p.select("topic", "partition", "offset", found).distinct()
 
 
 def extract_payload(messages: DataFrame) -> DataFrame:
@@ -144,7 +149,7 @@ def extract_payload(messages: DataFrame) -> DataFrame:
         F.coalesce(is_object(v, "$.payload"), F.lit(False)).alias("has_payload"),
         get(v, "$.payload.op", "string").alias("op"),
         F.when(after.isNotNull() & ~F.is_variant_null(after), F.to_json(after)).alias("after_json"),
-    )
+    ).distinct()
 
 
 def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
@@ -153,13 +158,12 @@ def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     Row columns are forced to NULL for deletes; a malformed value keeps its
     row with op and row columns NULL, and the key still comes from the key.
     """
-    live = messages.filter(F.col("value").isNotNull())
-    p = live.select(
-        "partition",
-        "offset",
-        F.try_parse_json(valid_text("value")).alias("_v"),
-        F.is_valid_utf8(text("value")).alias("_utf8"),
-        F.try_parse_json(valid_text("key")).alias("_k"),
+    live = messages.filter(F.col("value").isNotNull()).select("partition", "offset", "key", "value")
+    p = computed_once(
+        live,
+        _v=F.try_parse_json(valid_text("value")),
+        _utf8=F.is_valid_utf8(text("value")),
+        _k=F.try_parse_json(valid_text("key")),
     )
     v = F.when(F.col("_utf8"), F.col("_v"))
     op = get(v, "$.payload.op", "string")
@@ -169,14 +173,15 @@ def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
         op.alias("op"),
         *[get(F.col("_k"), f"$.payload.{k}", t).alias(k) for k, t in spec.keys],
         *[F.when(~op.eqNullSafe(F.lit(OP_DELETE)), get(v, f"$.payload.after.{c}", t)).alias(c) for c, t in spec.columns],
-    )
+    ).distinct()
 
 
 def schema_versions(messages: DataFrame) -> DataFrame:
     """Distinct embedded value schemas per topic, numbered by first appearance, with the after fields they declare."""
     p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
     canon = F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant"))
-    per_schema = p.groupBy("topic", canon.alias("_schema")).agg(
+    seen = p.select("topic", "partition", "offset", "timestamp", canon.alias("_schema")).distinct()
+    per_schema = seen.groupBy("topic", "_schema").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),

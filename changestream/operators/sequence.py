@@ -44,7 +44,9 @@ def number_bucket(col: str, width: int = 65_536) -> Column:
 def _colocate(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: Sequence[str] | None) -> DataFrame:
     rows = df.withColumn(_B, bucket).repartition(*keys, _B)
     if distinct_on is not None:
-        rows = rows.dropDuplicates([*keys, _B, *distinct_on])
+        # Copies agree in every column, so a distinct (a hash aggregate that reuses
+        # the (key, bucket) partitioning) removes them without another shuffle.
+        rows = rows.distinct()
     return rows
 
 

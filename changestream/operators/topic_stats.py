@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changestream.functions.envelope import is_change, parse_envelope, text, utc_date
+from changestream.functions.envelope import computed_once, is_change, parse_envelope, text, utc_date
 from changestream.operators.sequence import next_row, number_bucket, previous_row, running_max_before, time_bucket
 
 POSITION = ["topic", "partition", "offset"]
@@ -28,7 +28,7 @@ def message_metadata(messages: DataFrame, n: int | None = None) -> DataFrame:
 
 def partition_offset_summary(messages: DataFrame) -> DataFrame:
     """Per topic partition: offset range, message and tombstone counts, next offset, time range."""
-    slim = messages.select(*POSITION, "timestamp", F.col("value").isNull().alias("tomb")).dropDuplicates(POSITION)
+    slim = messages.select(*POSITION, "timestamp", F.col("value").isNull().alias("tomb")).distinct()
     return slim.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
@@ -42,7 +42,7 @@ def partition_offset_summary(messages: DataFrame) -> DataFrame:
 
 def key_partition_violations(messages: DataFrame) -> DataFrame:
     """Keys seen in two or more partitions of a topic, which breaks per-key ordering."""
-    slim = messages.select(*POSITION, "key").dropDuplicates(POSITION)
+    slim = messages.select(*POSITION, "key").distinct()
     per_part = slim.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n"))
     per_key = per_part.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("partitions"), F.sum("n").cast("bigint").alias("messages")
@@ -108,7 +108,7 @@ def volume_by_day(messages: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("tomb"),
         F.coalesce(F.octet_length("key"), F.lit(0)).alias("kb"),
         F.octet_length("value").alias("vb"),
-    ).dropDuplicates(POSITION)
+    ).distinct()
     return slim.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("tomb"), F.lit(1))).alias("tombstones"),
@@ -137,7 +137,7 @@ def drop_redeliveries(messages: DataFrame) -> DataFrame:
 
 def message_counts(messages: DataFrame) -> DataFrame:
     """Per topic: distinct messages and tombstones among them."""
-    slim = messages.select(*POSITION, F.col("value").isNull().alias("tomb")).dropDuplicates(POSITION)
+    slim = messages.select(*POSITION, F.col("value").isNull().alias("tomb")).distinct()
     return slim.groupBy(F.col("topic").alias("source")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("tomb"), F.lit(1))).alias("tombstones")
     )
@@ -155,10 +155,8 @@ EVENT_DDL = "payload struct<op string, source struct<snapshot string, txId bigin
 
 def change_events(messages: DataFrame) -> DataFrame:
     """Well-formed change messages with their op and source block (snapshot flag, txId, lsn, commit ms)."""
-    live = messages.filter(F.col("value").isNotNull())
-    p = live.select(
-        *POSITION, "key", "timestamp", parse_envelope("value", EVENT_DDL).alias("_e"), F.is_valid_utf8(text("value")).alias("_u")
-    )
+    live = messages.filter(F.col("value").isNotNull()).select(*POSITION, "key", "value", "timestamp")
+    p = computed_once(live, _e=parse_envelope("value", EVENT_DDL), _u=F.is_valid_utf8(text("value")))
     return p.filter(is_change(F.col("_e"), F.col("_u"))).select(
         *POSITION,
         "key",
@@ -173,7 +171,7 @@ def change_events(messages: DataFrame) -> DataFrame:
 
 def snapshot_progress(events: DataFrame) -> DataFrame:
     """Per topic: snapshot rows read, distinct keys, first and last time, and whether the last row was flagged."""
-    snap = events.filter(F.col("op") == F.lit("r")).dropDuplicates(POSITION)
+    snap = events.filter(F.col("op") == F.lit("r")).distinct()
     return snap.groupBy("topic").agg(
         F.count(F.lit(1)).alias("snapshot_rows"),
         F.countDistinct("key").alias("distinct_keys"),
@@ -196,7 +194,7 @@ def capture_latency_quantiles(events: DataFrame, accuracy: int = 10_000) -> Data
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
     across tasks, so a large day is never gathered in one place.
     """
-    rows = events.filter(F.col("op").isin("c", "u", "d")).dropDuplicates(POSITION)
+    rows = events.filter(F.col("op").isin("c", "u", "d")).distinct()
     latency = (F.unix_millis("timestamp") - F.col("commit_ms")).alias("latency_ms")
     day = utc_date(F.timestamp_millis("commit_ms")).alias("day")
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)

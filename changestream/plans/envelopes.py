@@ -14,47 +14,46 @@ from changestream.plans.topic_reports import _DISTINCT, _GOOD, _JSON, _TABLE_TOP
 from changestream.session import run_folder
 from changestream.sources.tables import read_table
 from changestream.spec import CUSTOMERS, CUSTOMERS_TOPIC, TABLE_TOPICS
-from changestream.sources.topics import drop_stored_copies
 
 
 def payload_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Field names of each message's payload object, all topics."""
-    return inspect.payload_keys(drop_stored_copies(messages(spark, folder)))
+    return inspect.payload_keys(messages(spark, folder))
 
 
 def source_metadata_job(spark: SparkSession, folder: str) -> DataFrame:
     """The origin block of each table-topic change."""
-    return inspect.source_metadata(drop_stored_copies(messages(spark, folder, topics=TABLE_TOPICS)))
+    return inspect.source_metadata(messages(spark, folder, topics=TABLE_TOPICS))
 
 
 def embedded_schema_fields_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields each topic's value envelopes declare, with how many messages declare each."""
-    return inspect.embedded_schema_fields(drop_stored_copies(messages(spark, folder)))
+    return inspect.embedded_schema_fields(messages(spark, folder))
 
 
 def embedded_field_lookup_job(spark: SparkSession, folder: str, name: str = "after") -> DataFrame:
     """Fields declared by the first schema descriptor called ``name``."""
-    return inspect.embedded_field_lookup(drop_stored_copies(messages(spark, folder)), name)
+    return inspect.embedded_field_lookup(messages(spark, folder), name)
 
 
 def validate_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Table-topic messages that break envelope rules, one row per broken rule."""
-    return inspect.envelope_violations(drop_stored_copies(messages(spark, folder, topics=TABLE_TOPICS)))
+    return inspect.envelope_violations(messages(spark, folder, topics=TABLE_TOPICS))
 
 
 def extract_payload_job(spark: SparkSession, folder: str) -> DataFrame:
     """op and the after image of every message, read without a schema."""
-    return inspect.extract_payload(drop_stored_copies(messages(spark, folder)))
+    return inspect.extract_payload(messages(spark, folder))
 
 
 def list_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-tombstone customers message as op, id and row columns, read without a schema."""
-    return inspect.list_changes(drop_stored_copies(messages(spark, folder, topics=[CUSTOMERS_TOPIC])), CUSTOMERS)
+    return inspect.list_changes(messages(spark, folder, topics=[CUSTOMERS_TOPIC]), CUSTOMERS)
 
 
 def schema_drift_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's distinct embedded value schemas, in order of first appearance."""
-    return inspect.schema_versions(drop_stored_copies(messages(spark, folder)))
+    return inspect.schema_versions(messages(spark, folder))
 
 
 def infer_json_schema_job(
@@ -67,7 +66,7 @@ def infer_json_schema_job(
 
 def split_corrupt_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customers messages flagged well-formed or corrupt; corrupt ones are written to a quarantine table."""
-    flags = flag_corrupt_records(drop_stored_copies(messages(spark, folder, topics=[CUSTOMERS_TOPIC])), CUSTOMERS)
+    flags = flag_corrupt_records(messages(spark, folder, topics=[CUSTOMERS_TOPIC]), CUSTOMERS)
     quarantine = run_folder(spark, "quarantine")
     flags.filter("is_corrupt").select("kafka_partition", "kafka_offset", "created_at", "raw_value").write.mode(
         "overwrite"

@@ -12,7 +12,7 @@ from changestream.spec import TABLE_TOPICS
 
 def change_volume_forecast(spark: SparkSession, folder: str, horizon: int = 24, history_days: int = 7) -> DataFrame:
     """Next ``horizon`` hours of expected changes per table topic (same-hour mean of the last week)."""
-    events = change_events(messages(spark, folder, topics=TABLE_TOPICS)).dropDuplicates(["topic", "partition", "offset"])
+    events = change_events(messages(spark, folder, topics=TABLE_TOPICS)).distinct()
     return seasonal_forecast(hourly_volume(events), horizon, history_days)
 
 

@@ -19,7 +19,7 @@ from changestream.sinks.change_log import append_load, create_change_log, read_c
 from changestream.sinks.files import VersionedTable
 from changestream.sinks.state_table import StateTable
 from changestream.sources.tables import table_path
-from changestream.sources.topics import drop_stored_copies, read_messages
+from changestream.sources.topics import read_messages
 from changestream.spec import CUSTOMERS, TableSpec
 
 
@@ -39,7 +39,7 @@ def backfill_change_log(
     create_change_log(spark, log_path, spec)
     rows = decode_changes(msgs, spec, key_ddl=key_schema, value_ddl=value_schema)
     append_load(rows, log_path, spec, load_id)
-    read = drop_stored_copies(msgs).count()
+    read = msgs.select("topic", "partition", "offset").distinct().count()
     written = spark.read.parquet(f"{log_path}/load_id={load_id}").count()
     report = spark.createDataFrame([(load_id, read, written)], "load_id string, messages_read long, rows_written long")
     report.coalesce(1).write.mode("overwrite").json(f"{log_path}/_loads/load_id={load_id}")

@@ -105,8 +105,12 @@ def _subscribe(reader, topics, prefix):
 
 
 def drop_stored_copies(messages: DataFrame) -> DataFrame:
-    """Keep one row per (topic, partition, offset); a dump may hold a message twice."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    """Keep one row per (topic, partition, offset); a dump may hold a message twice.
+
+    Stored copies are identical in every column, so this is a ``distinct``,
+    which Spark runs as a hash aggregate with map-side de-duplication.
+    """
+    return messages.distinct()
 
 
 def offset_range_condition(ranges: Mapping[int, tuple[Offset, Offset]]) -> Column:

@@ -54,7 +54,7 @@ def close_open_windows(spark: SparkSession, source: StreamSource, topics: Sequen
     """All windows at the end of input: those the stream wrote, plus the ones still open, counted in batch."""
     schema = "topic string, window_start timestamp, op string, changes bigint"
     written = spark.read.schema(schema).parquet(out_path)
-    msgs = read_messages(spark, source.location, topics=topics, fmt=source.fmt).dropDuplicates(["topic", "partition", "offset"])
+    msgs = read_messages(spark, source.location, topics=topics, fmt=source.fmt).distinct()
     every = hourly_change_counts(change_events(msgs))
     still_open = every.join(written.select(*WINDOW_KEYS), WINDOW_KEYS, "left_anti")
     return written.unionByName(still_open)
