@@ -45,7 +45,11 @@ def apply_statements(
         raise ValueError("statements address rows by a single key column")
     key = spec.key_names[0]
     cols = spec.column_names
-    src = table.select(key, *[F.col(c).alias(f"_src_{c}") for c in cols], F.lit(True).alias("_init"))
+    # Only rows the batch touches take part in the scan; the semi-join lets the
+    # planner broadcast the batch's ids when they are few, instead of shuffling the table.
+    targets = statements.select(key).distinct()
+    touched_rows = table.join(targets, key, "left_semi")
+    src = touched_rows.select(key, *[F.col(c).alias(f"_src_{c}") for c in cols], F.lit(True).alias("_init"))
     s = statements.select(order, "kind", key, *cols, "set_columns").join(src, key, "left")
     s = s.withColumn("_init", F.coalesce("_init", F.lit(False)))
 

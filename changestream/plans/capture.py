@@ -16,6 +16,7 @@ from changestream.session import run_folder
 from changestream.sinks.topics import read_written, write_messages
 from changestream.sources.source_table import read_source_table
 from changestream.sources.tables import read_table, table_path
+from changestream.sources.topics import read_messages
 from changestream.spec import CUSTOMERS, CUSTOMERS_WITH_PHONE
 
 ROW = CUSTOMERS_WITH_PHONE.column_names
@@ -93,8 +94,8 @@ def read_source_table_job(
 def encode_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Re-encode the decoded customers log as keyed JSON messages on a new topic and read them back."""
     log = change_log(spark, folder)
-    partitions = log.agg(F.max("kafka_partition")).first()[0]
-    width = (partitions or 0) + 1
+    partitions = read_messages(spark, table_path(folder, "topic_messages"), topics=[CUSTOMERS.topic])
+    width = (partitions.agg(F.max("partition")).first()[0] or 0) + 1
     msgs = encode_changes(
         log,
         CUSTOMERS,

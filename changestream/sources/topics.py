@@ -54,7 +54,28 @@ def read_messages(
         return df
     df = spark.read.format(fmt).schema(MESSAGE_DDL).options(**(options or {})).load(location)
     cond = _topic_filter(topics, prefix)
-    return df if cond is None else df.filter(cond)
+    df = df if cond is None else df.filter(cond)
+    return spread_small_input(spark, df, location)
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy JSON work.
+
+    A dump smaller than one split per core may sit in a single Parquet row
+    group, and so in a single scan task. Below that size a round-robin
+    shuffle costs little and lets every core parse. A large input already
+    splits into at least one task per core and is returned unchanged, so
+    nothing is shuffled before parsing at scale.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return df
+    size = fs.getContentSummary(path).getLength()
+    cores = spark.sparkContext.defaultParallelism
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(cores) if cores > 1 and size <= cores * split else df
 
 
 def stream_messages(
