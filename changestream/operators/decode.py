@@ -88,3 +88,29 @@ def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> Da
         F.col("timestamp").alias("created_at"),
         F.when(bad, valid_text("value")).alias("raw_value"),
     ).distinct()
+
+
+def keys_with_lost_changes(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
+    """Keys whose state may be stale: a malformed value (a lost change) came after their last good change.
+
+    Position is (message time, offset, partition), as for choosing the newest
+    change. Keys come from the key envelope, which stays readable when the
+    value is truncated. One small row per key reaches the join (the last good
+    position), and only malformed rows, a tiny share, are joined against it.
+    """
+    topic_rows = messages.filter(F.col("topic") == spec.topic)
+    p = _parsed(topic_rows, spec, None, None)
+    rows = p.select(
+        *[F.col("_k.payload").getField(k).alias(k) for k in spec.key_names],
+        is_change(F.col("_v"), F.col("_utf8")).alias("_ok"),
+        F.struct(F.col("timestamp").alias("at"), "offset", "partition").alias("_pos"),
+    ).distinct()
+    keys = spec.key_names
+    last_good = rows.filter("_ok").groupBy(*keys).agg(F.max("_pos").alias("_good"))
+    bad = rows.filter(~F.col("_ok")).join(last_good, keys, "left")
+    lost = bad.filter(F.col("_good").isNull() | (F.col("_pos") > F.col("_good")))
+    return lost.groupBy(*keys).agg(
+        F.max(F.col("_good.at")).alias("last_good_at"),
+        F.count(F.lit(1)).alias("lost_messages"),
+        F.min(F.col("_pos.at")).alias("first_lost_at"),
+    )

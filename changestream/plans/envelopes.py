@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream.operators import inspect
-from changestream.operators.decode import decode_changes, flag_corrupt_records
+from changestream.operators.decode import decode_changes, flag_corrupt_records, keys_with_lost_changes
 from changestream.operators.schema import infer_variant_schema, saved_schema, schema_leaf_rows
 from changestream.plans.topic_reports import _DISTINCT, _GOOD, _JSON, _TABLE_TOPICS, messages
 from changestream.session import run_folder
@@ -93,6 +93,12 @@ def decode_with_saved_schema_job(spark: SparkSession, folder: str, topic: str =
     )
 
 
+def stale_keys_after_lost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids whose replicated row may be stale because a change after their last good one was lost
+    to a malformed value: the rows to re-snapshot from the source."""
+    return keys_with_lost_changes(messages(spark, folder, topics=[CUSTOMERS_TOPIC]), CUSTOMERS)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
@@ -219,3 +225,15 @@ FROM (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))
       WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
 WHERE json_type(v) = 'OBJECT' AND json_extract_string(v, '$.payload.op') IN ('r', 'c', 'u', 'd')
 """
+
+# Ids with malformed customers values after their last good change.
+STALE_KEYS_AFTER_LOST_CHANGES_SQL = f"""
+WITH M AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM topic_messages
+           WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL),
+P AS (SELECT CAST(json_extract(try(decode(key)), '$.payload.id') AS BIGINT) AS id, "timestamp", "offset", "partition",
+        {_GOOD} AS ok FROM (SELECT *, {_JSON} AS v FROM M)),
+G AS (SELECT id, max(struct_pack(t := "timestamp", o := "offset", p := "partition")) AS good FROM P WHERE ok GROUP BY id),
+B AS (SELECT P.*, G.good FROM P LEFT JOIN G ON P.id IS NOT DISTINCT FROM G.id WHERE NOT P.ok)
+SELECT id, max(good.t) AS last_good_at, count(*) AS lost_messages, min("timestamp") AS first_lost_at
+FROM B WHERE good IS NULL OR struct_pack(t := "timestamp", o := "offset", p := "partition") > good GROUP BY id
+"""
