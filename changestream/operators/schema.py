@@ -125,14 +125,28 @@ def to_spark_type(node: Node) -> T.DataType:
 _SCALARS = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
 
 
+def infer_variant_schemas(df: DataFrame, columns: list[str] | tuple[str, ...]) -> dict[str, Node | None]:
+    """Merged schema of the JSON documents in each column (bytes or text), all in one pass over ``df``.
+
+    NULLs and documents that do not parse take no part; a column with no
+    parseable document gives None.
+    """
+
+    def doc(c: str):
+        raw = text(c)
+        return F.when(F.is_valid_utf8(raw), F.try_parse_json(raw))
+
+    row = df.agg(*[F.schema_of_variant_agg(doc(c)).alias(c) for c in columns]).first()
+    out: dict[str, Node | None] = {}
+    for c in columns:
+        merged = row[c]
+        out[c] = None if merged is None or merged.upper() == "VOID" else read_variant_schema(merged)
+    return out
+
+
 def infer_variant_schema(df: DataFrame, column: str) -> Node | None:
-    """Merged schema of the JSON documents in ``column`` (bytes or text); None when no document parses."""
-    raw = text(column)
-    docs = df.filter(F.col(column).isNotNull()).select(F.when(F.is_valid_utf8(raw), F.try_parse_json(raw)).alias("d"))
-    merged = docs.agg(F.schema_of_variant_agg("d").alias("s")).first()["s"]
-    if merged is None or merged.upper() == "VOID":
-        return None
-    return read_variant_schema(merged)
+    """Merged schema of the JSON documents in ``column``; None when no document parses."""
+    return infer_variant_schemas(df, [column])[column]
 
 
 def schema_leaf_rows(spark: SparkSession, schemas: dict[str, Node | None]) -> DataFrame:
@@ -177,36 +191,42 @@ def saved_schema(schemas: DataFrame, topic: str, kind: str) -> T.StructType:
     return T.StructType.fromJson(json.loads(row["schema_json"]))
 
 
-def spec_from_envelopes(messages: DataFrame, topic: str, description: str = ""):
-    """A ``TableSpec`` for ``topic`` from the schema blocks its messages carry.
+def specs_from_envelopes(messages: DataFrame) -> dict[str, TableSpec]:
+    """A ``TableSpec`` per topic from the schema blocks its messages carry, in one pass.
 
     Key columns come from the key envelope's declared fields, row columns from
     the fields of the value envelope's ``after`` descriptor (the union over all
     schema versions, in first-declared order), typed by their Connect types.
-    Only the distinct descriptors, a handful of rows, reach the Spark driver.
+    Topics that declare no key fields or no ``after`` descriptor (such as
+    heartbeats) get no spec. Only the distinct descriptors, a handful of rows
+    per topic, reach the Spark driver.
     """
     desc = "array<struct<field string, type string, fields array<struct<field string, type string>>>>"
-    msgs = messages.filter(F.col("topic") == topic)
     key_fields = F.try_variant_get(F.try_parse_json(text("key")), "$.schema.fields", desc)
     value_fields = F.try_variant_get(F.try_parse_json(text("value")), "$.schema.fields", desc)
     after = F.get(F.filter(value_fields, lambda d: d["field"] == F.lit("after")), 0)["fields"]
+    def named(fields):
+        return F.transform(fields, lambda d: F.struct(d["field"].alias("field"), d["type"].alias("type")))
 
-    def declared(fields) -> list[tuple[str, str]]:
-        rows = (
-            msgs.select(F.posexplode(fields).alias("pos", "d"))
-            .groupBy(F.col("d.field").alias("name"), F.col("d.type").alias("type"))
-            .agg(F.min("pos").alias("pos"))
-            .orderBy("pos", "name")
-            .collect()
-        )
-        out: dict[str, str] = {}
-        for r in rows:
-            out.setdefault(r["name"], CONNECT_TYPES.get(r["type"], "string"))
-        return list(out.items())
-
-    keys = declared(key_fields)
-    key_names = {k for k, _ in keys}
-    columns = [(n, t) for n, t in declared(after) if n not in key_names]
-    if not keys:
-        raise ValueError(f"topic {topic} declares no key fields")
-    return TableSpec(topic=topic, keys=tuple(keys), columns=tuple(columns), description=description)
+    tagged = F.array(
+        F.struct(F.lit("key").alias("kind"), named(key_fields).alias("fields")),
+        F.struct(F.lit("after").alias("kind"), named(after).alias("fields")),
+    )
+    rows = (
+        messages.select("topic", F.inline(tagged))
+        .select("topic", "kind", F.posexplode("fields").alias("pos", "d"))
+        .groupBy("topic", "kind", F.col("d.field").alias("name"), F.col("d.type").alias("type"))
+        .agg(F.min("pos").alias("pos"))
+        .collect()
+    )
+    found: dict[str, dict[str, dict[str, tuple[int, str]]]] = {}
+    for r in sorted(rows, key=lambda r: (r["pos"], r["name"])):
+        slot = found.setdefault(r["topic"], {}).setdefault(r["kind"], {})
+        slot.setdefault(r["name"], (r["pos"], CONNECT_TYPES.get(r["type"], "string")))
+    specs = {}
+    for topic, kinds in found.items():
+        keys = [(n, t) for n, (_, t) in kinds.get("key", {}).items()]
+        cols = [(n, t) for n, (_, t) in kinds.get("after", {}).items() if n not in {k for k, _ in keys}]
+        if keys and cols:
+            specs[topic] = TableSpec(topic=topic, keys=tuple(keys), columns=tuple(cols))
+    return specs

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changestream.operators import inspect
 from changestream.operators.decode import decode_changes, flag_corrupt_records, keys_with_lost_changes
-from changestream.operators.schema import infer_variant_schema, saved_schema, schema_leaf_rows
+from changestream.operators.schema import infer_variant_schemas, saved_schema, schema_leaf_rows
 from changestream.plans.topic_reports import _DISTINCT, _GOOD, _JSON, _TABLE_TOPICS, messages
 from changestream.session import run_folder
 from changestream.sources.tables import read_table
@@ -61,7 +61,7 @@ def infer_json_schema_job(
 ) -> DataFrame:
     """The merged schema of a topic's key and value documents, one row per leaf field."""
     msgs = messages(spark, folder, topics=[topic])
-    return schema_leaf_rows(spark, {c: infer_variant_schema(msgs, c) for c in columns})
+    return schema_leaf_rows(spark, infer_variant_schemas(msgs, list(columns)))
 
 
 def split_corrupt_records_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changestream.functions.envelope import utc_date
 from changestream.operators.decode import decode_changes
-from changestream.operators.schema import decoding_schemas, infer_variant_schema
+from changestream.operators.schema import decoding_schemas, infer_variant_schemas
 from changestream.operators.state import current_state
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, change_log
 from changestream.session import run_folder
@@ -33,9 +33,8 @@ def backfill_change_log(
     so a repeated backfill never duplicates rows.
     """
     msgs = read_messages(spark, topic_location, topics=[spec.topic], fmt=fmt if fmt == "kafka" else "parquet")
-    key_schema, value_schema = decoding_schemas(
-        infer_variant_schema(msgs, "key"), infer_variant_schema(msgs, "value"), spec.key_names
-    )
+    found = infer_variant_schemas(msgs, ["key", "value"])
+    key_schema, value_schema = decoding_schemas(found["key"], found["value"], spec.key_names)
     create_change_log(spark, log_path, spec)
     rows = decode_changes(msgs, spec, key_ddl=key_schema, value_ddl=value_schema)
     append_load(rows, log_path, spec, load_id)

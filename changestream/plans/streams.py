@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from changestream.operators.schema import spec_from_envelopes
+from changestream.operators.schema import specs_from_envelopes
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL
 from changestream.plans.topic_reports import _DISTINCT, _EVENTS, _GOOD, _JSON, messages
 from changestream.session import run_folder
@@ -79,9 +79,8 @@ def approx_hot_keys_stream(spark: SparkSession, folder: str) -> DataFrame:
 def multi_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every table topic into its own change log; return the addresses log."""
     root = run_folder(spark, "multi_ingest")
-    msgs = messages(spark, folder)
-    topics = [r.topic for r in msgs.select("topic").distinct().collect() if r.topic.startswith(TOPIC_PREFIX)]
-    specs = [spec_from_envelopes(msgs, t) for t in sorted(topics)]
+    found = specs_from_envelopes(messages(spark, folder, prefix=TOPIC_PREFIX))
+    specs = [found[t] for t in sorted(found)]
     _finish(ingest.start_multi_table_ingest(spark, _source(folder), specs, f"{root}/logs", f"{root}/checkpoint"))
     addresses = next(s for s in specs if s.topic == ADDRESSES_TOPIC)
     log = read_change_log(spark, f"{root}/logs/{addresses.table}", addresses)

@@ -17,8 +17,8 @@ from changestream.spec import CUSTOMERS_TOPIC, HEARTBEAT_TOPIC, TABLE_TOPICS
 from changestream.functions.envelope import is_change, parse_envelope, text
 
 
-def messages(spark: SparkSession, folder: str, topics=None) -> DataFrame:
-    return read_messages(spark, table_path(folder, "topic_messages"), topics=topics)
+def messages(spark: SparkSession, folder: str, topics=None, prefix: str | None = None) -> DataFrame:
+    return read_messages(spark, table_path(folder, "topic_messages"), topics=topics, prefix=prefix)
 
 
 def message_metadata_job(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:

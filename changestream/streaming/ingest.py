@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.operators.decode import decode_changes, flag_corrupt_records
-from changestream.operators.schema import decoding_schemas, infer_variant_schema
+from changestream.operators.schema import decoding_schemas, infer_variant_schemas
 from changestream.sinks.change_log import append_load, create_change_log
 from changestream.sinks.state_table import StateTable
 from changestream.sources.topics import read_messages, stream_messages
@@ -61,7 +61,8 @@ def resolve_schemas(
     if key_schema is not None and value_schema is not None:
         return key_schema, value_schema
     msgs = read_messages(spark, source.location, topics=[spec.topic], fmt=source.fmt)
-    return decoding_schemas(infer_variant_schema(msgs, "key"), infer_variant_schema(msgs, "value"), spec.key_names)
+    found = infer_variant_schemas(msgs, ["key", "value"])
+    return decoding_schemas(found["key"], found["value"], spec.key_names)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
