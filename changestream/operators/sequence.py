@@ -14,7 +14,8 @@ ordering, for example hours of message time:
 4. a join on ``(key, bucket)`` completes every row.
 
 The bucket expression must not decrease along the ordering, so that bucket
-order and row order agree.
+order and row order agree. Time buckets default to one minute; offset buckets
+to 65,536 offsets.
 """
 
 from __future__ import annotations
@@ -28,11 +29,17 @@ from changestream.spec import ORDER_COLUMNS
 
 _B = "_bucket"
 
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
 
 
-def time_bucket(col: str = "created_at", width_micros: int = HOUR_MICROS) -> Column:
-    """Bucket number of a timestamp: whole ``width_micros`` periods since 1970."""
+def time_bucket(col: str = "created_at", width_micros: int = MINUTE_MICROS) -> Column:
+    """Bucket number of a timestamp: whole ``width_micros`` periods since 1970.
+
+    The default, one minute, bounds a bucket of even a key that holds a third
+    of a month of 100 TB to well under a gigabyte, while a key with a few
+    changes gets about one bucket per change, the same summary size as with
+    wider buckets.
+    """
     return F.floor(F.unix_micros(F.col(col)) / F.lit(width_micros))
 
 
