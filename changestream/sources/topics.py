@@ -61,11 +61,12 @@ def read_messages(
 def spread_small_input(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
     """Spread a small input over every core before CPU-heavy JSON work.
 
-    A dump smaller than one split per core may sit in a single Parquet row
-    group, and so in a single scan task. Below that size a round-robin
-    shuffle costs little and lets every core parse. A large input already
-    splits into at least one task per core and is returned unchanged, so
-    nothing is shuffled before parsing at scale.
+    An input no larger than two file splits is read by one or two scan tasks
+    (a single Parquet row group cannot be split), so all its JSON parsing would
+    run on one core. Such an input is spread round-robin, which moves at most a
+    few hundred megabytes. Anything larger already splits into many scan tasks
+    and is returned unchanged, whatever the cluster size, so nothing is
+    shuffled before parsing at scale.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -73,9 +74,9 @@ def spread_small_input(spark: SparkSession, df: DataFrame, location: str) -> Dat
     if not fs.exists(path):
         return df
     size = fs.getContentSummary(path).getLength()
-    cores = spark.sparkContext.defaultParallelism
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return df.repartition(cores) if cores > 1 and size <= cores * split else df
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if cores > 1 and size <= 2 * split else df
 
 
 def stream_messages(
