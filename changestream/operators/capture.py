@@ -102,3 +102,9 @@ def apply_statements(
     touched = last.filter("_last._exists_after").select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
     untouched = table.select(key, *cols).join(last.select(key), key, "left_anti")
     return AppliedBatch(outcomes=outcomes, changes=changes, table=untouched.unionByName(touched))
+
+
+def route_topics(rows: DataFrame, prefix: str, include_schemas: list[str], schema_col: str, table_col: str) -> DataFrame:
+    """Keep changes of the included schemas and name each table's topic ``<prefix>.<schema>.<table>``."""
+    kept = rows.filter(F.col(schema_col).isin(*include_schemas))
+    return kept.withColumn("routed_topic", F.concat_ws(".", F.lit(prefix), F.col(schema_col), F.col(table_col)))

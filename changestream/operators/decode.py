@@ -21,21 +21,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changestream.functions.envelope import computed_once, is_change, parse_envelope, text, valid_text
+from changestream.functions.envelope import computed_once, is_change, parse_envelope, text
 from changestream.spec import CUSTOMERS, TableSpec
 
 
-def _parsed(messages: DataFrame, spec: TableSpec, key_ddl, value_ddl) -> DataFrame:
-    live = messages.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
-    raw = text("value")
-    return computed_once(
-        live,
-        _v=parse_envelope(raw, value_ddl or spec.value_schema_ddl()),
-        _utf8=F.is_valid_utf8(raw),
-        _k=F.from_json(text("key"), key_ddl or spec.key_schema_ddl()),
+def decode_bytes(messages: DataFrame) -> DataFrame:
+    """Message bytes as text: ``kafka_key`` and ``value_text`` (bytes kept as they are)."""
+    return messages.withColumns({"kafka_key": text("key"), "value_text": text("value")})
+
+
+def drop_tombstones(messages: DataFrame) -> DataFrame:
+    """Messages with a value; a tombstone (NULL value) only tells compaction to drop its key."""
+    return messages.filter(F.col("value").isNotNull())
+
+
+def project_message_columns(messages: DataFrame) -> DataFrame:
+    """The message columns a change log keeps, under log names (after ``decode_bytes``)."""
+    return messages.select(
+        "kafka_key",
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("created_at"),
+        "value_text",
+    )
+
+
+def parse_value(rows: DataFrame, schema) -> DataFrame:
+    """Add ``_v``, the value envelope parsed with ``schema`` (a ``_malformed`` field holds bad text), and ``_utf8``.
+
+    Both are computed exactly once per row (see ``computed_once``), so later
+    filters on them reuse this parse.
+    """
+    return computed_once(rows, _v=parse_envelope(F.col("value_text"), schema), _utf8=F.is_valid_utf8(F.col("value_text")))
+
+
+def keep_well_formed(rows: DataFrame) -> DataFrame:
+    """Rows whose value is UTF-8 text parsing as one object with a valid ``payload.op``."""
+    return rows.filter(is_change(F.col("_v"), F.col("_utf8")))
+
+
+def parse_key(rows: DataFrame, schema) -> DataFrame:
+    """Add ``_k``, the key envelope parsed with ``schema``; deletes keep their identity through it."""
+    return rows.withColumn("_k", F.from_json(F.col("kafka_key"), schema))
+
+
+def flatten_after_image(rows: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+    """Change-log rows: op, key columns from the key, row columns from ``after`` (NULL for deletes)."""
+    cols = spec.column_names if columns is None else columns
+    return rows.select(
+        "kafka_key",
+        "kafka_partition",
+        "kafka_offset",
+        F.col("_v.payload.op").alias("op"),
+        *[F.col("_k.payload").getField(k).alias(k) for k in spec.key_names],
+        *[F.col("_v.payload.after").getField(c).alias(c) for c in cols],
+        "created_at",
+        F.lit(None).cast("timestamp").alias("updated_at"),
     )
 
 
+def _parsed(messages: DataFrame, spec: TableSpec, key_ddl, value_ddl) -> DataFrame:
+    rows = project_message_columns(decode_bytes(drop_tombstones(messages)))
+    return parse_key(parse_value(rows, value_ddl or spec.value_schema_ddl()), key_ddl or spec.key_schema_ddl())
+
+
 def decode_changes(
     messages: DataFrame,
     spec: TableSpec = CUSTOMERS,
@@ -47,27 +96,19 @@ def decode_changes(
 ) -> DataFrame:
     """Typed change-log rows of ``spec``'s topic; tombstones and malformed values give no row.
 
-    ``key_ddl`` / ``value_ddl`` override the spec's minimal parse schemas (for
-    example with saved or inferred schemas); ``columns`` picks the after-image
-    columns to output (default: the spec's). With ``dedupe`` a message stored
-    twice (same partition and offset, identical in every column) gives one
-    row; the shuffle for that runs on the small decoded rows, not on the raw
-    envelopes, and plans as a hash aggregate.
+    The steps above as one transform: drop tombstones, bytes to text, log
+    columns, parse the value (once), keep well-formed changes, parse the key,
+    flatten the after image. ``key_ddl`` / ``value_ddl`` override the spec's
+    minimal parse schemas (for example with saved or inferred schemas);
+    ``columns`` picks the after-image columns to output (default: the spec's).
+    With ``dedupe`` a message stored twice (same partition and offset,
+    identical in every column) gives one row; the shuffle for that runs on the
+    small decoded rows, not on the raw envelopes, and plans as a hash aggregate.
     """
-    cols = spec.column_names if columns is None else columns
     topic_rows = messages.filter(F.col("topic") == spec.topic)
-    p = _parsed(topic_rows, spec, key_ddl, value_ddl)
-    good = p.filter(is_change(F.col("_v"), F.col("_utf8")))
-    out = good.select(
-        text("key").alias("kafka_key"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
-        F.col("_v.payload.op").alias("op"),
-        *[F.col("_k.payload").getField(k).alias(k) for k in spec.key_names],
-        *[F.col("_v.payload.after").getField(c).alias(c) for c in cols],
-        F.col("timestamp").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"),
-    )
+    rows = project_message_columns(decode_bytes(drop_tombstones(topic_rows)))
+    good = keep_well_formed(parse_value(rows, value_ddl or spec.value_schema_ddl()))
+    out = flatten_after_image(parse_key(good, key_ddl or spec.key_schema_ddl()), spec, columns)
     return out.distinct() if dedupe else out
 
 
@@ -79,14 +120,14 @@ def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> Da
     exactly the messages behind the change log.
     """
     topic_rows = messages.filter(F.col("topic") == spec.topic)
-    p = _parsed(topic_rows, spec, None, None)
+    p = parse_value(project_message_columns(decode_bytes(drop_tombstones(topic_rows))), spec.value_schema_ddl())
     bad = ~is_change(F.col("_v"), F.col("_utf8"))
     return p.select(
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
+        "kafka_partition",
+        "kafka_offset",
         bad.alias("is_corrupt"),
-        F.col("timestamp").alias("created_at"),
-        F.when(bad, valid_text("value")).alias("raw_value"),
+        "created_at",
+        F.when(bad, F.make_valid_utf8(F.col("value_text"))).alias("raw_value"),
     ).distinct()
 
 
@@ -103,7 +144,7 @@ def keys_with_lost_changes(messages: DataFrame, spec: TableSpec = CUSTOMERS) ->
     rows = p.select(
         *[F.col("_k.payload").getField(k).alias(k) for k in spec.key_names],
         is_change(F.col("_v"), F.col("_utf8")).alias("_ok"),
-        F.struct(F.col("timestamp").alias("at"), "offset", "partition").alias("_pos"),
+        F.struct(F.col("created_at").alias("at"), F.col("kafka_offset").alias("offset"), F.col("kafka_partition").alias("partition")).alias("_pos"),
     ).distinct()
     keys = spec.key_names
     last_good = rows.filter("_ok").groupBy(*keys).agg(F.max("_pos").alias("_good"))
