@@ -187,3 +187,30 @@ def running_max_before(
     carried = per_bucket.select(*keys, _B, F.max("_bmax").over(wb).alias("_carry"))
     out = _join_back(within, carried, keys)
     return out.withColumn("_max_before", F.greatest("_in", "_carry")).drop(_B, "_in", "_carry")
+
+
+def neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    prev_cols: Sequence[str],
+    next_cols: Sequence[str],
+    *,
+    order: Sequence[str] = ORDER_COLUMNS,
+    bucket: Column | None = None,
+    distinct_on: Sequence[str] | None = None,
+    prev_name: str = "prev",
+    next_name: str = "next",
+) -> DataFrame:
+    """Add the previous row's ``prev_cols`` and the next row's ``next_cols`` as structs, in one balanced scan."""
+    bucket = time_bucket() if bucket is None else bucket
+    rows = _colocate(df, keys, bucket, distinct_on)
+    rows = rows.withColumns({"_pv": F.struct(*prev_cols), "_nv": F.struct(*next_cols)})
+    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc() for c in order])
+    scanned = rows.withColumns({"_pin": F.lag("_pv").over(w), "_nin": F.lead("_nv").over(w)})
+    position = F.struct(*[F.col(c) for c in order])
+    summary = rows.groupBy(*keys, _B).agg(F.max_by("_pv", position).alias("_last"), F.min_by("_nv", position).alias("_first"))
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    edges = summary.select(*keys, _B, F.lag("_last").over(wb).alias("_pe"), F.lead("_first").over(wb).alias("_ne"))
+    out = _join_back(scanned, edges, keys)
+    out = out.withColumns({prev_name: F.coalesce("_pin", "_pe"), next_name: F.coalesce("_nin", "_ne")})
+    return out.drop(_B, "_pv", "_nv", "_pin", "_nin", "_pe", "_ne")

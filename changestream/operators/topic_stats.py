@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.envelope import computed_once, is_change, parse_envelope, text, utc_date
-from changestream.operators.sequence import next_row, number_bucket, previous_row, running_max_before, time_bucket
+from changestream.operators.sequence import neighbours, number_bucket, previous_row, running_max_before, time_bucket
 
 POSITION = ["topic", "partition", "offset"]
 OFFSET_BUCKET = 1 << 16  # offsets per scan bucket within a topic partition
@@ -72,8 +72,9 @@ def tombstone_consistency(messages: DataFrame, is_delete: Column) -> DataFrame:
     slim = messages.select(*POSITION, "key", F.col("value").isNull().alias("tomb"), is_delete.alias("is_del"))
     keys = ["topic", "partition", "key"]
     bucket = number_bucket("offset", OFFSET_BUCKET)
-    with_next = next_row(slim, keys, ["tomb"], "_next", order=["offset"], bucket=bucket, distinct_on=["offset"])
-    with_both = previous_row(with_next, keys, ["is_del"], "_prev", order=["offset"], bucket=bucket)
+    with_both = neighbours(
+        slim, keys, ["is_del"], ["tomb"], order=["offset"], bucket=bucket, distinct_on=["offset"], prev_name="_prev", next_name="_next"
+    )
     missing = F.col("is_del") & ~F.coalesce(F.col("_next.tomb"), F.lit(False))
     orphan = F.col("tomb") & ~F.coalesce(F.col("_prev.is_del"), F.lit(False))
     kind = F.when(missing, F.lit("delete_without_tombstone")).when(orphan, F.lit("orphan_tombstone"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changestream.operators.sequence import (
     carry_last,
+    neighbours,
     next_row,
     number_bucket,
     previous_row,
@@ -77,3 +78,12 @@ def test_running_max_matches_window_max(spark):
     frame = Window.partitionBy("k").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("k", "offset", F.max("created_at").over(frame).alias("_max_before"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_neighbours_match_lag_and_lead(spark):
+    df = _rows(spark)
+    got = neighbours(df, ["k"], ["v"], ["kafka_offset"]).select(
+        "k", "kafka_offset", F.col("prev.v").alias("pv"), F.col("next.kafka_offset").alias("no")
+    )
+    want = df.select("k", "kafka_offset", F.lag("v").over(_w()).alias("pv"), F.lead("kafka_offset").over(_w()).alias("no"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
