@@ -10,7 +10,7 @@ thresholds that every step of which is a distributed aggregate or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3600
@@ -33,17 +33,19 @@ def hour_of_day(ts: str) -> F.Column:
 
 def seasonal_forecast(hourly: DataFrame, horizon: int = 24, history_days: int = 7) -> DataFrame:
     """Per topic, the next ``horizon`` hours after its last observed hour with a same-hour-of-day mean."""
-    last = hourly.groupBy("topic").agg(F.max("hour_start").alias("last_hour"))
-    recent = hourly.join(last, "topic").filter(
-        F.col("hour_start") > F.col("last_hour") - F.expr(f"INTERVAL {history_days} DAYS")
-    )
+    # A topic's hourly series has one row per hour of its span, so a per-topic window is small.
+    with_last = hourly.withColumn("last_hour", F.max("hour_start").over(Window.partitionBy("topic")))
+    recent = with_last.filter(F.col("hour_start") > F.col("last_hour") - F.expr(f"INTERVAL {history_days} DAYS"))
     profile = recent.groupBy("topic", hour_of_day("hour_start").alias("hod")).agg(
-        F.avg("changes").alias("forecast_changes"), F.count(F.lit(1)).alias("basis_hours")
+        F.avg("changes").alias("forecast_changes"),
+        F.count(F.lit(1)).alias("basis_hours"),
+        F.max("last_hour").alias("last_hour"),
     )
+    last = profile.groupBy("topic").agg(F.max("last_hour").alias("last_hour"))
     ahead = last.select(
         "topic", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "last_hour"
     ).select("topic", F.timestamp_seconds(F.unix_seconds("last_hour") + F.col("k") * HOUR).alias("hour_start"))
-    return ahead.withColumn("hod", hour_of_day("hour_start")).join(profile, ["topic", "hod"], "left").select(
+    return ahead.withColumn("hod", hour_of_day("hour_start")).join(profile.drop("last_hour"), ["topic", "hod"], "left").select(
         "topic",
         "hour_start",
         F.coalesce("forecast_changes", F.lit(0.0)).alias("forecast_changes"),
