@@ -1,12 +1,18 @@
 """A stored current-state table kept up to date by merging slices of a change log.
 
-Each merge reads the stored rows, adds the new changes, keeps each key's
-newest change and writes the result as the table's next version (see
-``VersionedTable``). Keys whose newest change is a delete are kept as
-markers under ``live=false``, so a later slice with *older* changes of such a
-key cannot bring it back; readers of the table see ``live=true`` only.
+Layout: ``<path>/base/upto=<k>/`` holds each key's newest change as of slice
+``k``; ``<path>/slice/id=<i>/`` holds the newest change per key of one merged
+slice. A merge writes only its own slice (the work grows with the slice, not
+with the table), overwriting that slice id if it is retried. Reading takes each
+key's newest change over the base and the later slices, which Spark limits to
+one row per key and task before the shuffle. Every ``compact_every`` merges the
+slices are folded into a new base, so reads stay short; a base or slice counts
+once Spark has committed it (``_SUCCESS``), so a half-written one is never read.
+
+Keys whose newest change is a delete are kept as markers, so a later slice with
+*older* changes of such a key cannot bring it back; readers see live keys only.
 Because the newest change is chosen by the change ordering, not by arrival,
-the table ends the same for any slicing, any slice order, and repeated slices.
+the table ends the same for any slicing, any slice order and repeated slices.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changestream.operators.state import latest_change_per_key
-from changestream.sinks.files import VersionedTable
+from changestream.sinks.files import list_children, path_exists
 from changestream.spec import OP_DELETE, ORDER_COLUMNS
 
 
@@ -30,27 +36,66 @@ class StateTable:
         keys: Sequence[str],
         schema: T.StructType,
         order: Sequence[str] = ORDER_COLUMNS,
+        compact_every: int = 16,
     ):
-        self.table = VersionedTable(spark, path)
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.order = tuple(order)
+        self.compact_every = compact_every
 
-    def _version(self, v: int) -> DataFrame:
-        stored = T.StructType([*self.schema.fields, T.StructField("live", T.BooleanType())])
-        return self.table.spark.read.schema(stored).parquet(self.table.version_path(v))
+    def _committed(self, folder: str, prefix: str) -> list[int]:
+        root = f"{self.path}/{folder}"
+        return sorted(
+            int(name[len(prefix) :])
+            for name in list_children(self.spark, root)
+            if name.startswith(prefix) and path_exists(self.spark, f"{root}/{name}/_SUCCESS")
+        )
 
-    def merge(self, changes: DataFrame) -> int:
-        """Merge change-log rows into the table; returns the version written."""
-        rows = changes.select(*self.schema.fieldNames())
-        v = self.table.latest()
-        combined = rows if v is None else self._version(v).drop("live").unionByName(rows)
-        newest = latest_change_per_key(combined, self.keys, self.order)
-        return self.table.write(newest.withColumn("live", F.col("op") != F.lit(OP_DELETE)), partition_by=("live",))
+    def _base(self) -> int | None:
+        bases = self._committed("base", "upto=")
+        return bases[-1] if bases else None
 
-    def read(self) -> DataFrame | None:
-        """The live rows of the newest version (None before the first merge)."""
-        v = self.table.latest()
-        if v is None:
+    def _rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _all(self) -> DataFrame | None:
+        """Each key's newest change, deletes included, over the base and the slices after it."""
+        base = self._base()
+        done = -1 if base is None else base
+        parts = [self._rows(f"{self.path}/base/upto={base}")] if base is not None else []
+        parts += [self._rows(f"{self.path}/slice/id={i}") for i in self._committed("slice", "id=") if i > done]
+        if not parts:
             return None
-        return self._version(v).filter(F.col("live")).drop("live")
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return latest_change_per_key(union, self.keys, self.order)
+
+    def merge(self, changes: DataFrame, slice_id: int | None = None) -> int:
+        """Merge change-log rows as slice ``slice_id`` (default: the next id); returns the id."""
+        if slice_id is None:
+            ids = self._committed("slice", "id=")
+            base = self._base()
+            slice_id = max(ids[-1] if ids else -1, -1 if base is None else base) + 1
+        newest = latest_change_per_key(changes.select(*self.schema.fieldNames()), self.keys, self.order)
+        newest.write.mode("overwrite").parquet(f"{self.path}/slice/id={slice_id}")
+        base = self._base()
+        pending = [i for i in self._committed("slice", "id=") if base is None or i > base]
+        if len(pending) >= self.compact_every:
+            self.compact()
+        return slice_id
+
+    def compact(self) -> None:
+        """Fold all committed slices into a new base."""
+        ids = self._committed("slice", "id=")
+        rows = self._all()
+        if rows is None or not ids:
+            return
+        rows.write.mode("overwrite").parquet(f"{self.path}/base/upto={ids[-1]}")
+
+    def read(self) -> DataFrame | None:
+        """The live rows (None before the first merge)."""
+        rows = self._all()
+        return None if rows is None else rows.filter(F.col("op") != F.lit(OP_DELETE))

@@ -129,7 +129,8 @@ def start_state_upsert(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.merge(decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema, dedupe=False))
+        # The batch id names the slice, so a retried batch replaces its own slice.
+        state.merge(decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema, dedupe=False), batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 

@@ -79,3 +79,16 @@ def test_merge_any_slicing_and_order_gives_current_state(spark, cuts):
     table.merge(pieces[0])
     cols = [f for f, _ in CUSTOMERS.log_fields()]
     assert_same_rows(rows_of_spark(table.read().select(*cols)), rows_of_duck(duck(folder), S.MERGE_CHANGES_INTO_STATE_TABLE_SQL))
+
+
+def test_state_table_compaction_keeps_the_state(spark):
+    folder = odd_dir()
+    log = change_log(spark, folder, dedupe=False)
+    pieces = S.offset_slices(log, (100, 1_000, 3_000, 10_000, 100_000))
+    path = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    table = StateTable(spark, path, ["id"], CUSTOMERS.log_schema(), compact_every=2)
+    for piece in pieces:
+        table.merge(piece)
+    table.merge(pieces[2], slice_id=1)
+    cols = [f for f, _ in CUSTOMERS.log_fields()]
+    assert_same_rows(rows_of_spark(table.read().select(*cols)), rows_of_duck(duck(folder), S.MERGE_CHANGES_INTO_STATE_TABLE_SQL))
