@@ -171,7 +171,7 @@ def live_count_by_day(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     wk = Window.partitionBy(*keys).orderBy("day")
     per_key_day = per_key_day.withColumn("delta", F.col("live") - F.coalesce(F.lag("live").over(wk), F.lit(0)))
     daily = per_key_day.groupBy("day").agg(F.sum("delta").alias("delta"), F.sum("n").alias("changes"))
-    bounds = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     filled = days.join(daily, "day", "left")
     wd = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
