@@ -72,7 +72,7 @@ def capture_dml_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
     topic = run_folder(spark, "dml_topic")
     write_messages(msgs, topic, extra=("stmt_id", "tombstone"))
-    batch.table.write.mode("overwrite").parquet(run_folder(spark, "customers_after_dml"))
+    batch.table.write.mode("errorifexists").parquet(run_folder(spark, "customers_after_dml"))
     back = read_written(spark, topic)
     return back.select("stmt_id", "tombstone", *_parse_payload(back), "topic", "partition").select(
         "stmt_id", "tombstone", "op", "id", *ROW, "topic", "partition"
