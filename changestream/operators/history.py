@@ -188,3 +188,21 @@ def distinct_keys_per_day(log: DataFrame, key: str, relative_error: float = 0.00
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("changes"), F.approx_count_distinct(key, relative_error).alias("approx_keys")
     )
+
+
+def keys_without_origin(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose first change is an update or delete: the log lacks the snapshot or insert that made them.
+
+    One partially aggregated ``groupBy``; a hot key costs one row per task.
+    """
+    first = log.groupBy(*keys).agg(
+        F.min_by(F.struct("op", "created_at", "kafka_offset"), _position()).alias("_first"),
+        F.count(F.lit(1)).alias("changes"),
+    )
+    return first.filter(F.col("_first.op").isin(OP_UPDATE, OP_DELETE)).select(
+        *keys,
+        F.col("_first.op").alias("first_op"),
+        F.col("_first.created_at").alias("first_at"),
+        F.col("_first.kafka_offset").alias("first_offset"),
+        "changes",
+    )

@@ -126,6 +126,11 @@ def approx_distinct_changed_keys_per_day_job(spark: SparkSession, folder: str) -
     return history.distinct_keys_per_day(change_log(spark, folder, dedupe=False), "id")
 
 
+def orphan_change_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids whose first logged change is an update or delete: a capture gap before them."""
+    return history.keys_without_origin(change_log(spark, folder), KEYS)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results (views: topic_messages, ...).
 
@@ -279,3 +284,10 @@ WITH L AS ({CHANGE_LOG_SQL})
 SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS changes, count(DISTINCT id) AS approx_keys
 FROM L GROUP BY 1
 """
+
+# Ids whose first change is an update or delete.
+ORPHAN_CHANGE_KEYS_SQL = _ORDERED + """
+SELECT id, op AS first_op, created_at AS first_at, kafka_offset AS first_offset,
+  (SELECT count(*) FROM O o2 WHERE o2.id IS NOT DISTINCT FROM O.id) AS changes
+FROM O WHERE seq = 1 AND op IN ('u', 'd')
+"""

@@ -23,6 +23,7 @@ EXACT = [
     ("change_feed_with_preimage", C.change_feed_with_preimage_job, C.CHANGE_FEED_WITH_PREIMAGE_SQL),
     ("column_change_frequency", C.column_change_frequency_job, C.COLUMN_CHANGE_FREQUENCY_SQL),
     ("live_count_by_day", C.live_count_by_day_job, C.LIVE_COUNT_BY_DAY_SQL),
+    ("orphan_change_keys", C.orphan_change_keys, C.ORPHAN_CHANGE_KEYS_SQL),
     ("change_log_from_shared_tables", S.change_log_from_shared_tables, S.CHANGE_LOG_FROM_SHARED_TABLES_SQL),
     ("current_state_from_shared_tables", S.current_state_from_shared_tables, S.CURRENT_STATE_FROM_SHARED_TABLES_SQL),
 ]
