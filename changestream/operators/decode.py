@@ -11,8 +11,11 @@ and on a stream. Its steps:
 4. parse the key envelope for the key columns, so deletes keep their identity;
 5. lift op, keys and after-image columns to the top level.
 
-``split_corrupt_records`` gives the complementary view: every non-tombstone
-message flagged as well-formed or not, with the raw text of the bad ones.
+Each step is also a function of its own (``decode_bytes``, ``drop_tombstones``,
+``project_message_columns``, ``parse_value``, ``keep_well_formed``,
+``parse_key``, ``flatten_after_image``). ``flag_corrupt_records`` gives the
+complementary view: every non-tombstone message flagged as well-formed or
+not, with the raw text of the bad ones.
 """
 
 from __future__ import annotations

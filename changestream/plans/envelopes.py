@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changestream.operators import inspect
 from changestream.operators.decode import decode_changes, flag_corrupt_records, keys_with_lost_changes
 from changestream.operators.schema import infer_variant_schemas, saved_schema, schema_leaf_rows
-from changestream.plans.topic_reports import _DISTINCT, _GOOD, _JSON, _TABLE_TOPICS, messages
+from changestream.plans.topic_reports import DISTINCT_MESSAGES, WELL_FORMED, VALUE_JSON, TABLE_TOPICS_LIST, messages
 from changestream.session import run_folder
 from changestream.sources.tables import read_table
 from changestream.spec import CUSTOMERS, CUSTOMERS_TOPIC, TABLE_TOPICS
@@ -102,7 +102,7 @@ def stale_keys_after_lost_changes(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
-_PARSED = f'(SELECT DISTINCT topic, "partition", "offset", "timestamp", {_JSON} AS v FROM {_DISTINCT} WHERE value IS NOT NULL)'
+_PARSED = f'(SELECT DISTINCT topic, "partition", "offset", "timestamp", {VALUE_JSON} AS v FROM {DISTINCT_MESSAGES} WHERE value IS NOT NULL)'
 
 # One row per top-level payload field of each message.
 PAYLOAD_KEYS_SQL = f"""
@@ -121,7 +121,7 @@ SELECT topic, "partition", "offset",
   CAST(json_extract(v, '$.payload.source.txId') AS BIGINT) AS tx_id,
   CAST(json_extract(v, '$.payload.source.lsn') AS BIGINT) AS lsn,
   epoch_ms(CAST(json_extract(v, '$.payload.source.ts_ms') AS BIGINT)) AS commit_ts
-FROM {_PARSED} WHERE v IS NOT NULL AND topic IN {_TABLE_TOPICS}
+FROM {_PARSED} WHERE v IS NOT NULL AND topic IN {TABLE_TOPICS_LIST}
 """
 
 # Distinct top-level schema descriptors per topic and position.
@@ -152,8 +152,8 @@ FROM E GROUP BY ALL
 # Broken envelope rules of table-topic messages.
 VALIDATE_ENVELOPES_SQL = f"""
 WITH M AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_messages
-           WHERE topic IN {_TABLE_TOPICS} AND value IS NOT NULL),
-P AS (SELECT topic, "partition", "offset", {_JSON} AS v,
+           WHERE topic IN {TABLE_TOPICS_LIST} AND value IS NOT NULL),
+P AS (SELECT topic, "partition", "offset", {VALUE_JSON} AS v,
         CASE WHEN json_valid(try(decode(key))) THEN try(decode(key)) END AS k FROM M),
 Q AS (SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS ok, json_extract_string(v, '$.payload.op') AS op,
         CASE WHEN json_type(v, '$.payload.after') = 'OBJECT' THEN json_extract(v, '$.payload.after') END AS after FROM P)
@@ -180,7 +180,7 @@ FROM {_PARSED}
 LIST_CHANGES_SQL = f"""
 WITH M AS (SELECT DISTINCT "partition", "offset", key, value FROM topic_messages
            WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL),
-P AS (SELECT "partition", "offset", {_JSON} AS v,
+P AS (SELECT "partition", "offset", {VALUE_JSON} AS v,
         CASE WHEN json_valid(try(decode(key))) THEN try(decode(key)) END AS k FROM M)
 SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, json_extract_string(v, '$.payload.op') AS op,
   CAST(json_extract(k, '$.payload.id') AS BIGINT) AS id,
@@ -207,8 +207,8 @@ FROM A
 SPLIT_CORRUPT_RECORDS_SQL = f"""
 WITH M AS (SELECT DISTINCT "partition", "offset", value FROM topic_messages
            WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
-SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, NOT {_GOOD} AS is_corrupt
-FROM (SELECT "partition", "offset", {_JSON} AS v FROM M)
+SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, NOT {WELL_FORMED} AS is_corrupt
+FROM (SELECT "partition", "offset", {VALUE_JSON} AS v FROM M)
 """
 
 # The customers log decoded with the newest saved schemas (which include phone).
@@ -231,7 +231,7 @@ STALE_KEYS_AFTER_LOST_CHANGES_SQL = f"""
 WITH M AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM topic_messages
            WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL),
 P AS (SELECT CAST(json_extract(try(decode(key)), '$.payload.id') AS BIGINT) AS id, "timestamp", "offset", "partition",
-        {_GOOD} AS ok FROM (SELECT *, {_JSON} AS v FROM M)),
+        {WELL_FORMED} AS ok FROM (SELECT *, {VALUE_JSON} AS v FROM M)),
 G AS (SELECT id, max(struct_pack(t := "timestamp", o := "offset", p := "partition")) AS good FROM P WHERE ok GROUP BY id),
 B AS (SELECT P.*, G.good FROM P LEFT JOIN G ON P.id IS NOT DISTINCT FROM G.id WHERE NOT P.ok)
 SELECT id, max(good.t) AS last_good_at, count(*) AS lost_messages, min("timestamp") AS first_lost_at

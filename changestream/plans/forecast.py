@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changestream.operators.forecast import hourly_volume, seasonal_forecast
 from changestream.operators.topic_stats import change_events
-from changestream.plans.topic_reports import _EVENTS, messages
+from changestream.plans.topic_reports import CHANGE_EVENTS_CTE, messages
 from changestream.spec import TABLE_TOPICS
 
 
@@ -18,7 +18,7 @@ def change_volume_forecast(spark: SparkSession, folder: str, horizon: int = 24,
 
 # DuckDB statement of the same forecast.
 CHANGE_VOLUME_FORECAST_SQL = f"""
-WITH {_EVENTS},
+WITH {CHANGE_EVENTS_CTE},
 C AS (SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start, count(*) AS n FROM E GROUP BY ALL),
 S AS (SELECT topic, min(hour_start) AS lo, max(hour_start) AS hi FROM C GROUP BY topic),
 H AS (SELECT S.topic, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start, hi FROM S),

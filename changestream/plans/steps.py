@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changestream.operators import decode as D
 from changestream.operators.capture import route_topics
 from changestream.operators.inspect import source_metadata
-from changestream.plans.topic_reports import _DISTINCT, _GOOD, _JSON, _TABLE_TOPICS, messages
+from changestream.plans.topic_reports import DISTINCT_MESSAGES, WELL_FORMED, VALUE_JSON, TABLE_TOPICS_LIST, messages
 from changestream.session import run_folder
 from changestream.sources.tables import table_path
 from changestream.sources.topics import stream_messages
@@ -111,7 +111,7 @@ FROM topic_messages WHERE topic = 'shopdb.inventory.customers' AND value IS NOT
 PARSE_VALUE_SQL = f"""
 SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, json_extract_string(v, '$.payload.op') AS op,
   CAST(json_extract(v, '$.payload.ts_ms') AS BIGINT) AS ts_ms, v IS NULL OR json_type(v) <> 'OBJECT' AS malformed
-FROM (SELECT *, {_JSON} AS v FROM topic_messages WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
+FROM (SELECT *, {VALUE_JSON} AS v FROM topic_messages WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
 """
 
 # Parsed customers keys.
@@ -128,13 +128,13 @@ SELECT decode(key) AS kafka_key, "partition" AS kafka_partition, "offset" AS kaf
   json_extract_string(v, '$.payload.after.last_name') AS last_name,
   json_extract_string(v, '$.payload.after.email') AS email,
   "timestamp" AS created_at, CAST(NULL AS TIMESTAMPTZ) AS updated_at
-FROM (SELECT *, {_JSON} AS v FROM topic_messages WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
-WHERE {_GOOD}
+FROM (SELECT *, {VALUE_JSON} AS v FROM topic_messages WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
+WHERE {WELL_FORMED}
 """
 
 # Routed topic per captured table.
 ROUTE_TOPICS_SQL = f"""
-WITH M AS (SELECT DISTINCT topic, "partition", "offset", {_JSON} AS v FROM {_DISTINCT} WHERE topic IN {_TABLE_TOPICS} AND value IS NOT NULL),
+WITH M AS (SELECT DISTINCT topic, "partition", "offset", {VALUE_JSON} AS v FROM {DISTINCT_MESSAGES} WHERE topic IN {TABLE_TOPICS_LIST} AND value IS NOT NULL),
 S AS (SELECT topic, json_extract_string(v, '$.payload.source.schema') AS schema_name,
         json_extract_string(v, '$.payload.source.table') AS table_name FROM M WHERE v IS NOT NULL)
 SELECT schema_name, table_name, concat_ws('.', 'shopdb', schema_name, table_name) AS routed, count(*) AS messages,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changestream.operators.schema import specs_from_envelopes
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL
-from changestream.plans.topic_reports import _DISTINCT, _EVENTS, _GOOD, _JSON, messages
+from changestream.plans.topic_reports import DISTINCT_MESSAGES, CHANGE_EVENTS_CTE, WELL_FORMED, VALUE_JSON, messages
 from changestream.session import run_folder
 from changestream.sinks.change_log import read_change_log
 from changestream.sinks.state_table import StateTable
@@ -105,13 +105,13 @@ STREAM_DEDUPE_MESSAGES_SQL = "SELECT DISTINCT key, value, topic, \"partition\",
 STREAM_QUARANTINE_MALFORMED_SQL = f"""
 SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS created_at,
   try(decode(value)) AS raw_value
-FROM (SELECT *, {_JSON} AS v FROM {_DISTINCT} WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
-WHERE NOT {_GOOD}
+FROM (SELECT *, {VALUE_JSON} AS v FROM {DISTINCT_MESSAGES} WHERE topic = 'shopdb.inventory.customers' AND value IS NOT NULL)
+WHERE NOT {WELL_FORMED}
 """
 
 # Changes per table topic, UTC hour and op.
 CHANGE_COUNTS_BY_HOUR_SQL = f"""
-WITH {_EVENTS}
+WITH {CHANGE_EVENTS_CTE}
 SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, json_extract_string(v, '$.payload.op') AS op,
   count(*) AS changes
 FROM E GROUP BY ALL
@@ -119,7 +119,7 @@ FROM E GROUP BY ALL
 
 # Keys with at least one percent of their topic's messages.
 APPROX_HOT_KEYS_STREAM_SQL = f"""
-WITH K AS (SELECT topic, key, count(*) AS n FROM {_DISTINCT} GROUP BY topic, key),
+WITH K AS (SELECT topic, key, count(*) AS n FROM {DISTINCT_MESSAGES} GROUP BY topic, key),
 T AS (SELECT topic, sum(n) AS total FROM K GROUP BY topic)
 SELECT K.topic, decode(K.key) AS kafka_key, K.n / T.total AS share FROM K JOIN T USING (topic) WHERE K.n / T.total >= 0.01
 """
@@ -133,7 +133,7 @@ SELECT DISTINCT "partition" AS kafka_partition, "offset" AS kafka_offset, json_e
   json_extract_string(v, '$.payload.after.postcode') AS postcode,
   json_extract_string(v, '$.payload.after.country_code') AS country_code,
   CAST(json_extract(v, '$.payload.after.is_primary') AS BOOLEAN) AS is_primary, "timestamp" AS created_at
-FROM (SELECT *, {_JSON} AS v FROM topic_messages WHERE topic = 'shopdb.inventory.addresses' AND value IS NOT NULL)
-WHERE {_GOOD}
+FROM (SELECT *, {VALUE_JSON} AS v FROM topic_messages WHERE topic = 'shopdb.inventory.addresses' AND value IS NOT NULL)
+WHERE {WELL_FORMED}
 """
 

@@ -112,10 +112,12 @@ def scan_topic_range_job(
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
-_DISTINCT = "(SELECT DISTINCT * FROM topic_messages)"
-_TABLE_TOPICS = "('shopdb.inventory.customers', 'shopdb.inventory.addresses')"
-_GOOD = "coalesce(json_type(v) = 'OBJECT' AND json_extract_string(v, '$.payload.op') IN ('r', 'c', 'u', 'd'), false)"
-_JSON = "CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END"
+# Shared pieces of the DuckDB statements: messages with stored copies once, the table topics, a JSON
+# value guarded against malformed text, the well-formedness test, and the well-formed change messages.
+DISTINCT_MESSAGES = "(SELECT DISTINCT * FROM topic_messages)"
+TABLE_TOPICS_LIST = "('shopdb.inventory.customers', 'shopdb.inventory.addresses')"
+WELL_FORMED = "coalesce(json_type(v) = 'OBJECT' AND json_extract_string(v, '$.payload.op') IN ('r', 'c', 'u', 'd'), false)"
+VALUE_JSON = "CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END"
 
 # Every stored message's position and time.
 MESSAGE_METADATA_SQL = 'SELECT topic, "partition", "offset", "timestamp", "timestampType" FROM topic_messages'
@@ -125,13 +127,13 @@ PARTITION_OFFSET_SUMMARY_SQL = f"""
 SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS messages,
   count(*) FILTER (WHERE value IS NULL) AS tombstones, max("offset") + 1 AS next_offset,
   min("timestamp") AS first_ts, max("timestamp") AS last_ts
-FROM {_DISTINCT} GROUP BY topic, "partition"
+FROM {DISTINCT_MESSAGES} GROUP BY topic, "partition"
 """
 
 # Keys seen in two or more partitions of a topic.
 KEY_PARTITION_VIOLATIONS_SQL = f"""
 SELECT topic, decode(key) AS kafka_key, count(DISTINCT "partition") AS partitions, count(*) AS messages
-FROM {_DISTINCT} GROUP BY topic, key HAVING count(DISTINCT "partition") >= 2
+FROM {DISTINCT_MESSAGES} GROUP BY topic, key HAVING count(DISTINCT "partition") >= 2
 """
 
 # Messages timed earlier than a lower offset of their partition.
@@ -146,10 +148,10 @@ FROM R WHERE "timestamp" < max_prior_ts
 
 # Deletes without tombstone and orphan tombstones on the table topics.
 TOMBSTONE_CONSISTENCY_REPORT_SQL = f"""
-WITH M AS (SELECT DISTINCT * FROM topic_messages WHERE topic IN {_TABLE_TOPICS}),
-P AS (SELECT topic, "partition", "offset", key, value IS NULL AS tomb, {_JSON} AS v FROM M),
+WITH M AS (SELECT DISTINCT * FROM topic_messages WHERE topic IN {TABLE_TOPICS_LIST}),
+P AS (SELECT topic, "partition", "offset", key, value IS NULL AS tomb, {VALUE_JSON} AS v FROM M),
 Q AS (SELECT topic, "partition", "offset", key, tomb,
-        coalesce({_GOOD} AND json_extract_string(v, '$.payload.op') = 'd', false) AS is_del FROM P),
+        coalesce({WELL_FORMED} AND json_extract_string(v, '$.payload.op') = 'd', false) AS is_del FROM P),
 N AS (SELECT *, lead(tomb) OVER (PARTITION BY topic, "partition", key ORDER BY "offset") AS next_tomb,
         lag(is_del) OVER (PARTITION BY topic, "partition", key ORDER BY "offset") AS prev_del FROM Q)
 SELECT topic, "partition", "offset", decode(key) AS kafka_key,
@@ -172,39 +174,39 @@ SELECT topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS m
   CAST(coalesce(sum(octet_length(key)), 0) AS BIGINT) AS key_bytes,
   CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
   CAST(max(octet_length(value)) AS BIGINT) AS max_value_bytes
-FROM {_DISTINCT} GROUP BY 1, 2
+FROM {DISTINCT_MESSAGES} GROUP BY 1, 2
 """
 
 # The last message per (topic, partition, key), tombstones dropped.
 COMPACT_TOPIC_SQL = f"""
-WITH R AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn FROM {_DISTINCT})
+WITH R AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn FROM {DISTINCT_MESSAGES})
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM R WHERE rn = 1 AND value IS NOT NULL
 """
 
 # One message per identical (topic, partition, key, value, timestamp).
 DEDUPE_REDELIVERED_MESSAGES_SQL = f"""
 WITH R AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key, value, "timestamp" ORDER BY "offset") AS rn
-           FROM {_DISTINCT})
+           FROM {DISTINCT_MESSAGES})
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM R WHERE rn = 1
 """
 
 # Messages and tombstones per topic, plus the decoded log's rows.
 COUNT_RECORDS_SQL = f"""
 SELECT topic AS source, count(*) AS messages, count(*) FILTER (WHERE value IS NULL) AS tombstones
-FROM {_DISTINCT} GROUP BY topic
+FROM {DISTINCT_MESSAGES} GROUP BY topic
 UNION ALL
 SELECT 'log', (SELECT count(*) FROM ({CHANGE_LOG_SQL})), 0
 """
 
-_EVENTS = f"""
+CHANGE_EVENTS_CTE = f"""
 E AS (SELECT topic, "partition", "offset", key, "timestamp", v FROM (
-        SELECT *, {_JSON} AS v FROM {_DISTINCT} WHERE topic IN {_TABLE_TOPICS} AND value IS NOT NULL)
-      WHERE {_GOOD})
+        SELECT *, {VALUE_JSON} AS v FROM {DISTINCT_MESSAGES} WHERE topic IN {TABLE_TOPICS_LIST} AND value IS NOT NULL)
+      WHERE {WELL_FORMED})
 """
 
 # Per table topic: snapshot rows, keys, time range and completion.
 SNAPSHOT_PROGRESS_REPORT_SQL = f"""
-WITH {_EVENTS}
+WITH {CHANGE_EVENTS_CTE}
 SELECT topic, count(*) AS snapshot_rows, count(DISTINCT key) AS distinct_keys, min("timestamp") AS started_at,
   max("timestamp") AS ended_at, coalesce(bool_or(json_extract_string(v, '$.payload.source.snapshot') = 'last'), false) AS completed
 FROM E WHERE json_extract_string(v, '$.payload.op') = 'r' GROUP BY topic
@@ -212,7 +214,7 @@ FROM E WHERE json_extract_string(v, '$.payload.op') = 'r' GROUP BY topic
 
 # Number of transactions per transaction size.
 TRANSACTION_SIZES_SQL = f"""
-WITH {_EVENTS},
+WITH {CHANGE_EVENTS_CTE},
 X AS (SELECT DISTINCT ON (topic, lsn) topic, lsn, tx FROM (
         SELECT topic, CAST(json_extract(v, '$.payload.source.lsn') AS BIGINT) AS lsn,
                CAST(json_extract(v, '$.payload.source.txId') AS BIGINT) AS tx
@@ -237,7 +239,7 @@ WHERE topic = 'shopdb.inventory.customers' AND (
 
 # Exact inputs of the latency percentiles: one row per change with its latency.
 CAPTURE_LATENCIES_SQL = f"""
-WITH {_EVENTS}
+WITH {CHANGE_EVENTS_CTE}
 SELECT topic, CAST(to_timestamp(CAST(json_extract(v, '$.payload.source.ts_ms') AS BIGINT) / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day,
   epoch_ms("timestamp") - CAST(json_extract(v, '$.payload.source.ts_ms') AS BIGINT) AS latency_ms
 FROM E WHERE json_extract_string(v, '$.payload.op') IN ('c', 'u', 'd')
