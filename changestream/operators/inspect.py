@@ -34,8 +34,9 @@ def parsed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages with ``_v``: the value as VARIANT (NULL for tombstones and for text that is not UTF-8 JSON)."""
     cols = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
     raw = text("value")
-    rows = messages.select(*cols, "value")
-    return computed_once(rows, _v=F.when(F.is_valid_utf8(raw), F.try_parse_json(raw))).drop("value")
+    rows = messages.select(*cols, *([] if "value" in cols else ["value"]))
+    out = computed_once(rows, _v=F.when(F.is_valid_utf8(raw), F.try_parse_json(raw)))
+    return out if "value" in cols else out.drop("value")
 
 
 def payload_keys(messages: DataFrame) -> DataFrame:
@@ -138,17 +139,22 @@ def envelope_violations(messages: DataFrame) -> DataFrame:
 
 
 def extract_payload(messages: DataFrame) -> DataFrame:
-    """``op`` and the after image (as JSON text) of every non-tombstone message, schema-free."""
-    p = parsed(messages.filter(F.col("value").isNotNull()))
+    """``op`` and the after image (as JSON text) of every non-tombstone message, schema-free.
+
+    The after image is cut from the document's own text, so its keys keep their
+    order; it is NULL when ``after`` is JSON null, absent or the value malformed.
+    """
+    p = parsed(messages.filter(F.col("value").isNotNull()), keep=["topic", "partition", "offset", "timestamp", "value"])
     v = F.col("_v")
     after = F.try_variant_get(v, "$.payload.after", "variant")
+    after_text = F.get_json_object(text("value"), "$.payload.after")
     return p.select(
         "topic",
         "partition",
         "offset",
         F.coalesce(is_object(v, "$.payload"), F.lit(False)).alias("has_payload"),
         get(v, "$.payload.op", "string").alias("op"),
-        F.when(after.isNotNull() & ~F.is_variant_null(after), F.to_json(after)).alias("after_json"),
+        F.when(after.isNotNull() & ~F.is_variant_null(after), after_text).alias("after_json"),
     ).distinct()
 
 

@@ -21,6 +21,7 @@ EXACT = [
     ("schema_drift_timeline", E.schema_drift_timeline_job, E.SCHEMA_DRIFT_TIMELINE_SQL),
     ("split_corrupt_records", E.split_corrupt_records_job, E.SPLIT_CORRUPT_RECORDS_SQL),
     ("decode_with_saved_schema", E.decode_with_saved_schema_job, E.DECODE_WITH_SAVED_SCHEMA_SQL),
+    ("extract_payload", E.extract_payload_job, E.EXTRACT_PAYLOAD_SQL),
     ("stale_keys_after_lost_changes", E.stale_keys_after_lost_changes, E.STALE_KEYS_AFTER_LOST_CHANGES_SQL),
 ]
 
