@@ -52,13 +52,13 @@ def read_messages(
         reader = _subscribe(reader, topics, prefix).option("startingOffsets", "earliest")
         df = reader.options(**(options or {})).load().select(*MESSAGE_COLUMNS)
         return df
-    df = spark.read.format(fmt).schema(MESSAGE_DDL).options(**(options or {})).load(location)
+    scanned = spark.read.format(fmt).schema(MESSAGE_DDL).options(**(options or {})).load(location)
     cond = _topic_filter(topics, prefix)
-    df = df if cond is None else df.filter(cond)
-    return spread_small_input(spark, df, location)
+    df = scanned if cond is None else scanned.filter(cond)
+    return spread_small_input(df, scanned)
 
 
-def spread_small_input(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
+def spread_small_input(df: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spread a small input over every core before CPU-heavy JSON work.
 
     An input no larger than two file splits is read by one or two scan tasks
@@ -66,14 +66,11 @@ def spread_small_input(spark: SparkSession, df: DataFrame, location: str) -> Dat
     run on one core. Such an input is spread round-robin, which moves at most a
     few hundred megabytes. Anything larger already splits into many scan tasks
     and is returned unchanged, whatever the cluster size, so nothing is
-    shuffled before parsing at scale.
+    shuffled before parsing at scale. The size comes from the file listing the
+    scan ``scanned`` already made; no extra listing is done.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return df
-    size = fs.getContentSummary(path).getLength()
+    spark = df.sparkSession
+    size = int(str(scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     cores = spark.sparkContext.defaultParallelism
     return df.repartition(cores) if cores > 1 and size <= 2 * split else df
