@@ -51,3 +51,25 @@ def seasonal_forecast(hourly: DataFrame, horizon: int = 24, history_days: int =
         F.coalesce("forecast_changes", F.lit(0.0)).alias("forecast_changes"),
         F.coalesce("basis_hours", F.lit(0)).cast("bigint").alias("basis_hours"),
     )
+
+
+def volume_anomalies(hourly: DataFrame, history_days: int = 7, min_history: int = 3, threshold: float = 3.0) -> DataFrame:
+    """Hours whose change count is more than ``threshold`` standard deviations from the same hour of day
+    over the previous ``history_days`` days (at least ``min_history`` of them).
+
+    The window is per topic and hour of day, so a partition holds one row per
+    day of the span, however large the data.
+    """
+    w = Window.partitionBy("topic", "hod").orderBy("hour_start").rowsBetween(-history_days, -1)
+    x = hourly.withColumn("hod", hour_of_day("hour_start")).select(
+        "topic",
+        "hour_start",
+        "changes",
+        F.avg("changes").over(w).alias("expected"),
+        F.stddev_samp("changes").over(w).alias("spread"),
+        F.count(F.lit(1)).over(w).alias("basis"),
+    )
+    z = (F.col("changes") - F.col("expected")) / F.col("spread")
+    return x.filter((F.col("basis") >= min_history) & (F.col("spread") > 0) & (F.abs(z) > threshold)).select(
+        "topic", "hour_start", "changes", "expected", "spread", z.alias("z_score")
+    )

@@ -13,3 +13,9 @@ def test_forecast_matches_sql(spark, folder):
     got = FC.change_volume_forecast(spark, folder)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(folder), FC.CHANGE_VOLUME_FORECAST_SQL))
     assert got.count() == 2 * 24
+
+
+@pytest.mark.parametrize("folder", [data_dir("sf0.01"), odd_dir()], ids=["sf0.01", "odd"])
+def test_anomalies_match_sql(spark, folder):
+    got = FC.change_volume_anomalies(spark, folder)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(folder), FC.CHANGE_VOLUME_ANOMALIES_SQL))
