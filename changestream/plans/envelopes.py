@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changestream.operators import inspect
 from changestream.operators.decode import decode_changes, flag_corrupt_records, keys_with_lost_changes
 from changestream.operators.schema import infer_variant_schemas, saved_schema, schema_leaf_rows
-from changestream.plans.topic_reports import DISTINCT_MESSAGES, WELL_FORMED, VALUE_JSON, TABLE_TOPICS_LIST, messages
+from changestream.plans.topic_reports import DISTINCT_MESSAGES, TABLE_TOPICS_LIST, VALUE_JSON, WELL_FORMED, messages
 from changestream.session import run_folder
 from changestream.sources.tables import read_table
 from changestream.spec import CUSTOMERS, CUSTOMERS_TOPIC, TABLE_TOPICS

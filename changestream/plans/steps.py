@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changestream.operators import decode as D
 from changestream.operators.capture import route_topics
 from changestream.operators.inspect import source_metadata
-from changestream.plans.topic_reports import DISTINCT_MESSAGES, WELL_FORMED, VALUE_JSON, TABLE_TOPICS_LIST, messages
+from changestream.plans.topic_reports import DISTINCT_MESSAGES, TABLE_TOPICS_LIST, VALUE_JSON, WELL_FORMED, messages
 from changestream.session import run_folder
 from changestream.sources.tables import table_path
 from changestream.sources.topics import stream_messages

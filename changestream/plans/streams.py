@@ -6,10 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from changestream.operators.schema import specs_from_envelopes
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL
-from changestream.plans.topic_reports import DISTINCT_MESSAGES, CHANGE_EVENTS_CTE, WELL_FORMED, VALUE_JSON, messages
+from changestream.plans.topic_reports import CHANGE_EVENTS_CTE, DISTINCT_MESSAGES, VALUE_JSON, WELL_FORMED, messages
 from changestream.session import run_folder
 from changestream.sinks.change_log import read_change_log
 from changestream.sinks.state_table import StateTable
