@@ -110,3 +110,44 @@ def test_composite_key_state(spark):
     log = decode_changes(encode_changes(df, ADDRESSES, offset=F.col("off")), ADDRESSES)
     state = {(r.customer_id, r.address_no): r.street for r in current_state(log, ADDRESSES.key_names).collect()}
     assert state == {(10, 1): "Main St 1a", (11, 1): "Hill Rd 3"}
+
+
+def test_all_keys_deleted_still_infers_after_and_leaves_no_state(spark):
+    from changestream.operators.schema import decoding_schemas, infer_variant_schemas, leaves
+
+    # Made-up changes: every key is inserted once and then deleted.
+    rows = [(i, op, f"F{i}" if op == "c" else None, "L", "e@example.com" if op == "c" else None, _t(m), o)
+            for i in (1, 2, 3) for op, m, o in (("c", i, i * 10), ("d", 10 + i, i * 10 + 2))]
+    df = spark.createDataFrame(rows, "id long, op string, first_name string, last_name string, email string, created_at timestamp, off long")
+    msgs = encode_changes(df.withColumn("last_name", F.when(F.col("op") == "c", F.col("last_name"))), CUSTOMERS, offset=F.col("off"))
+    found = infer_variant_schemas(msgs, ["key", "value"])
+    assert ("payload.after.first_name", "string") in leaves(found["value"])
+    key_schema, value_schema = decoding_schemas(found["key"], found["value"], ["id"])
+    log = decode_changes(msgs, CUSTOMERS, key_ddl=key_schema, value_ddl=value_schema)
+    assert log.count() == 6
+    assert current_state(log, ["id"]).count() == 0
+
+
+def test_empty_topic_with_declared_schema_gives_an_empty_typed_log(spark):
+    import tempfile
+
+    from changestream.sinks.change_log import read_change_log
+    from changestream.streaming import ingest
+
+    root = tempfile.mkdtemp(prefix="empty-", dir=spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    spark.createDataFrame(
+        [], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    ).write.parquet(f"{root}/topic")
+    q = ingest.start_change_log_ingest(
+        spark,
+        ingest.StreamSource(f"{root}/topic"),
+        CUSTOMERS,
+        f"{root}/log",
+        f"{root}/cp",
+        key_schema=CUSTOMERS.key_schema_ddl(),
+        value_schema=CUSTOMERS.value_schema_ddl(),
+    )
+    q.awaitTermination()
+    log = read_change_log(spark, f"{root}/log", CUSTOMERS)
+    assert log.count() == 0
+    assert [f.name for f in log.schema.fields] == [n for n, _ in CUSTOMERS.log_fields()]
