@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.envelope import computed_once, text, valid_text
+from changestream.session import cut_lineage
 from changestream.spec import CHANGE_OPS, OP_DELETE, TableSpec
 
 DESCRIPTOR = "struct<field string, type string, optional boolean>"
@@ -182,23 +183,13 @@ def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     ).distinct()
 
 
-def schema_versions(messages: DataFrame) -> DataFrame:
-    """Distinct embedded value schemas per topic, numbered by first appearance, with the after fields they declare."""
-    p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
-    canon = F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant"))
-    seen = p.select("topic", "partition", "offset", "timestamp", canon.alias("_schema")).distinct()
-    per_schema = seen.groupBy("topic", "_schema").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("messages"),
-    )
+def _versions_from(per_schema: DataFrame, texts: DataFrame) -> DataFrame:
     w = Window.partitionBy("topic").orderBy("_first")
     sv = F.parse_json(F.col("_schema"))
     fields = get(sv, "$.fields", DESCRIPTORS)
     after = F.get(F.filter(fields, lambda d: d["field"] == F.lit("after")), 0)
     after_fields = F.coalesce(F.transform(after["fields"], lambda d: d["field"]), F.array().cast("array<string>"))
-    return per_schema.select(
+    return per_schema.join(texts, ["topic", "_h"]).select(
         "topic",
         F.row_number().over(w).cast("int").alias("version_no"),
         "first_ts",
@@ -206,3 +197,62 @@ def schema_versions(messages: DataFrame) -> DataFrame:
         "messages",
         after_fields.alias("after_fields"),
     )
+
+
+def _schema_versions_by_text(messages: DataFrame) -> DataFrame:
+    p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
+    canon = F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant"))
+    seen = p.select("topic", "partition", "offset", "timestamp", canon.alias("_schema")).distinct()
+    per_schema = seen.groupBy("topic", "_schema").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.count(F.lit(1)).alias("messages"),
+    )
+    keyed = per_schema.withColumn("_h", F.col("_schema"))
+    return _versions_from(keyed.drop("_schema"), keyed.select("topic", "_h", "_schema"))
+
+
+def schema_versions(messages: DataFrame, max_schemas: int = 1_000) -> DataFrame:
+    """Distinct embedded value schemas per topic, numbered by first appearance, with the after fields they declare.
+
+    Schemas are compared as parsed JSON (VARIANT's canonical text). The
+    messages are grouped on a 64-bit hash of that text, so de-duplicating
+    stored copies shuffles small rows instead of every message's schema; a
+    second, independently seeded hash must agree within each group, and if it
+    ever does not, the exact text grouping is used instead. The schema text is
+    then read back for one representative message per schema (a filter pushed
+    to the scan). More than ``max_schemas`` distinct schemas also takes the
+    exact path.
+    """
+    p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
+    canon = F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant"))
+    rows = p.select(
+        "topic", "partition", "offset", "timestamp", F.xxhash64(canon).alias("_h"), F.xxhash64(F.lit("check"), canon).alias("_h2")
+    )
+    per_schema = cut_lineage(
+        rows.distinct()
+        .groupBy("topic", "_h")
+        .agg(
+            F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
+            F.min("timestamp").alias("first_ts"),
+            F.max("timestamp").alias("last_ts"),
+            F.count(F.lit(1)).alias("messages"),
+            (F.min("_h2") == F.max("_h2")).alias("_agree"),
+        )
+    )
+    if per_schema.filter(~F.col("_agree")).limit(1).count() > 0 or per_schema.count() > max_schemas:
+        return _schema_versions_by_text(messages)
+    picks = per_schema.select("topic", "_h", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
+    wanted = picks.collect()
+    if not wanted:
+        return _versions_from(per_schema.drop("_agree"), picks.select("topic", "_h", F.lit(None).cast("string").alias("_schema")))
+    cond = None
+    for r in wanted:
+        c = (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & (F.col("offset") == r["offset"])
+        cond = c if cond is None else cond | c
+    again = parsed(messages.filter(cond)).select(
+        "topic", F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant")).alias("_schema")
+    )
+    texts = again.withColumn("_h", F.xxhash64(F.col("_schema"))).dropDuplicates(["topic", "_h"])
+    return _versions_from(per_schema.drop("_agree"), texts)

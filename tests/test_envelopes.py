@@ -109,3 +109,11 @@ def test_inferred_schema_matches_brute_force_merge(spark, folder):
     assert sorted(got) == sorted(expected)
     paths = {p for c, p, t in got if c == "value"}
     assert "payload.after.phone" in paths and "payload.before.id" in paths and "schema.fields[].field" in paths
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
+def test_schema_versions_exact_path_matches_sql(spark, folder):
+    from changestream.operators.inspect import schema_versions
+
+    exact = schema_versions(E.messages(spark, folder), max_schemas=0)
+    assert_same_rows(rows_of_spark(exact), rows_of_duck(duck(folder), E.SCHEMA_DRIFT_TIMELINE_SQL))
