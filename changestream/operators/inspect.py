@@ -2,16 +2,20 @@
 
 Values are parsed once into Spark's VARIANT type (``try_parse_json``), which
 keeps the whole document in a compact binary form; fields are then read with
-``try_variant_get`` paths. Nothing is collected: each report is a distributed
-projection or aggregation over the messages.
+``try_variant_get`` paths. Each report is a distributed projection or
+aggregation over the messages; at most one position per distinct schema
+(a bounded handful) reaches the Spark driver.
 
 Messages stored twice count once. Reports drop such copies after projecting
 what they need (identical copies give identical report rows), so the shuffle
-never carries the raw envelopes.
+never carries the raw envelopes; reports on schema blocks group on a checked
+hash of the block (``distinct_contents``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,30 +77,40 @@ def source_metadata(messages: DataFrame) -> DataFrame:
 
 def embedded_schema_fields(messages: DataFrame) -> DataFrame:
     """Per topic, the distinct top-level descriptors of ``schema.fields`` and how many messages declare each."""
-    p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
-    fields = get(F.col("_v"), "$.schema.fields", f"array<{DESCRIPTOR}>")
-    rows = p.select("topic", "partition", "offset", F.posexplode(fields).alias("position", "d")).distinct()
+
+    def fields(v: Column) -> Column:
+        return F.when(is_object(v, "$.schema"), F.to_json(get(v, "$.schema.fields", f"array<{DESCRIPTOR}>")))
+
+    contents = distinct_contents(messages, fields)
+    rows = contents.select(
+        "topic", "messages", F.posexplode(F.from_json("_content", f"array<{DESCRIPTOR}>")).alias("position", "d")
+    )
     return rows.groupBy(
         "topic",
         F.col("position").cast("int").alias("position"),
         F.col("d.field").alias("field"),
         F.col("d.type").alias("type"),
         F.col("d.optional").alias("optional"),
-    ).agg(F.count(F.lit(1)).alias("messages"))
+    ).agg(F.sum("messages").cast("bigint").alias("messages"))
 
 
 def embedded_field_lookup(messages: DataFrame, name: str) -> DataFrame:
     """The fields declared by the first ``schema.fields`` descriptor named ``name``, counted per topic."""
-    p = parsed(messages).filter(F.col("_v").isNotNull())
-    fields = get(F.col("_v"), "$.schema.fields", DESCRIPTORS)
-    first = F.get(F.filter(fields, lambda d: d["field"] == F.lit(name)), 0)
-    rows = p.select("topic", "partition", "offset", F.explode(first["fields"]).alias("d")).distinct()
+
+    def declared(v: Column) -> Column:
+        first = F.get(F.filter(get(v, "$.schema.fields", DESCRIPTORS), lambda d: d["field"] == F.lit(name)), 0)
+        return F.to_json(first["fields"])
+
+    contents = distinct_contents(messages, declared)
+    rows = contents.select(
+        "topic", "_content", "messages", F.explode(F.from_json("_content", f"array<{DESCRIPTOR}>")).alias("d")
+    ).distinct()
     return rows.groupBy(
         "topic",
         F.col("d.field").alias("nested_field"),
         F.col("d.type").alias("nested_type"),
         F.col("d.optional").alias("nested_optional"),
-    ).agg(F.count(F.lit(1)).alias("messages"))
+    ).agg(F.sum("messages").cast("bigint").alias("messages"))
 
 
 def envelope_violations(messages: DataFrame) -> DataFrame:
@@ -183,55 +197,40 @@ def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     ).distinct()
 
 
-def _versions_from(per_schema: DataFrame, texts: DataFrame) -> DataFrame:
-    w = Window.partitionBy("topic").orderBy("_first")
-    sv = F.parse_json(F.col("_schema"))
-    fields = get(sv, "$.fields", DESCRIPTORS)
-    after = F.get(F.filter(fields, lambda d: d["field"] == F.lit("after")), 0)
-    after_fields = F.coalesce(F.transform(after["fields"], lambda d: d["field"]), F.array().cast("array<string>"))
-    return per_schema.join(texts, ["topic", "_h"]).select(
-        "topic",
-        F.row_number().over(w).cast("int").alias("version_no"),
-        "first_ts",
-        "last_ts",
-        "messages",
-        after_fields.alias("after_fields"),
+def _distinct_contents_by_text(p: DataFrame, content: Column) -> DataFrame:
+    seen = p.select("topic", "partition", "offset", "timestamp", content.alias("_content")).filter(
+        F.col("_content").isNotNull()
     )
-
-
-def _schema_versions_by_text(messages: DataFrame) -> DataFrame:
-    p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
-    canon = F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant"))
-    seen = p.select("topic", "partition", "offset", "timestamp", canon.alias("_schema")).distinct()
-    per_schema = seen.groupBy("topic", "_schema").agg(
+    return seen.distinct().groupBy("topic", "_content").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("messages"),
     )
-    keyed = per_schema.withColumn("_h", F.col("_schema"))
-    return _versions_from(keyed.drop("_schema"), keyed.select("topic", "_h", "_schema"))
 
 
-def schema_versions(messages: DataFrame, max_schemas: int = 1_000) -> DataFrame:
-    """Distinct embedded value schemas per topic, numbered by first appearance, with the after fields they declare.
+def distinct_contents(
+    messages: DataFrame, content: Callable[[Column], Column], max_contents: int = 1_000
+) -> DataFrame:
+    """Per topic and distinct content (text that ``content`` derives from a parsed value; NULL means none):
+    the number of distinct messages carrying it, its first and last time and its first position.
 
-    Schemas are compared as parsed JSON (VARIANT's canonical text). The
-    messages are grouped on a 64-bit hash of that text, so de-duplicating
-    stored copies shuffles small rows instead of every message's schema; a
-    second, independently seeded hash must agree within each group, and if it
-    ever does not, the exact text grouping is used instead. The schema text is
-    then read back for one representative message per schema (a filter pushed
-    to the scan). More than ``max_schemas`` distinct schemas also takes the
-    exact path.
+    Messages are grouped on a 64-bit hash of the content, so dropping stored
+    copies shuffles ~30-byte rows rather than every message's content. A second,
+    independently seeded hash must agree within each group; if it ever does
+    not, or there are more than ``max_contents`` distinct contents, the exact
+    grouping on the text runs instead. Otherwise the text is read back for one
+    representative message per content, through a filter pushed to the scan.
     """
-    p = parsed(messages).filter(is_object(F.col("_v"), "$.schema"))
-    canon = F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant"))
+    p = parsed(messages)
+    text_of = content(F.col("_v"))
     rows = p.select(
-        "topic", "partition", "offset", "timestamp", F.xxhash64(canon).alias("_h"), F.xxhash64(F.lit("check"), canon).alias("_h2")
-    )
-    per_schema = cut_lineage(
-        rows.distinct()
+        "topic", "partition", "offset", "timestamp", F.xxhash64(text_of).alias("_h"), F.xxhash64(F.lit("check"), text_of).alias("_h2"),
+        text_of.isNotNull().alias("_has"),
+    ).filter(F.col("_has"))
+    per = cut_lineage(
+        rows.drop("_has")
+        .distinct()
         .groupBy("topic", "_h")
         .agg(
             F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
@@ -241,18 +240,40 @@ def schema_versions(messages: DataFrame, max_schemas: int = 1_000) -> DataFrame:
             (F.min("_h2") == F.max("_h2")).alias("_agree"),
         )
     )
-    if per_schema.filter(~F.col("_agree")).limit(1).count() > 0 or per_schema.count() > max_schemas:
-        return _schema_versions_by_text(messages)
-    picks = per_schema.select("topic", "_h", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
-    wanted = picks.collect()
+    if per.filter(~F.col("_agree")).limit(1).count() > 0 or per.count() > max_contents:
+        return _distinct_contents_by_text(p, text_of)
+    wanted = per.select("topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset")).collect()
     if not wanted:
-        return _versions_from(per_schema.drop("_agree"), picks.select("topic", "_h", F.lit(None).cast("string").alias("_schema")))
+        return _distinct_contents_by_text(p, text_of)
     cond = None
     for r in wanted:
         c = (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & (F.col("offset") == r["offset"])
         cond = c if cond is None else cond | c
-    again = parsed(messages.filter(cond)).select(
-        "topic", F.to_json(F.try_variant_get(F.col("_v"), "$.schema", "variant")).alias("_schema")
+    again = parsed(messages.filter(cond)).select("topic", content(F.col("_v")).alias("_content"))
+    texts = again.filter(F.col("_content").isNotNull()).withColumn("_h", F.xxhash64("_content")).dropDuplicates(["topic", "_h"])
+    return per.drop("_agree").join(texts, ["topic", "_h"]).drop("_h")
+
+
+def schema_versions(messages: DataFrame) -> DataFrame:
+    """Distinct embedded value schemas per topic, numbered by first appearance, with the after fields they declare.
+
+    Schema blocks compare as parsed JSON: VARIANT's canonical text, with
+    object keys in sorted order.
+    """
+
+    def schema_text(v: Column) -> Column:
+        return F.when(is_object(v, "$.schema"), F.to_json(F.try_variant_get(v, "$.schema", "variant")))
+
+    per_schema = distinct_contents(messages, schema_text)
+    w = Window.partitionBy("topic").orderBy("_first")
+    fields = get(F.parse_json(F.col("_content")), "$.fields", DESCRIPTORS)
+    after = F.get(F.filter(fields, lambda d: d["field"] == F.lit("after")), 0)
+    after_fields = F.coalesce(F.transform(after["fields"], lambda d: d["field"]), F.array().cast("array<string>"))
+    return per_schema.select(
+        "topic",
+        F.row_number().over(w).cast("int").alias("version_no"),
+        "first_ts",
+        "last_ts",
+        "messages",
+        after_fields.alias("after_fields"),
     )
-    texts = again.withColumn("_h", F.xxhash64(F.col("_schema"))).dropDuplicates(["topic", "_h"])
-    return _versions_from(per_schema.drop("_agree"), texts)
