@@ -240,7 +240,8 @@ def distinct_contents(
             (F.min("_h2") == F.max("_h2")).alias("_agree"),
         )
     )
-    if per.filter(~F.col("_agree")).limit(1).count() > 0 or per.count() > max_contents:
+    found = per.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("_agree"), F.lit(1))).alias("clashes")).first()
+    if found["clashes"] > 0 or found["n"] > max_contents:
         return _distinct_contents_by_text(p, text_of)
     wanted = per.select("topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset")).collect()
     if not wanted:
