@@ -39,3 +39,21 @@ def test_offset_range_reaches_the_scan(spark):
     plan = plan_of(R.scan_topic_range_job(spark, data_dir("sf0.01")))
     pushed = plan.split("PushedFilters:")[1].split("\n")[0]
     assert "GreaterThanOrEqual(offset,50000)" in pushed and "LessThan(offset,150000)" in pushed
+
+
+def _exchanges(df) -> int:
+    head = plan_of(df).split("\n\n")[0]
+    return head.count("Exchange") - head.count("BroadcastExchange") - head.count("ReusedExchange")
+
+
+def test_large_input_plans_shuffle_once(spark):
+    # With splits far smaller than the input, nothing is spread before parsing, as for a large input.
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        folder = data_dir("sf0.01")
+        assert _exchanges(C.decode_changes_job(spark, folder)) == 1
+        assert _exchanges(C.latest_change_per_key_job(spark, folder)) == 1
+        assert _exchanges(R.compact_topic_job(spark, folder)) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
