@@ -6,7 +6,7 @@ import unicodedata
 
 import pytest
 
-from changestream.operators.quality import connected_components
+from changestream.operators.graph import connected_components
 from changestream.plans import quality as Q
 from changestream.plans.changelog import CURRENT_STATE_SQL
 from tests.conftest import assert_same_rows, data_dir, duck, odd_dir, rows_of_duck, rows_of_spark
@@ -63,8 +63,8 @@ def test_duplicate_groups_match_brute_force(spark, folder):
 
 
 def test_components_follow_long_chains(spark):
-    # A path 1-2-3-...-40 and a separate pair: each must end up labelled by its smallest node.
-    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "src long, dst long")
+    # A path 1-2-3-...-1000 and a separate pair: each must end up labelled by its smallest node.
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 1000)] + [(5000, 5001)], "src long, dst long")
     nodes = edges.selectExpr("src AS node").union(edges.selectExpr("dst AS node")).distinct()
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
-    assert all(got[i] == 1 for i in range(1, 41)) and got[100] == got[101] == 100
+    assert all(got[i] == 1 for i in range(1, 1001)) and got[5000] == got[5001] == 5000
