@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from changestream.session import run_folder
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 2
 QUEUES = 256
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 900_000
 
 _chunk_ids: dict[str, dict[bytes, bytes]] = {}
 
@@ -38,21 +39,38 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def stem_of(chunk: bytes) -> tuple[bytes, bytes]:
+    """A chunk's lower-cased stem and the full stops or commas behind it, where both are encoded separately.
+
+    They are if a letter or digit stands before the punctuation. Chunks that may hold a special token stay whole.
+    """
+    if b"<|" in chunk:
+        return chunk, b""
+    lower = chunk.lower()
+    stem = lower.rstrip(b".,")
+    return (stem, lower[len(stem) :]) if stem and stem.decode()[-1].isalnum() else (lower, b"")
+
+
 def token_ids(texts: list[str], path: str) -> list[bytes]:
     """The ids of each text, without special tokens, as little-endian unsigned 32-bit numbers.
 
-    The tokenizer must never join characters across white space: ids are then those of the chunks between
-    white space, and a chunk seen before need not be encoded again.
+    The tokenizer must ignore case and never join characters across white space, nor letters and digits with
+    punctuation: ids are then those of the parts, and a part seen before need not be encoded again.
     """
     known = _chunk_ids.setdefault(path, {})
     if len(known) > CACHED_CHUNKS:
         known.clear()
     split = [t.encode("utf-8", "replace").split() for t in texts]
-    new = [c for c in set().union(*split) if c not in known]
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
+    new = {c: stem_of(c) for c in set().union(*split) if c not in known}
+    parts = [p for p in {p for both in new.values() for p in both} if p not in known]
+    for at in range(0, len(parts), 10_000):
+        part = parts[at : at + 10_000]
         encoded = tokenizer(path).encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-        known.update((c, np.array(e.ids, dtype="<u4").tobytes()) for c, e in zip(part, encoded, strict=True))
+        ids = [e.ids for e in encoded]
+        ends = [0, *accumulate(4 * len(i) for i in ids)]
+        flat = np.array(list(chain.from_iterable(ids)), dtype="<u4").tobytes()
+        known.update((c, flat[a:b]) for c, a, b in zip(part, ends, ends[1:], strict=False))
+    known.update((c, known[stem] + known[rest]) for c, (stem, rest) in new.items())
     return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
