@@ -21,13 +21,14 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changestream.session import run_folder
 
 LENGTH = 200
-GRAM = 40
+GRAM = 80
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -75,7 +76,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def blocks(raw: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def blocks(raw: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """(bucket, identifier, first window, last window) of each block of a text of ``length`` bytes or more."""
     hashes = Hashes(raw)
     grams = hashes.every(gram)
@@ -125,23 +126,34 @@ def settle_blocks(found: DataFrame) -> DataFrame:
     return ranked.select("key", "first", "last", "repeats", refine.alias("refine")).where("repeats or refine")
 
 
+def compressed(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with its texts as compressed UTF-8 bytes, which shuffle at a third of the size."""
+
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            yield batch.assign(text=[press(t.encode("utf-8", "surrogatepass")) for t in batch["text"]])
+
+    return keyed.mapInPandas(shrink, "id long, key long, text binary")
+
+
 def refine_windows(keyed: DataFrame, settled: DataFrame, length: int) -> DataFrame:
     """Repeated windows of the blocks to refine: (key, first, last) with first = last."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for key, text, spans in zip(batch["key"], batch["text"], batch["spans"], strict=True):
-                hashes = Hashes(text.encode("utf-8", "surrogatepass"))
+            for key, text, spans in batch.itertuples(index=False):
                 at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
                 many = np.concatenate([np.full(s["last"] + 1 - s["first"], s["repeats"]) for s in spans])
-                yield pd.DataFrame(
-                    {"window": hashes.of(at, at + length).view(np.int64), "key": key, "first": at, "repeats": many}
-                )
+                window = Hashes(unpack(text)).of(at, at + length).view(np.int64)
+                yield pd.DataFrame({"window": window, "key": key, "first": at, "repeats": many})
 
     wanted = settled.where("refine").groupBy("key").agg(F.collect_list(F.struct("first", "last", "repeats")).alias("spans"))
     each = (
-        keyed.dropDuplicates(["key"])
+        compressed(keyed)
         .join(wanted, "key")
+        .select("key", "text", "spans")
         .mapInPandas(windows, "window long, key long, first int, repeats boolean")
     )
     same = Window.partitionBy("window")
@@ -162,18 +174,18 @@ def remove_repeated_bytes(
     folder = run_folder(spark, "repeated-bytes")
     whole = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text).alias("key"), whole.alias("text"))
-    narrow = keyed.select("key", "text")
-    settle_blocks(find_blocks(narrow, length, gram)).write.parquet(f"{folder}/settled")
+    settle_blocks(find_blocks(keyed.select("key", "text"), length, gram)).write.parquet(f"{folder}/settled")
     settled = spark.read.parquet(f"{folder}/settled")
-    refined = refine_windows(narrow, settled, length)
+    refined = refine_windows(keyed, settled, length)
     repeated = settled.where("repeats").select("key", "first", "last").unionByName(refined)
     spans = repeated.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for i, t, found in zip(batch["id"], batch["text"], batch["spans"], strict=True):
-                raw = t.encode("utf-8", "surrogatepass")
+                raw = unpack(t)
                 kept, end, runs = [], 0, 0
                 for s in found if found is not None else ():
                     if s["first"] > end or not runs:
@@ -186,7 +198,8 @@ def remove_repeated_bytes(
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"id": "Int64"})
 
     return (
-        keyed.join(spans, "key", "left")
+        compressed(keyed)
+        .join(spans, "key", "left")
         .select("id", "text", "spans")
         .mapInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("id", id_col)
