@@ -26,7 +26,7 @@ MODEL_TRIGRAMS = 500_000
 SWITCH_PENALTY = 12.0
 SMOOTHING = 0.5
 WRONG_SCRIPT = -30.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 
 # First code points of scripts; a script reaches up to the next entry.
 SCRIPTS = {

@@ -51,14 +51,14 @@ def stem_of(chunk: bytes) -> tuple[bytes, bytes]:
     return (stem, lower[len(stem) :]) if stem and stem.decode()[-1].isalnum() else (lower, b"")
 
 
-def token_ids(texts: list[str], path: str) -> list[bytes]:
+def token_ids(texts: list[str], path: str, cached: int = CACHED_CHUNKS) -> list[bytes]:
     """The ids of each text, without special tokens, as little-endian unsigned 32-bit numbers.
 
     The tokenizer must ignore case and never join characters across white space, nor letters and digits with
     punctuation: ids are then those of the parts, and a part seen before need not be encoded again.
     """
     known = _chunk_ids.setdefault(path, {})
-    if len(known) > CACHED_CHUNKS:
+    if len(known) > cached:
         known.clear()
     split = [t.encode("utf-8", "replace").split() for t in texts]
     new = {c: stem_of(c) for c in set().union(*split) if c not in known}
@@ -74,7 +74,7 @@ def token_ids(texts: list[str], path: str) -> list[bytes]:
     return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
-def tokenise(docs: DataFrame, path: str, queue: str, id_col: str, text: str) -> DataFrame:
+def tokenise(docs: DataFrame, path: str, queue: str, id_col: str, text: str, cached: int) -> DataFrame:
     """Each document's ids, end mark included, and its place in its queue within the task that read it."""
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
@@ -84,7 +84,7 @@ def tokenise(docs: DataFrame, path: str, queue: str, id_col: str, text: str) ->
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.iloc[at : at + 500]
-                ids = [i + end for i in token_ids(batch["text"].fillna("").tolist(), path)]
+                ids = [i + end for i in token_ids(batch["text"].fillna("").tolist(), path, cached)]
                 before = []
                 for q, i in zip(batch["queue"], ids, strict=True):
                     before.append(ahead.get(q, 0))
@@ -129,16 +129,17 @@ def pack_documents(
     id_col: str = "doc_id",
     text: str = "text",
     length: int = SEQUENCE_TOKENS,
+    cached: int = CACHED_CHUNKS,
 ) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens: (id, start, length, ids, doc_tokens, sequence_id, offset).
 
     Each source's share of every sequence is its share of all tokens. Sources are hashed into QUEUES queues,
     null being a source too. A null or empty text is its end mark alone. Repeated rows are packed each on
-    their own; other columns are ignored.
+    their own; other columns are ignored. Each Python worker remembers the ids of about ``cached`` words.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing")
-    tokenise(docs, tokenizer_path, queue, id_col, text).write.option("compression", "zstd").parquet(f"{folder}/ids")
+    tokenise(docs, tokenizer_path, queue, id_col, text, cached).write.option("compression", "zstd").parquet(f"{folder}/ids")
     tokens = spark.read.parquet(f"{folder}/ids")
 
     by_task = tokens.groupBy("queue", "task").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n"))

@@ -39,8 +39,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of token ids. The tokenizer is ``word_bpe_49k.json`` in TOKENIZER_DIR."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Training sequences of token ids. The tokenizer is ``word_bpe_49k.json`` in TOKENIZER_DIR.
+
+    Python workers also hold what earlier stages left in memory, so fewer words are cached than by default.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, path, cached=250_000)
 
 
 STAGES = [
