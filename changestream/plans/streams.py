@@ -26,6 +26,9 @@ def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(o.numRowsDroppedByWatermark for p in query.recentProgress for o in p.stateOperators)
+    if late:
+        raise RuntimeError(f"the stream dropped {late} rows that came later than its watermark allows")
 
 
 def stream_ingest_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,18 @@
 """Structured Streaming ingest of change topics into change logs, quarantine and state tables.
 
-A stream reads the topic from its earliest offset, drops repeated messages
-(same topic, partition and offset) with ``dropDuplicatesWithinWatermark`` on
-the message time, and hands each micro-batch to ``foreachBatch``:
-
-* the batch is decoded with the same ``decode_changes`` transform as a batch
-  load, and appended to the log as load ``<name>-<batch id>``. A retried batch
-  keeps its id and overwrites its own load, so the log gets every change
-  exactly once even across failures and restarts;
-* malformed values go to a quarantine table, also one folder per batch id;
-* for state maintenance the batch is merged into a ``StateTable``, which is
-  idempotent and independent of batch boundaries.
-
-The checkpoint records which batches are committed, so a restart resumes
-after the last committed batch and a restart with no new messages writes
-nothing.
+A stream reads the topic from its earliest offset and hands each micro-batch to ``foreachBatch``:
+
+* the batch is decoded with the same ``decode_changes`` transform as a batch load. Messages that an earlier
+  batch or another stream already wrote are left out, by topic partition and offset, however late a copy
+  arrives. The rest is appended to the log as a load named after the stream and the batch, so a retried
+  batch overwrites its own load, and a stream with a new checkpoint never overwrites an older one's;
+* malformed values go to a quarantine table in the same way;
+* for state maintenance the batch is merged into a ``StateTable``, which is idempotent and independent of
+  batch boundaries, so copies do no harm.
+
+The checkpoint records which batches are committed, so a restart resumes after the last committed batch and
+a restart with no new messages writes nothing. Only ``start_deduplicated_copy``, which has no table to look
+copies up in, uses a watermark.
 """
 
 from __future__ import annotations
@@ -23,16 +21,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.operators.decode import decode_changes, flag_corrupt_records
 from changestream.operators.schema import decoding_schemas, infer_variant_schemas
-from changestream.sinks.change_log import append_load, create_change_log
+from changestream.sinks.change_log import LOAD_COLUMN, append_load, create_change_log, stored_schema
+from changestream.sinks.files import path_exists
 from changestream.sinks.state_table import StateTable
 from changestream.sources.topics import read_messages, stream_messages
 from changestream.spec import TableSpec
 
+QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, created_at timestamp, raw_value string, batch string"
 REPEAT_HORIZON = "6 hours"  # how far in message time a repeated message may trail its first copy
 
 
@@ -65,6 +66,47 @@ def resolve_schemas(
     return decoding_schemas(found["key"], found["value"], spec.key_names)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream on its first start and keeps in its checkpoint."""
+    return spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, folder_column: str, own: str) -> DataFrame:
+    """``rows`` whose position is not in ``stored`` yet, apart from what an earlier try of this load wrote.
+
+    Only the offsets that ``rows`` span are read.
+    """
+    least, most = rows.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+    if least is None:
+        return rows
+    position = ["kafka_partition", "kafka_offset"]
+    earlier = stored.where((F.col(folder_column) != own) & F.col("kafka_offset").between(least, most)).select(*position)
+    return rows.join(earlier, position, "left_anti").select(*rows.columns)
+
+
+def append_new_changes(batch: DataFrame, path: str, spec: TableSpec, load_id: str, **schemas) -> None:
+    """Decode a micro-batch and append what the log at ``path`` does not have yet."""
+    log = decode_changes(batch, spec, **schemas).persist()
+    try:
+        stored = batch.sparkSession.read.schema(stored_schema(spec)).parquet(path)
+        append_load(not_yet_stored(log, stored, LOAD_COLUMN, load_id), path, spec, load_id)
+    finally:
+        log.unpersist()
+
+
+def quarantine_new_values(batch: DataFrame, path: str, spec: TableSpec, load_id: str) -> None:
+    """Append the micro-batch's malformed values that the quarantine table does not have yet."""
+    spark = batch.sparkSession
+    bad = flag_corrupt_records(batch, spec).filter("is_corrupt")
+    bad = bad.select("kafka_partition", "kafka_offset", "created_at", "raw_value").persist()
+    try:
+        if path_exists(spark, path):
+            bad = not_yet_stored(bad, spark.read.schema(QUARANTINE_SCHEMA).parquet(path), "batch", load_id)
+        bad.write.mode("overwrite").parquet(f"{path}/batch={load_id}")
+    finally:
+        bad.unpersist()
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -87,24 +129,15 @@ def start_change_log_ingest(
     """Start the checkpointed ingest of one table topic into its change log (created if absent)."""
     key_schema, value_schema = resolve_schemas(spark, source, spec, key_schema, value_schema)
     create_change_log(spark, log_path, spec)
-    stream = deduplicated(
-        stream_messages(
-            spark, source.location, topics=[spec.topic], fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger
-        )
+    stream = stream_messages(
+        spark, source.location, topics=[spec.topic], fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            log = decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema, dedupe=False)
-            append_load(log, log_path, spec, f"{name}-{batch_id}")
-            if quarantine_path is not None:
-                bad = flag_corrupt_records(batch, spec).filter("is_corrupt")
-                bad.select("kafka_partition", "kafka_offset", "created_at", "raw_value").write.mode("overwrite").parquet(
-                    f"{quarantine_path}/batch={batch_id}"
-                )
-        finally:
-            batch.unpersist()
+        load_id = f"{name}-{stream_id(spark, checkpoint)}-{batch_id}"
+        append_new_changes(batch, log_path, spec, load_id, key_ddl=key_schema, value_ddl=value_schema)
+        if quarantine_path is not None:
+            quarantine_new_values(batch, quarantine_path, spec, load_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -122,10 +155,8 @@ def start_state_upsert(
 ) -> StreamingQuery:
     """Start a checkpointed stream that merges every micro-batch's changes into ``state``."""
     key_schema, value_schema = resolve_schemas(spark, source, spec, key_schema, value_schema)
-    stream = deduplicated(
-        stream_messages(
-            spark, source.location, topics=[spec.topic], fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger
-        )
+    stream = stream_messages(
+        spark, source.location, topics=[spec.topic], fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -148,23 +179,18 @@ def start_multi_table_ingest(
     """One stream over several table topics; each micro-batch is split by topic into one log per table."""
     for spec in specs:
         create_change_log(spark, f"{log_root}/{spec.table}", spec)
-    stream = deduplicated(
-        stream_messages(
-            spark,
-            source.location,
-            topics=[s.topic for s in specs],
-            fmt=source.fmt,
-            max_files_per_trigger=source.max_files_per_trigger,
-        )
+    stream = stream_messages(
+        spark,
+        source.location,
+        topics=[s.topic for s in specs],
+        fmt=source.fmt,
+        max_files_per_trigger=source.max_files_per_trigger,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for spec in specs:
-                append_load(decode_changes(batch, spec, dedupe=False), f"{log_root}/{spec.table}", spec, f"{name}-{batch_id}")
-        finally:
-            batch.unpersist()
+        load_id = f"{name}-{stream_id(spark, checkpoint)}-{batch_id}"
+        for spec in specs:
+            append_new_changes(batch, f"{log_root}/{spec.table}", spec, load_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -180,5 +206,4 @@ def start_deduplicated_copy(
 
 
 def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
-    schema = "kafka_partition int, kafka_offset bigint, created_at timestamp, raw_value string, batch bigint"
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop("batch")

@@ -78,6 +78,28 @@ def test_ingest_restart_loses_nothing_and_repeats_nothing(spark):
     assert again == full
 
 
+def test_late_partitions_and_new_checkpoints_lose_and_repeat_nothing(spark):
+    # One file per topic partition and one file per micro-batch: all but the first are weeks late.
+    folder = odd_dir()
+    live, root = _scratch(spark, "topic-"), _scratch(spark, "ingest-")
+    msgs = spark.read.parquet(f"{folder}/topic_messages.parquet")
+    for p in range(3):
+        msgs.where(F.col("partition") == p).coalesce(1).write.parquet(f"{live}/p{p}")
+    source = ingest.StreamSource(f"{live}/*", max_files_per_trigger=1)
+    table = StateTable(spark, f"{root}/state", ["id"], CUSTOMERS.log_schema())
+    for checkpoint in ("first", "second"):
+        ingest.start_change_log_ingest(
+            spark, source, CUSTOMERS, f"{root}/log", f"{root}/{checkpoint}", quarantine_path=f"{root}/bad"
+        ).awaitTermination()
+        log = read_change_log(spark, f"{root}/log", CUSTOMERS)
+        assert_same_rows(rows_of_spark(log), rows_of_duck(duck(folder), CHANGE_LOG_SQL))
+        bad = rows_of_spark(ingest.quarantine_rows(spark, f"{root}/bad"))
+        assert_same_rows(bad, rows_of_duck(duck(folder), ST.STREAM_QUARANTINE_MALFORMED_SQL))
+    ingest.start_state_upsert(spark, source, CUSTOMERS, table, f"{root}/state-progress").awaitTermination()
+    cols = [f for f, _ in CUSTOMERS.log_fields()]
+    assert_same_rows(rows_of_spark(table.read().select(*cols)), rows_of_duck(duck(folder), CURRENT_STATE_SQL))
+
+
 def test_state_upsert_survives_restarts_and_batch_sizes(spark):
     folder = odd_dir()
     staged = _scratch(spark, "staged-")
