@@ -14,60 +14,60 @@ from pyspark.sql import types as T
 
 from changestream.spec import CHANGE_OPS, SPARK_TO_CONNECT, TableSpec
 
-# Name of the extra field ``from_json`` fills with the raw text of an unparseable document.
-MALFORMED_FIELD = "_malformed"
+# Marks the end of a document's text while it is parsed.
+END_MARK = "_end"
+
+# Spark's JSON reader also takes text that is not JSON; these settings turn that off.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def text(col: str | Column) -> Column:
-    """Kafka bytes as text. Bytes are kept as they are; see ``valid_text`` for repair."""
+    """Kafka bytes as text. Bytes are kept as they are, also where they are not UTF-8."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("string")
 
 
-def valid_text(col: str | Column) -> Column:
-    """Bytes as UTF-8 text, with invalid byte sequences replaced by U+FFFD."""
-    return F.make_valid_utf8(text(col))
-
-
 def parse_envelope(col: str | Column, schema: str | T.StructType) -> Column:
-    """Parse JSON text into the given struct plus ``_malformed``, which holds the text when it does not parse.
+    """The document as a struct of the given fields, or NULL unless the text is exactly one JSON object in UTF-8.
 
-    ``schema`` is DDL text or a ``StructType`` (a saved or inferred schema).
+    ``schema`` is DDL text or a ``StructType`` (a saved schema). A field whose value has another type is NULL and
+    leaves the rest of the document as it is; of a repeated field name the last one counts. The text is read as
+    the first element of an array with an end mark behind it, so trailing text and second documents show up.
     """
+    raw = text(col) if isinstance(col, str) else col
     if isinstance(schema, T.StructType):
-        full: str | T.StructType = T.StructType([*schema.fields, T.StructField(MALFORMED_FIELD, T.StringType())])
+        full: str | T.DataType = T.ArrayType(T.StructType([*schema.fields, T.StructField(END_MARK, T.BooleanType())]))
     else:
-        full = f"{schema}, {MALFORMED_FIELD} string"
-    return F.from_json(
-        text(col) if isinstance(col, str) else col,
-        full,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD},
-    )
+        full = f"array<struct<{schema}, {END_MARK} boolean>>"
+    marked = F.concat(F.lit("["), raw, F.lit(f',{{"{END_MARK}":true}}]'))
+    documents = F.from_json(F.when(F.is_valid_utf8(raw), marked), full, STRICT_JSON)
 
+    def only(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & F.get(found, 1)[END_MARK], F.get(found, 0))
 
-def is_change(parsed: Column, utf8_ok: Column) -> Column:
-    """True for a well-formed change: UTF-8 text that parses as one object whose payload.op is r, c, u or d.
+    return F.get(F.transform(F.array(documents), only), 0)
 
-    ``utf8_ok`` is ``is_valid_utf8`` of the raw text, computed once by the caller.
-    """
-    ok = (
-        utf8_ok
-        & parsed.isNotNull()
-        & parsed[MALFORMED_FIELD].isNull()
-        & parsed["payload"]["op"].isin(*CHANGE_OPS)
-    )
-    return F.coalesce(ok, F.lit(False))
+
+def is_change(parsed: Column) -> Column:
+    """True for a well-formed change: one JSON object whose payload.op is r, c, u or d."""
+    return F.coalesce(parsed["payload"]["op"].isin(*CHANGE_OPS), F.lit(False))
 
 
 def variant(col: str | Column) -> Column:
-    """Schema-free parse: a VARIANT, or NULL when the text is not JSON."""
-    return F.try_parse_json(text(col) if isinstance(col, str) else col)
+    """Schema-free parse: a VARIANT, or NULL unless the text is exactly one JSON document in UTF-8.
+
+    A document that repeats a field name is NULL, unless ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    raw = text(col) if isinstance(col, str) else col
+    marked = F.concat(F.lit("["), raw, F.lit(f',"{END_MARK}"]'))
+    documents = F.try_variant_get(F.try_parse_json(F.when(F.is_valid_utf8(raw), marked)), "$", "array<variant>")
+    mark = F.lit(END_MARK)
 
+    def only(found: Column) -> Column:
+        last = F.try_variant_get(F.get(found, 1), "$", "string")
+        return F.when((F.size(found) == 2) & (last == mark), F.get(found, 0))
 
-def variant_change(v: Column, raw_text: Column) -> Column:
-    """Well-formedness on a VARIANT parse, for readers that work without a declared schema."""
-    op = F.variant_get(v, "$.payload.op", "string")
-    return F.coalesce(F.is_valid_utf8(raw_text) & v.isNotNull() & op.isin(*CHANGE_OPS), F.lit(False))
+    return F.get(F.transform(F.array(documents), only), 0)
 
 
 def json_object(**fields: Column) -> Column:

@@ -50,17 +50,17 @@ def project_message_columns(messages: DataFrame) -> DataFrame:
 
 
 def parse_value(rows: DataFrame, schema) -> DataFrame:
-    """Add ``_v``, the value envelope parsed with ``schema`` (a ``_malformed`` field holds bad text), and ``_utf8``.
+    """Add ``_v``, the value envelope parsed with ``schema``: NULL unless the value is one JSON object.
 
-    Both are computed exactly once per row (see ``computed_once``), so later
-    filters on them reuse this parse.
+    It is computed exactly once per row (see ``computed_once``), so later
+    filters on it reuse this parse.
     """
-    return computed_once(rows, _v=parse_envelope(F.col("value_text"), schema), _utf8=F.is_valid_utf8(F.col("value_text")))
+    return computed_once(rows, _v=parse_envelope(F.col("value_text"), schema))
 
 
 def keep_well_formed(rows: DataFrame) -> DataFrame:
     """Rows whose value is UTF-8 text parsing as one object with a valid ``payload.op``."""
-    return rows.filter(is_change(F.col("_v"), F.col("_utf8")))
+    return rows.filter(is_change(F.col("_v")))
 
 
 def parse_key(rows: DataFrame, schema) -> DataFrame:
@@ -124,7 +124,7 @@ def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> Da
     """
     topic_rows = messages.filter(F.col("topic") == spec.topic)
     p = parse_value(project_message_columns(decode_bytes(drop_tombstones(topic_rows))), spec.value_schema_ddl())
-    bad = ~is_change(F.col("_v"), F.col("_utf8"))
+    bad = ~is_change(F.col("_v"))
     return p.select(
         "kafka_partition",
         "kafka_offset",
@@ -146,7 +146,7 @@ def keys_with_lost_changes(messages: DataFrame, spec: TableSpec = CUSTOMERS) ->
     p = _parsed(topic_rows, spec, None, None)
     rows = p.select(
         *[F.col("_k.payload").getField(k).alias(k) for k in spec.key_names],
-        is_change(F.col("_v"), F.col("_utf8")).alias("_ok"),
+        is_change(F.col("_v")).alias("_ok"),
         F.struct(F.col("created_at").alias("at"), F.col("kafka_offset").alias("offset"), F.col("kafka_partition").alias("partition")).alias("_pos"),
     ).distinct()
     keys = spec.key_names

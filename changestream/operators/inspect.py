@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changestream.functions.envelope import computed_once, text, valid_text
+from changestream.functions.envelope import computed_once, parse_envelope, variant
 from changestream.session import cut_lineage
 from changestream.spec import CHANGE_OPS, OP_DELETE, TableSpec
 
@@ -35,13 +35,10 @@ def is_object(v: Column, path: str = "$") -> Column:
     return get(v, path, "map<string,variant>").isNotNull()
 
 
-def parsed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parsed(messages: DataFrame) -> DataFrame:
     """Messages with ``_v``: the value as VARIANT (NULL for tombstones and for text that is not UTF-8 JSON)."""
-    cols = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
-    raw = text("value")
-    rows = messages.select(*cols, *([] if "value" in cols else ["value"]))
-    out = computed_once(rows, _v=F.when(F.is_valid_utf8(raw), F.try_parse_json(raw)))
-    return out if "value" in cols else out.drop("value")
+    cols = ["topic", "partition", "offset", "timestamp"]
+    return computed_once(messages.select(*cols, "value"), _v=variant("value")).drop("value")
 
 
 def payload_keys(messages: DataFrame) -> DataFrame:
@@ -123,21 +120,16 @@ def envelope_violations(messages: DataFrame) -> DataFrame:
     live = messages.filter(F.col("value").isNotNull()).select("topic", "partition", "offset", "key", "value")
     p = computed_once(
         live,
-        _v=F.try_parse_json(valid_text("value")),
-        _utf8=F.is_valid_utf8(text("value")),
-        _k=F.try_parse_json(valid_text("key")),
+        _v=parse_envelope("value", "payload struct<op string, after string, source struct<table string>>"),
+        _k=parse_envelope("key", "payload map<string,string>"),
     )
-    v = F.col("_v")
-    op = get(v, "$.payload.op", "string")
-    after = get(v, "$.payload.after", "map<string,variant>")
-    key_fields = get(F.col("_k"), "$.payload", "map<string,variant>")
-    malformed = ~F.coalesce(F.col("_utf8") & is_object(v), F.lit(False))
+    malformed = F.col("_v").isNull()
+    op, after = F.col("_v.payload.op"), F.col("_v.payload.after")
+    row = F.from_json(after, "map<string,string>")
+    key_fields = F.col("_k.payload")
     valid_op = F.coalesce(op.isin(*CHANGE_OPS), F.lit(False))
     key_mismatch = after.isNotNull() & F.coalesce(
-        F.exists(
-            F.map_keys(key_fields),
-            lambda k: ~F.to_json(F.element_at(key_fields, k)).eqNullSafe(F.to_json(F.element_at(after, k))),
-        ),
+        F.exists(F.map_entries(key_fields), lambda k: ~k["value"].eqNullSafe(F.try_element_at(row, k["key"]))),
         F.lit(False),
     )
     table = F.element_at(F.split(F.col("topic"), r"\."), -1)
@@ -147,7 +139,7 @@ def envelope_violations(messages: DataFrame) -> DataFrame:
         F.when(~malformed & op.isin("r", "c", "u") & after.isNull(), F.lit("missing_after")),
         F.when(~malformed & (op == F.lit(OP_DELETE)) & after.isNotNull(), F.lit("after_on_delete")),
         F.when(~malformed & key_mismatch, F.lit("key_mismatch")),
-        F.when(~malformed & ~get(v, "$.payload.source.table", "string").eqNullSafe(table), F.lit("wrong_table")),
+        F.when(~malformed & ~F.col("_v.payload.source.table").eqNullSafe(table), F.lit("wrong_table")),
     )
     found = F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")
     return p.select("topic", "partition", "offset", found).distinct()
@@ -156,44 +148,38 @@ def envelope_violations(messages: DataFrame) -> DataFrame:
 def extract_payload(messages: DataFrame) -> DataFrame:
     """``op`` and the after image (as JSON text) of every non-tombstone message, schema-free.
 
-    The after image is cut from the document's own text, so its keys keep their
-    order; it is NULL when ``after`` is JSON null, absent or the value malformed.
+    The after image is NULL when ``after`` is JSON null, absent or the value malformed.
     """
-    p = parsed(messages.filter(F.col("value").isNotNull()), keep=["topic", "partition", "offset", "timestamp", "value"])
-    v = F.col("_v")
-    after = F.try_variant_get(v, "$.payload.after", "variant")
-    after_text = F.get_json_object(text("value"), "$.payload.after")
+    live = messages.filter(F.col("value").isNotNull()).select("topic", "partition", "offset", "value")
+    p = computed_once(live, _v=parse_envelope("value", "payload struct<op string, after string>"))
     return p.select(
         "topic",
         "partition",
         "offset",
-        F.coalesce(is_object(v, "$.payload"), F.lit(False)).alias("has_payload"),
-        get(v, "$.payload.op", "string").alias("op"),
-        F.when(after.isNotNull() & ~F.is_variant_null(after), after_text).alias("after_json"),
+        F.col("_v.payload").isNotNull().alias("has_payload"),
+        F.col("_v.payload.op").alias("op"),
+        F.col("_v.payload.after").alias("after_json"),
     ).distinct()
 
 
 def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
-    """Operation, key and row columns of every non-tombstone message, read schema-free.
+    """Operation, key and row columns of every non-tombstone message, malformed ones included.
 
     Row columns are forced to NULL for deletes; a malformed value keeps its
     row with op and row columns NULL, and the key still comes from the key.
     """
     live = messages.filter(F.col("value").isNotNull()).select("partition", "offset", "key", "value")
     p = computed_once(
-        live,
-        _v=F.try_parse_json(valid_text("value")),
-        _utf8=F.is_valid_utf8(text("value")),
-        _k=F.try_parse_json(valid_text("key")),
+        live, _v=parse_envelope("value", spec.value_schema_ddl()), _k=parse_envelope("key", spec.key_schema_ddl())
     )
-    v = F.when(F.col("_utf8"), F.col("_v"))
-    op = get(v, "$.payload.op", "string")
+    op = F.col("_v.payload.op")
+    after = F.when(~op.eqNullSafe(F.lit(OP_DELETE)), F.col("_v.payload.after"))
     return p.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         op.alias("op"),
-        *[get(F.col("_k"), f"$.payload.{k}", t).alias(k) for k, t in spec.keys],
-        *[F.when(~op.eqNullSafe(F.lit(OP_DELETE)), get(v, f"$.payload.after.{c}", t)).alias(c) for c, t in spec.columns],
+        *[F.col("_k.payload")[k].alias(k) for k in spec.key_names],
+        *[after[c].alias(c) for c in spec.column_names],
     ).distinct()
 
 

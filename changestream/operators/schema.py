@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changestream.functions.envelope import text
+from changestream.functions.envelope import variant
 from changestream.spec import CONNECT_TYPES, TableSpec
 
 
@@ -132,11 +132,7 @@ def infer_variant_schemas(df: DataFrame, columns: list[str] | tuple[str, ...]) -
     parseable document gives None.
     """
 
-    def doc(c: str):
-        raw = text(c)
-        return F.when(F.is_valid_utf8(raw), F.try_parse_json(raw))
-
-    row = df.agg(*[F.schema_of_variant_agg(doc(c)).alias(c) for c in columns]).first()
+    row = df.agg(*[F.schema_of_variant_agg(variant(c)).alias(c) for c in columns]).first()
     out: dict[str, Node | None] = {}
     for c in columns:
         merged = row[c]
@@ -169,15 +165,6 @@ def prune(struct: T.StructType, keep: dict) -> T.StructType:
     return T.StructType(out)
 
 
-def decoding_schemas(key_node: Node | None, value_node: Node | None, key_names: list[str]) -> tuple[T.StructType, T.StructType]:
-    """Key and value parse schemas for decoding, pruned to what a change-log row needs."""
-    if key_node is None or value_node is None:
-        raise ValueError("no schema: the topic has no parseable key and value documents and none was declared")
-    key = prune(to_spark_type(key_node), {"payload": {k: True for k in key_names}})
-    value = prune(to_spark_type(value_node), {"payload": {"op": True, "ts_ms": True, "after": True}})
-    return key, value
-
-
 def saved_schema(schemas: DataFrame, topic: str, kind: str) -> T.StructType:
     """The newest saved schema of a topic's ``key`` or ``value``; one row reaches the Spark driver."""
     row = (
@@ -202,8 +189,8 @@ def specs_from_envelopes(messages: DataFrame) -> dict[str, TableSpec]:
     per topic, reach the Spark driver.
     """
     desc = "array<struct<field string, type string, fields array<struct<field string, type string>>>>"
-    key_fields = F.try_variant_get(F.try_parse_json(text("key")), "$.schema.fields", desc)
-    value_fields = F.try_variant_get(F.try_parse_json(text("value")), "$.schema.fields", desc)
+    key_fields = F.try_variant_get(variant("key"), "$.schema.fields", desc)
+    value_fields = F.try_variant_get(variant("value"), "$.schema.fields", desc)
     after = F.get(F.filter(value_fields, lambda d: d["field"] == F.lit("after")), 0)["fields"]
     def named(fields):
         return F.transform(fields, lambda d: F.struct(d["field"].alias("field"), d["type"].alias("type")))

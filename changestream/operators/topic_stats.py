@@ -157,8 +157,8 @@ EVENT_DDL = "payload struct<op string, source struct<snapshot string, txId bigin
 def change_events(messages: DataFrame) -> DataFrame:
     """Well-formed change messages with their op and source block (snapshot flag, txId, lsn, commit ms)."""
     live = messages.filter(F.col("value").isNotNull()).select(*POSITION, "key", "value", "timestamp")
-    p = computed_once(live, _e=parse_envelope("value", EVENT_DDL), _u=F.is_valid_utf8(text("value")))
-    return p.filter(is_change(F.col("_e"), F.col("_u"))).select(
+    p = computed_once(live, _e=parse_envelope("value", EVENT_DDL))
+    return p.filter(is_change(F.col("_e"))).select(
         *POSITION,
         "key",
         "timestamp",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changestream.operators import inspect
 from changestream.operators.decode import decode_changes, flag_corrupt_records, keys_with_lost_changes
-from changestream.operators.schema import infer_variant_schemas, saved_schema, schema_leaf_rows
+from changestream.operators.schema import infer_variant_schemas, prune, saved_schema, schema_leaf_rows
 from changestream.plans.topic_reports import DISTINCT_MESSAGES, TABLE_TOPICS_LIST, VALUE_JSON, WELL_FORMED, messages
 from changestream.session import run_folder
 from changestream.sources.tables import read_table
@@ -78,7 +78,7 @@ def decode_with_saved_schema_job(spark: SparkSession, folder: str, topic: str =
     """Customers changes decoded with the newest saved key and value schemas; phone where the schema has it."""
     schemas = read_table(spark, folder, "topic_schemas")
     key_schema = saved_schema(schemas, topic, "key")
-    value_schema = saved_schema(schemas, topic, "value")
+    value_schema = prune(saved_schema(schemas, topic, "value"), {"payload": {"op": True, "after": True}})
     after = value_schema["payload"].dataType["after"].dataType
     wanted = [*CUSTOMERS.column_names, "phone"]
     present = [c for c in wanted if c in after.fieldNames()]

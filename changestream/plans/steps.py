@@ -39,13 +39,12 @@ def parse_value_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customers values parsed: op and ts_ms, NULL where the value is malformed."""
     rows = D.project_message_columns(D.decode_bytes(D.drop_tombstones(messages(spark, folder, topics=[CUSTOMERS_TOPIC]))))
     parsed = D.parse_value(rows, CUSTOMERS.value_schema_ddl())
-    good = F.col("_utf8") & F.col("_v._malformed").isNull()
     return parsed.select(
         "kafka_partition",
         "kafka_offset",
-        F.when(good, F.col("_v.payload.op")).alias("op"),
-        F.when(good, F.col("_v.payload.ts_ms")).alias("ts_ms"),
-        (~good).alias("malformed"),
+        F.col("_v.payload.op").alias("op"),
+        F.col("_v.payload.ts_ms").alias("ts_ms"),
+        F.col("_v").isNull().alias("malformed"),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from changestream.functions.envelope import utc_date
 from changestream.operators.decode import decode_changes
-from changestream.operators.schema import decoding_schemas, infer_variant_schemas
 from changestream.operators.state import current_state
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, change_log
 from changestream.session import run_folder
@@ -28,15 +27,12 @@ def backfill_change_log(
 ) -> dict:
     """Load everything now in the topic into the log under ``load_id`` and report what moved.
 
-    Key and value schemas are inferred over the whole topic (pruned to what
-    decoding needs). Rerunning the same load id replaces that load's output,
+    Rerunning the same load id replaces that load's output,
     so a repeated backfill never duplicates rows.
     """
     msgs = read_messages(spark, topic_location, topics=[spec.topic], fmt=fmt if fmt == "kafka" else "parquet")
-    found = infer_variant_schemas(msgs, ["key", "value"])
-    key_schema, value_schema = decoding_schemas(found["key"], found["value"], spec.key_names)
     create_change_log(spark, log_path, spec)
-    rows = decode_changes(msgs, spec, key_ddl=key_schema, value_ddl=value_schema)
+    rows = decode_changes(msgs, spec)
     append_load(rows, log_path, spec, load_id)
     read = msgs.select("topic", "partition", "offset").distinct().count()
     written = spark.read.parquet(f"{log_path}/load_id={load_id}").count()

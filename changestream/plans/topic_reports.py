@@ -45,7 +45,7 @@ def tombstone_consistency_report_job(spark: SparkSession, folder: str) -> DataFr
     """Deletes without a tombstone and tombstones without a delete, on the table topics."""
     msgs = messages(spark, folder, topics=TABLE_TOPICS)
     parsed = parse_envelope("value", "payload struct<op string>")
-    is_delete = is_change(parsed, F.is_valid_utf8(text("value"))) & (parsed["payload"]["op"] == F.lit("d"))
+    is_delete = is_change(parsed) & (parsed["payload"]["op"] == F.lit("d"))
     return ts.tombstone_consistency(msgs, F.coalesce(is_delete, F.lit(False)))
 
 

@@ -79,9 +79,9 @@ class TableSpec:
         return f"payload struct<{inner}>"
 
     def value_schema_ddl(self, columns: tuple[tuple[str, str], ...] | None = None) -> str:
-        """Minimal ``from_json`` schema for the value envelope: op, ts_ms and the after image."""
+        """Minimal ``from_json`` schema for the value envelope: op, ts_ms and the after image's row columns."""
         cols = self.columns if columns is None else columns
-        after = ", ".join(f"`{n}` {t}" for n, t in (*self.keys, *cols))
+        after = ", ".join(f"`{n}` {t}" for n, t in cols)
         return f"payload struct<op string, ts_ms bigint, after struct<{after}>>"
 
     def with_columns(self, columns: tuple[tuple[str, str], ...]) -> TableSpec:

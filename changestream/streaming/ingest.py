@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.operators.decode import decode_changes, flag_corrupt_records
-from changestream.operators.schema import decoding_schemas, infer_variant_schemas
 from changestream.sinks.change_log import LOAD_COLUMN, append_load, create_change_log, stored_schema
 from changestream.sinks.files import path_exists
 from changestream.sinks.state_table import StateTable
@@ -54,16 +53,15 @@ def deduplicated(messages: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFram
 def resolve_schemas(
     spark: SparkSession, source: StreamSource, spec: TableSpec, key_schema=None, value_schema=None
 ) -> tuple:
-    """Declared schemas, or schemas inferred over everything now in the topic.
+    """The declared parse schemas; by default those of the table's spec.
 
-    An empty topic with no declared schema cannot be decoded: that is an error
-    here rather than a stream that silently writes nothing.
+    An empty topic without declared schemas is an error here rather than a
+    stream that silently writes nothing: its name may be wrong.
     """
-    if key_schema is not None and value_schema is not None:
-        return key_schema, value_schema
-    msgs = read_messages(spark, source.location, topics=[spec.topic], fmt=source.fmt)
-    found = infer_variant_schemas(msgs, ["key", "value"])
-    return decoding_schemas(found["key"], found["value"], spec.key_names)
+    if key_schema is None or value_schema is None:
+        if read_messages(spark, source.location, topics=[spec.topic], fmt=source.fmt).isEmpty():
+            raise ValueError(f"no schema: topic {spec.topic} is empty and no schema was declared")
+    return key_schema or spec.key_schema_ddl(), value_schema or spec.value_schema_ddl()
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:

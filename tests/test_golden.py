@@ -113,7 +113,7 @@ def test_composite_key_state(spark):
 
 
 def test_all_keys_deleted_still_infers_after_and_leaves_no_state(spark):
-    from changestream.operators.schema import decoding_schemas, infer_variant_schemas, leaves
+    from changestream.operators.schema import infer_variant_schemas, leaves
 
     # Made-up changes: every key is inserted once and then deleted.
     rows = [(i, op, f"F{i}" if op == "c" else None, "L", "e@example.com" if op == "c" else None, _t(m), o)
@@ -122,8 +122,7 @@ def test_all_keys_deleted_still_infers_after_and_leaves_no_state(spark):
     msgs = encode_changes(df.withColumn("last_name", F.when(F.col("op") == "c", F.col("last_name"))), CUSTOMERS, offset=F.col("off"))
     found = infer_variant_schemas(msgs, ["key", "value"])
     assert ("payload.after.first_name", "string") in leaves(found["value"])
-    key_schema, value_schema = decoding_schemas(found["key"], found["value"], ["id"])
-    log = decode_changes(msgs, CUSTOMERS, key_ddl=key_schema, value_ddl=value_schema)
+    log = decode_changes(msgs, CUSTOMERS)
     assert log.count() == 6
     assert current_state(log, ["id"]).count() == 0
 
