@@ -74,6 +74,11 @@ def token_ids(texts: list[str], path: str, cached: int = CACHED_CHUNKS) -> list[
     return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
+def forget_words() -> None:
+    """Free what ``token_ids`` remembers in this Python worker, which Spark keeps for later tasks."""
+    _chunk_ids.clear()
+
+
 def tokenise(docs: DataFrame, path: str, queue: str, id_col: str, text: str, cached: int) -> DataFrame:
     """Each document's ids, end mark included, and its place in its queue within the task that read it."""
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
@@ -153,14 +158,16 @@ def pack_documents(
     carried.write.parquet(f"{folder}/carried")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                n = len(r.ids) // 4
-                for start, take, sequence, offset in place(r.first, n, *sizes[r.queue], total, length):
-                    rows.append((r.id, start, take, r.ids[4 * start : 4 * (start + take)], n, sequence, offset))
-            out = pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-            yield out.astype({"id": "Int64"})
+        forget_words()
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                rows = []
+                for r in whole.iloc[at : at + 500].itertuples(index=False):
+                    n = len(r.ids) // 4
+                    for start, take, sequence, offset in place(r.first, n, *sizes[r.queue], total, length):
+                        rows.append((r.id, start, take, r.ids[4 * start : 4 * (start + take)], n, sequence, offset))
+                out = pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                yield out.astype({"id": "Int64"})
 
     return (
         tokens.join(spark.read.parquet(f"{folder}/carried"), ["queue", "task"])
