@@ -24,6 +24,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and its files. Callers pass only folders that they wrote themselves."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
     """A table replaced as a whole by writing numbered versions: ``<path>/v=<n>``.
 

@@ -1,13 +1,12 @@
 """A stored current-state table kept up to date by merging slices of a change log.
 
-Layout: ``<path>/base/upto=<k>/`` holds each key's newest change as of slice
-``k``; ``<path>/slice/id=<i>/`` holds the newest change per key of one merged
-slice. A merge writes only its own slice (the work grows with the slice, not
-with the table), overwriting that slice id if it is retried. Reading takes each
-key's newest change over the base and the later slices, which Spark limits to
-one row per key and task before the shuffle. Every ``compact_every`` merges the
-slices are folded into a new base, so reads stay short; a base or slice counts
-once Spark has committed it (``_SUCCESS``), so a half-written one is never read.
+Layout: ``<path>/<first>-<last>/`` holds each key's newest change among the merges
+numbered ``first`` to ``last``. A merge writes only its own slice (``5-5``), so its work
+grows with the slice, not with the table. Every ``compact_every`` folders of the same
+width are folded into one (``0-15``), and as many of those into the next width, so the
+oldest and largest part is seldom rewritten and few folders are read. The names alone say
+which folders a wider one replaces. A folder counts once Spark has committed it
+(``_SUCCESS``), so a half-written one is never read.
 
 Keys whose newest change is a delete are kept as markers, so a later slice with
 *older* changes of such a key cannot bring it back; readers see live keys only.
@@ -24,11 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changestream.operators.state import latest_change_per_key
-from changestream.sinks.files import list_children, path_exists
+from changestream.sinks.files import delete_folder, list_children, path_exists
 from changestream.spec import OP_DELETE, ORDER_COLUMNS
 
+Merges = tuple[int, int]
+
 
 class StateTable:
+    """One writer at a time; readers may run beside it.
+
+    Folders that a wider one replaced are deleted at the next fold, if this object wrote
+    them. Those of an earlier run stay unread until their owner removes them.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,64 +45,69 @@ class StateTable:
         order: Sequence[str] = ORDER_COLUMNS,
         compact_every: int = 16,
     ):
+        if compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.order = tuple(order)
         self.compact_every = compact_every
+        self._written: set[Merges] = set()
+        self._replaced: set[Merges] = set()
+
+    def _folder(self, merges: Merges) -> str:
+        return f"{self.path}/{merges[0]}-{merges[1]}"
+
+    def _stored(self) -> list[Merges]:
+        """Every folder, half-written and replaced ones included: by first merge, the widest first."""
+        names = [name.split("-") for name in list_children(self.spark, self.path)]
+        return sorted(((int(a), int(b)) for a, b in names), key=lambda m: (m[0], -m[1]))
 
-    def _committed(self, folder: str, prefix: str) -> list[int]:
-        root = f"{self.path}/{folder}"
-        return sorted(
-            int(name[len(prefix) :])
-            for name in list_children(self.spark, root)
-            if name.startswith(prefix) and path_exists(self.spark, f"{root}/{name}/_SUCCESS")
-        )
-
-    def _base(self) -> int | None:
-        bases = self._committed("base", "upto=")
-        return bases[-1] if bases else None
-
-    def _rows(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _all(self) -> DataFrame | None:
-        """Each key's newest change, deletes included, over the base and the slices after it."""
-        base = self._base()
-        done = -1 if base is None else base
-        parts = [self._rows(f"{self.path}/base/upto={base}")] if base is not None else []
-        parts += [self._rows(f"{self.path}/slice/id={i}") for i in self._committed("slice", "id=") if i > done]
-        if not parts:
-            return None
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return latest_change_per_key(union, self.keys, self.order)
-
-    def merge(self, changes: DataFrame, slice_id: int | None = None) -> int:
-        """Merge change-log rows as slice ``slice_id`` (default: the next id); returns the id."""
-        if slice_id is None:
-            ids = self._committed("slice", "id=")
-            base = self._base()
-            slice_id = max(ids[-1] if ids else -1, -1 if base is None else base) + 1
+    def _parts(self) -> list[Merges]:
+        """The folders that make up the table."""
+        parts: list[Merges] = []
+        for merges in self._stored():
+            covered = parts[-1][1] if parts else -1
+            if merges[0] > covered and path_exists(self.spark, f"{self._folder(merges)}/_SUCCESS"):
+                parts.append(merges)
+        return parts
+
+    def _newest(self, parts: list[Merges]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        return latest_change_per_key(rows, self.keys, self.order)
+
+    def _write(self, rows: DataFrame, merges: Merges) -> None:
+        """Write a folder. What a broken-off fold left in it are copies of the same rows, which do no harm."""
+        new = not path_exists(self.spark, self._folder(merges))
+        rows.write.mode("append").parquet(self._folder(merges))
+        if new:
+            self._written.add(merges)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Merge change-log rows. Merging the same rows again, as a retry does, changes nothing."""
+        number = max((last for _, last in self._stored()), default=-1) + 1
         newest = latest_change_per_key(changes.select(*self.schema.fieldNames()), self.keys, self.order)
-        newest.write.mode("overwrite").parquet(f"{self.path}/slice/id={slice_id}")
-        base = self._base()
-        pending = [i for i in self._committed("slice", "id=") if base is None or i > base]
-        if len(pending) >= self.compact_every:
-            self.compact()
-        return slice_id
-
-    def compact(self) -> None:
-        """Fold all committed slices into a new base."""
-        ids = self._committed("slice", "id=")
-        rows = self._all()
-        if rows is None or not ids:
-            return
-        rows.write.mode("overwrite").parquet(f"{self.path}/base/upto={ids[-1]}")
+        self._write(newest, (number, number))
+        self._compact()
+
+    def _compact(self) -> None:
+        """Fold neighbouring folders of one width until fewer than ``compact_every`` are left of each."""
+        replaced: set[Merges] = set()
+        while group := self._foldable():
+            self._write(self._newest(group), (group[0][0], group[-1][1]))
+            replaced |= set(group)
+        if replaced:
+            for merges in self._replaced:
+                delete_folder(self.spark, self._folder(merges))
+            self._replaced = replaced & self._written
+
+    def _foldable(self) -> list[Merges]:
+        parts, n = self._parts(), self.compact_every
+        groups = (parts[at : at + n] for at in range(len(parts) - n + 1))
+        return next((g for g in groups if len({last - first for first, last in g}) == 1), [])
 
     def read(self) -> DataFrame | None:
         """The live rows (None before the first merge)."""
-        rows = self._all()
-        return None if rows is None else rows.filter(F.col("op") != F.lit(OP_DELETE))
+        parts = self._parts()
+        return self._newest(parts).filter(F.col("op") != F.lit(OP_DELETE)) if parts else None

@@ -158,8 +158,8 @@ def start_state_upsert(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch id names the slice, so a retried batch replaces its own slice.
-        state.merge(decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema, dedupe=False), batch_id)
+        # A retried batch is merged again, which changes nothing.
+        state.merge(decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema, dedupe=False))
 
     return _run(stream, handle, checkpoint, available_now)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -87,8 +88,34 @@ def test_state_table_compaction_keeps_the_state(spark):
     pieces = S.offset_slices(log, (100, 1_000, 3_000, 10_000, 100_000))
     path = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getConf().get("spark.checkpoint.dir"))
     table = StateTable(spark, path, ["id"], CUSTOMERS.log_schema(), compact_every=2)
-    for piece in pieces:
+    for piece in [*pieces, pieces[2]]:
         table.merge(piece)
-    table.merge(pieces[2], slice_id=1)
     cols = [f for f, _ in CUSTOMERS.log_fields()]
     assert_same_rows(rows_of_spark(table.read().select(*cols)), rows_of_duck(duck(folder), S.MERGE_CHANGES_INTO_STATE_TABLE_SQL))
+
+
+def test_state_table_reads_every_merge_in_few_folders(spark):
+    path = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    schema = "id long, op string, at long"
+
+    def table():
+        return StateTable(spark, path, ["id"], spark.createDataFrame([], schema).schema, order=["at"], compact_every=3)
+
+    def change(key, at, op="u"):
+        return spark.createDataFrame([(key, op, at)], schema).coalesce(1)
+
+    one = table()
+    assert one.read() is None
+    for k in range(20):
+        one.merge(change(k, k))
+        assert one.read().count() == k + 1
+    assert len(os.listdir(path)) <= 10
+    # A merge that broke off half-way, then a new run: nothing is lost, and the broken slice is not read.
+    change(99, 99).write.parquet(f"{path}/20-20")
+    os.remove(f"{path}/20-20/_SUCCESS")
+    two = table()
+    for k in range(20, 24):
+        two.merge(change(k, k))
+    two.merge(change(3, 100, "d"))
+    two.merge(change(3, 50))
+    assert sorted(r.id for r in two.read().collect()) == [k for k in range(24) if k != 3]
