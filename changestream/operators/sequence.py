@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changestream.spec import ORDER_COLUMNS
 
+_K = "_key_bucket"
 _B = "_bucket"
 
 MINUTE_MICROS = 60_000_000
@@ -49,7 +50,11 @@ def number_bucket(col: str, width: int = 65_536) -> Column:
 
 
 def _colocate(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: Sequence[str] | None) -> DataFrame:
-    rows = df.withColumn(_B, bucket).repartition(*keys, _B)
+    """Rows shuffled on one struct of keys and bucket.
+
+    Structs with NULL fields are equal, so a plain equality join matches NULL keys and reuses this shuffle.
+    """
+    rows = df.withColumn(_K, F.struct(*keys, bucket.alias(_B))).repartition(_K)
     if distinct_on is not None:
         # Copies agree in every column, so a distinct (a hash aggregate that reuses
         # the (key, bucket) partitioning) removes them without another shuffle.
@@ -57,14 +62,14 @@ def _colocate(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: S
     return rows
 
 
-def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    on = [*keys, _B]
-    s = summary.select(*[F.col(c).alias(f"_r{c}") for c in on], *[c for c in summary.columns if c not in on])
-    cond = None
-    for c in on:
-        e = rows[c].eqNullSafe(s[f"_r{c}"])
-        cond = e if cond is None else cond & e
-    return rows.join(s, cond, "left").drop(*[f"_r{c}" for c in on])
+def _buckets_of_key(keys: Sequence[str], descending: bool = False) -> WindowSpec:
+    """A key's bucket summaries in order."""
+    bucket = F.col(f"{_K}.{_B}")
+    return Window.partitionBy(*[f"{_K}.{k}" for k in keys]).orderBy(bucket.desc() if descending else bucket.asc())
+
+
+def _join_back(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    return rows.join(summary.withColumnRenamed(_K, "_rk"), F.col(_K) == F.col("_rk"), "left").drop("_rk")
 
 
 def carry_last(
@@ -92,22 +97,19 @@ def carry_last(
     tmp = {f"_v{i}": v for i, v in enumerate(values.values())}
     rows = rows.withColumns(tmp)
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    w = Window.partitionBy(*keys, _B).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    w = Window.partitionBy(_K).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     scanned = rows.withColumns({f"_in{i}": F.last(t, ignorenulls=True).over(w) for i, t in enumerate(tmp)})
 
     position = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if descending else F.max_by
-    summary = rows.groupBy(*keys, _B).agg(
+    summary = rows.groupBy(_K).agg(
         *[pick(F.col(t), F.when(F.col(t).isNotNull(), position)).alias(f"_s{i}") for i, t in enumerate(tmp)]
     )
-    wb = Window.partitionBy(*keys).orderBy(F.col(_B).desc() if descending else F.col(_B).asc())
-    wb = wb.rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        *keys, _B, *[F.last(f"_s{i}", ignorenulls=True).over(wb).alias(f"_c{i}") for i in range(len(tmp))]
-    )
-    out = _join_back(scanned, carried, keys)
+    wb = _buckets_of_key(keys, descending).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(_K, *[F.last(f"_s{i}", ignorenulls=True).over(wb).alias(f"_c{i}") for i in range(len(tmp))])
+    out = _join_back(scanned, carried)
     out = out.withColumns({name: F.coalesce(F.col(f"_in{i}"), F.col(f"_c{i}")) for i, name in enumerate(values)})
-    return out.drop(_B, *tmp, *[f"_in{i}" for i in range(len(tmp))], *[f"_c{i}" for i in range(len(tmp))])
+    return out.drop(_K, *tmp, *[f"_in{i}" for i in range(len(tmp))], *[f"_c{i}" for i in range(len(tmp))])
 
 
 def previous_row(
@@ -161,13 +163,13 @@ def sequence_numbers(
     """Add ``name`` = 1, 2, ... along each key's ordering (a balanced ``row_number``)."""
     bucket = time_bucket() if bucket is None else bucket
     rows = _colocate(df, keys, bucket, distinct_on)
-    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(_K).orderBy(*[F.col(c).asc() for c in order])
     numbered = rows.withColumn("_rn", F.row_number().over(w))
-    counts = rows.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select(*keys, _B, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
-    out = _join_back(numbered, before, keys)
-    return out.withColumn(name, (F.col("_rn") + F.col("_before")).cast("int")).drop(_B, "_rn", "_before")
+    counts = rows.groupBy(_K).agg(F.count(F.lit(1)).alias("_n"))
+    wb = _buckets_of_key(keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(_K, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    out = _join_back(numbered, before)
+    return out.withColumn(name, (F.col("_rn") + F.col("_before")).cast("int")).drop(_K, "_rn", "_before")
 
 
 def running_max_before(
@@ -180,13 +182,13 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``_max_before``: the greatest ``value`` among the key's rows before each row."""
     rows = _colocate(df, keys, bucket, distinct_on)
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(_K).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_in", F.max(value).over(w))
-    per_bucket = rows.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
-    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, _B, F.max("_bmax").over(wb).alias("_carry"))
-    out = _join_back(within, carried, keys)
-    return out.withColumn("_max_before", F.greatest("_in", "_carry")).drop(_B, "_in", "_carry")
+    per_bucket = rows.groupBy(_K).agg(F.max(value).alias("_bmax"))
+    wb = _buckets_of_key(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(_K, F.max("_bmax").over(wb).alias("_carry"))
+    out = _join_back(within, carried)
+    return out.withColumn("_max_before", F.greatest("_in", "_carry")).drop(_K, "_in", "_carry")
 
 
 def neighbours(
@@ -205,12 +207,12 @@ def neighbours(
     bucket = time_bucket() if bucket is None else bucket
     rows = _colocate(df, keys, bucket, distinct_on)
     rows = rows.withColumns({"_pv": F.struct(*prev_cols), "_nv": F.struct(*next_cols)})
-    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(_K).orderBy(*[F.col(c).asc() for c in order])
     scanned = rows.withColumns({"_pin": F.lag("_pv").over(w), "_nin": F.lead("_nv").over(w)})
     position = F.struct(*[F.col(c) for c in order])
-    summary = rows.groupBy(*keys, _B).agg(F.max_by("_pv", position).alias("_last"), F.min_by("_nv", position).alias("_first"))
-    wb = Window.partitionBy(*keys).orderBy(_B)
-    edges = summary.select(*keys, _B, F.lag("_last").over(wb).alias("_pe"), F.lead("_first").over(wb).alias("_ne"))
-    out = _join_back(scanned, edges, keys)
+    summary = rows.groupBy(_K).agg(F.max_by("_pv", position).alias("_last"), F.min_by("_nv", position).alias("_first"))
+    wb = _buckets_of_key(keys)
+    edges = summary.select(_K, F.lag("_last").over(wb).alias("_pe"), F.lead("_first").over(wb).alias("_ne"))
+    out = _join_back(scanned, edges)
     out = out.withColumns({prev_name: F.coalesce("_pin", "_pe"), next_name: F.coalesce("_nin", "_ne")})
-    return out.drop(_B, "_pv", "_nv", "_pin", "_nin", "_pe", "_ne")
+    return out.drop(_K, "_pv", "_nv", "_pin", "_nin", "_pe", "_ne")

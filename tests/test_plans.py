@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from changestream.operators.sequence import neighbours, previous_row
 from changestream.plans import changelog as C
 from changestream.plans import topic_reports as R
 from tests.conftest import data_dir
@@ -15,7 +18,7 @@ def plan_of(df) -> str:
 
 def test_decode_parses_each_value_once_and_pushes_the_topic_filter(spark):
     plan = plan_of(C.decode_changes_job(spark, data_dir("sf0.01")))
-    assert plan.count("from_json(StructField(payload,StructType(StructField(op") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(payload,StructType(StructField(op") == 1
     assert "EqualTo(topic,shopdb.inventory.customers)" in plan
     assert "IsNotNull(value)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -57,3 +60,20 @@ def test_large_input_plans_shuffle_once(spark):
         assert _exchanges(R.compact_topic_job(spark, folder)) == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_balanced_scans_shuffle_full_rows_once_without_a_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1_000).selectExpr("id % 7 AS k", "id AS at", "string(id) AS wide")
+        bucket = F.floor(F.col("at") / 10)
+        for df in (
+            previous_row(rows, ["k"], ["at"], order=["at"], bucket=bucket),
+            neighbours(rows, ["k"], ["at"], ["at"], order=["at"], bucket=bucket),
+        ):
+            nodes = plan_of(df).split("\n\n")
+            assert sum(") Exchange\n" in n and "wide#" in n for n in nodes) == 1
+            assert "SortMergeJoin" in plan_of(df) or "ShuffledHashJoin" in plan_of(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
