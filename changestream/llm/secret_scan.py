@@ -27,12 +27,26 @@ SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its expression, and how many characters group ``group`` must have at least."""
+    """A kind of secret: its expression, and how many characters group ``group`` must have at least.
+
+    An ``enclosing`` secret may hold text that looks like one of another kind, so it is redacted first.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    enclosing: bool = False
+
+
+# A private key runs from its BEGIN line to its END line. Text with a sentence end is no key, so a mere mention of
+# both lines hides no prose between them. Without an END line the key is its header fields and the base64 after
+# them, whose last line may be short. Line ends may be escaped, and lines quoted or indented.
+GAP = r"(?:\\[nrt]|(?!-----)[^A-Za-z0-9])*+"
+TO_END_LINE = r"(?:[^-.?!]++|-(?!----)|[.?!](?! [A-Za-z]))*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+KEY_FIELDS = rf"(?:{GAP}(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+"
+LAST_LINE = rf"""{GAP}[A-Za-z0-9+/]++(?:={{1,2}}|(?=\s*(?:[\r\n"'\\]|$)))"""
+KEY_BODY = rf"{KEY_FIELDS}(?:{GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}})++(?:{LAST_LINE})?"
 
 
 BASE_RULES = (
@@ -47,7 +61,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY-----(?:{TO_END_LINE}|{KEY_BODY})?", enclosing=True),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_app", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -221,7 +235,7 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with each secret replaced by ``[<kind>]``; all rows, columns and other text stay as they are."""
     joined, verify = with_candidates(docs, rules, id_col, text)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: not r.enclosing):
         hit = verify[rule.kind] & F.col(text).rlike(rule.pattern)
         joined = joined.withColumn(text, F.when(hit, redacted(F.col(text), rule)).otherwise(F.col(text)))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns])
