@@ -42,13 +42,14 @@ def tokenizer(path: str) -> Tokenizer:
 def stem_of(chunk: bytes) -> tuple[bytes, bytes]:
     """A chunk's lower-cased stem and the full stops or commas behind it, where both are encoded separately.
 
-    They are if a letter or digit stands before the punctuation. Chunks that may hold a special token stay whole.
+    They are if a letter or digit stands before the punctuation. Chunks that may hold a special token stay as they
+    are, and so do those with characters beyond ASCII: composing and lower-casing them is the tokenizer's part.
     """
-    if b"<|" in chunk:
+    if b"<|" in chunk or not chunk.isascii():
         return chunk, b""
     lower = chunk.lower()
     stem = lower.rstrip(b".,")
-    return (stem, lower[len(stem) :]) if stem and stem.decode()[-1].isalnum() else (lower, b"")
+    return (stem, lower[len(stem) :]) if stem[-1:].isalnum() else (lower, b"")
 
 
 def token_ids(texts: list[str], path: str, cached: int = CACHED_CHUNKS) -> list[bytes]:
