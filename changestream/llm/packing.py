@@ -1,13 +1,13 @@
 """Packing tokenised documents into fixed-length training sequences with a steady mixture of sources.
 
-Every source is a queue of tokens. A deficit round-robin serves the queues for each sequence: a source is
-due its target share of the tokens so far, gets whole tokens, and carries what it is still owed into the next
-sequence. Because the carry is a running total, any task can work out from three sums which sequence and
-offset a token falls into, so queues are served in parallel and deficits carry across partitions without
-passing anything along. Every sequence but the last is full.
-
-Texts are tokenised once. The token ids are written to the session's shared folder, and placing them needs
-no shuffle of ids, only the queues' sizes per task.
+Every source is a queue of tokens. The queues are the leaves of a binary tree. Each node merges the streams of its two
+sides in proportion to their tokens: of its first x tokens, the left side gives its share rounded down, the right side
+the rest. What a side is still owed carries over, so every sequence gets each source's share to within a few tokens.
+Any task can work out from the sizes on a queue's way to the root which sequence and offset a token falls into, so
+queues are served in parallel and nothing is passed along between partitions. Every sequence but the last is full.
+
+Texts are tokenised once. The token ids are written to the session's shared folder and joined with a table of the
+queues' sizes per task; while that table is small, no ids are shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from changestream.session import run_folder
 
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 2
-QUEUES = 256
+GROUPS = 256
 CACHED_CHUNKS = 900_000
 
 _chunk_ids: dict[str, dict[bytes, bytes]] = {}
@@ -97,32 +97,58 @@ def tokenise(docs: DataFrame, path: str, queue: str, id_col: str, text: str, cac
                     ahead[q] = before[-1] + len(i) // 4
                 yield pd.DataFrame({"id": batch["id"], "queue": batch["queue"], "task": task, "before": before, "ids": ids})
 
-    bucket = F.pmod(F.xxhash64(F.col(queue)), F.lit(QUEUES)).cast("int")
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), bucket.alias("queue"), F.col(text).alias("text"))
-    return narrow.mapInPandas(encode, "id long, queue int, task int, before long, ids binary")
+    name = F.coalesce(F.concat(F.lit("="), F.col(queue).cast("string")), F.lit(""))  # never null, so it can be joined on
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), name.alias("queue"), F.col(text).alias("text"))
+    return narrow.mapInPandas(encode, "id long, queue string, task int, before long, ids binary")
 
 
-def place(first: int, n: int, ahead: int, size: int, total: int, length: int) -> list[tuple[int, int, int, int]]:
-    """Pieces (start, length, sequence, offset) of ``n`` tokens that begin at ``first`` in their queue.
+def ways_to_root(sizes: DataFrame) -> DataFrame:
+    """(queue, way) from (queue, size): the queue's size, then that of the other side at each node up to the root.
 
-    ``size`` is the queue's, ``ahead`` that of all queues before it and ``total`` that of all. After
-    sequence s, the queues up to a certain one have been served their share of ``length * (s + 1)`` tokens,
-    rounded down.
+    Sizes of left sides are negative. Queues are numbered within GROUPS groups, so no task numbers all of them; each
+    bit of the number is a level of the tree.
     """
-    served = lambda upto, s: upto * min(s * length, total) // total
-    own = lambda s: served(ahead + size, s) - served(ahead, s)
-    s = min(first * total // max(size, 1), total) // length
-    while own(s) > first:
-        s -= 1
-    while own(s + 1) <= first:
-        s += 1
+    group = F.pmod(F.xxhash64("queue"), F.lit(GROUPS))
+    nth = F.row_number().over(Window.partitionBy("group").orderBy("queue")) - 1
+    leaves = sizes.withColumn("group", group).select("queue", "size", (nth * GROUPS + F.col("group")).alias("leaf"))
+    depth = int(leaves.agg(F.max("leaf")).first()[0] or 0).bit_length()
+    levels = leaves.select("*", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
+    levels = levels.withColumn("node", F.call_function("shiftright", F.col("leaf"), F.col("level")))
+    sides = levels.groupBy("level", F.col("node").alias("side")).agg(F.sum("size").alias("other"))
+    other = levels.withColumn("side", F.col("node").bitwiseXOR(F.lit(1))).join(sides, ["level", "side"], "left")
+    signed = F.when(F.col("node") % 2 == 1, -F.col("other")).otherwise(F.col("other"))
+    met = F.when(F.col("other").isNotNull(), F.struct("level", signed.alias("other")))
+    up = F.transform(F.array_sort(F.collect_list(met)), lambda m: m["other"])
+    return other.groupBy("queue", "size").agg(up.alias("up")).select("queue", F.concat(F.array("size"), "up").alias("way"))
+
+
+def place(first: int, n: int, way: list[int], length: int) -> list[tuple[int, int, int, int]]:
+    """Pieces (start, length, sequence, offset) of ``n`` tokens that begin at ``first`` in the queue with this ``way``."""
+    nodes, total = [], way[0]
+    for other in way[1:]:
+        nodes.append((total, other, total + abs(other)))
+        total += abs(other)
+
+    def served(upto: int) -> tuple[int, int]:
+        """How many of the first ``upto`` tokens of all are the queue's, and how many are of queues left of it."""
+        own, left = min(upto, total), 0
+        for size, other, both in reversed(nodes):
+            if other > 0:
+                own = own * size // both
+            else:
+                given = own * -other // both
+                own, left = own - given, left + given
+        return own, left
+
     out, start = [], 0
     while start < n:
-        while own(s + 1) <= first + start:
-            s += 1
-        take = min(n - start, own(s + 1) - first - start)
-        offset = served(ahead, s + 1) - served(ahead, s) + first + start - own(s)
-        out.append((start, take, s, offset))
+        at = first + start  # becomes the token's place among all tokens
+        for size, other, both in nodes:
+            at = -(-(at + 1) * both // size) - 1 if other > 0 else at * both // size
+        s = at // length
+        (before, left), (after, more) = served(s * length), served((s + 1) * length)
+        take = min(n - start, after - first - start)
+        out.append((start, take, s, more - left + first + start - before))
         start += take
     return out
 
@@ -139,8 +165,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens: (id, start, length, ids, doc_tokens, sequence_id, offset).
 
-    Each source's share of every sequence is its share of all tokens. Sources are hashed into QUEUES queues,
-    null being a source too. A null or empty text is its end mark alone. Repeated rows are packed each on
+    Each source's share of every sequence is its share of all tokens, null being a source too. A null or empty text is its end mark alone. Repeated rows are packed each on
     their own; other columns are ignored. Each Python worker remembers the ids of about ``cached`` words.
     """
     spark = docs.sparkSession
@@ -151,12 +176,10 @@ def pack_documents(
     by_task = tokens.groupBy("queue", "task").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n"))
     by_task.write.parquet(f"{folder}/sizes")
     by_task = spark.read.parquet(f"{folder}/sizes")
-    queues = sorted(by_task.groupBy("queue").agg(F.sum("n")).collect())  # QUEUES rows at most
-    total = sum(n for _, n in queues)
-    sizes = {q: (sum(n for _, n in queues[:k]), size) for k, (q, size) in enumerate(queues)}
+    ways = ways_to_root(by_task.groupBy("queue").agg(F.sum("n").alias("size")))
     earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     carried = by_task.select("queue", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
-    carried.write.parquet(f"{folder}/carried")
+    carried.join(ways, "queue").write.parquet(f"{folder}/carried")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forget_words()
@@ -165,14 +188,14 @@ def pack_documents(
                 rows = []
                 for r in whole.iloc[at : at + 500].itertuples(index=False):
                     n = len(r.ids) // 4
-                    for start, take, sequence, offset in place(r.first, n, *sizes[r.queue], total, length):
+                    for start, take, sequence, offset in place(r.first, n, r.way.tolist(), length):
                         rows.append((r.id, start, take, r.ids[4 * start : 4 * (start + take)], n, sequence, offset))
                 out = pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
                 yield out.astype({"id": "Int64"})
 
     return (
         tokens.join(spark.read.parquet(f"{folder}/carried"), ["queue", "task"])
-        .select("id", "queue", (F.col("carried") + F.col("before")).alias("first"), "ids")
+        .select("id", "way", (F.col("carried") + F.col("before")).alias("first"), "ids")
         .mapInPandas(
             cut, "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
         )
