@@ -118,7 +118,7 @@ def benchmark_matches(
     """Every item that occurs in a document: (id, item_id, distance, end, text_chars), one row per pair.
 
     An item may differ by one character edit in ``chars_per_error``, counted after normalisation; items
-    longer than ITEM_CHARS are looked up in parts of that length, each an item of its own. Null and
+    longer than ITEM_CHARS are looked up in equal parts of at most that length, each an item of its own. Null and
     empty items and texts match nothing. Repeated rows each get their matches; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -128,7 +128,8 @@ def benchmark_matches(
         (row.item_id, part, len(part) // chars_per_error)
         for row in benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct().toLocalIterator()
         for line in [normalised(row.text)]
-        for part in [line[a : a + ITEM_CHARS] for a in range(0, len(line), ITEM_CHARS)]
+        if line
+        for _, part in pieces(line, (len(line) - 1) // ITEM_CHARS)
     )
     found = spark.createDataFrame([], schema)
     for block in batched(items, ITEMS_PER_BLOCK):
