@@ -31,6 +31,24 @@ PHRASES = BASE_PHRASES | {
 TAGS = ("spdx license identifier", "license expression")
 PERMISSIVE = ("mit", "apache-2", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "unlicense", "zlib")
 
+# The licence and exception identifiers of the SPDX list (3.27) that have neither a digit nor a hyphen.
+PLAIN_NAMES = frozenset(
+    """
+    AAL Abstyles ADSL Afmparse Aladdin AMDPLPA AML AMPAS APAFML Baekmuk Bahyph Barr Beerware blessing Borceux
+    Caldera Catharon CFITSIO checkmk ClArtistic Clips Cronyx Crossword CryptoSwift CrystalStacker Cube curl
+    diffmark DOC Dotseqn DSDP dtoa dvipdfm eGenix Entessa EPICS EUDatagrid Eurosym Fair FBM FreeImage FSFAP
+    FSFUL FSFULLR FSFULLRSD FSFULLRWD FTL Furuseth fwlw GD Giftware Glide Glulxe GLWTPL gnuplot gtkbook Gutmann
+    HaskellReport hdparm HIDAPI HPND HTMLTIDY ICU IJG ImageMagick iMatix InnoSetup Intel IPA ISC Jam jove JPNIC
+    JSON Kastrup Kazlib Leptonica LGPLLR Libpng libtiff LOOP lsof magaz mailprio MakeIndex metamail Minpack MIPS
+    MirOS MIT MITNFA MMIXware Motosoto mplus MTLL Multics Mup Naumen NCL NCSA NetCDF Newsletr NGPL ngrep NLPL
+    Nokia NOSL Noweb NRL NTP Nunit OAR OFFIS OGTSL OML OpenSSL OpenVision PADL Pixar pkgconf Plexus pnmstitch
+    PostgreSQL PPL psfrag psutils Qhull radvd Rdisc RSCPL Ruby Saxpath SCEA SchemeReport Sendmail SISSL SL
+    Sleepycat SMLNJ SMPPL SNIA snprintf SOFA softSurfer Soundex SunPro SWL swrule Symlinks TCL TermReadKey
+    ThirdEye threeparttable TMate TOSL TPDL TrustedQSL TTWL UCAR ulem UnixCrypt Unlicense Vim VOSTROM Wsuipa
+    WTFPL wwl wxWindows Xerox Xfig xinetd xlock Xnet xpp XSkat xzoom Zed Zeeff Zlib LLGPL
+    """.lower().split()
+)
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 TOKEN = re.compile(r"[ \t]*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 STRENGTH = {"or": 1, "and": 2, "with": 3}
@@ -42,8 +60,8 @@ SCHEMA = (
 
 
 def is_licence(name: str) -> bool:
-    """Whether a word can name a licence: identifiers have a digit or hyphen, but for a few short ones."""
-    return name in PERMISSIVE or bool(re.search(r"[0-9-]", name))
+    """Whether a word can name a licence: identifiers have a digit or hyphen, but for those in PLAIN_NAMES."""
+    return name in PLAIN_NAMES or bool(re.search(r"[0-9-]", name))
 
 
 def read_expression(text: str) -> tuple[str, set[str], bool] | None:
