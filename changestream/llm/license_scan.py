@@ -51,6 +51,7 @@ PLAIN_NAMES = frozenset(
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 TOKEN = re.compile(r"[ \t]*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+BEFORE_EXPRESSION = re.compile(r"""[ \t:="']*""")
 STRENGTH = {"or": 1, "and": 2, "with": 3}
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 SCHEMA = (
@@ -64,30 +65,34 @@ def is_licence(name: str) -> bool:
     return name in PLAIN_NAMES or bool(re.search(r"[0-9-]", name))
 
 
-def read_expression(text: str) -> tuple[str, set[str], bool] | None:
-    """The licence expression that ``text`` starts with: (its source, the licences in it, permissive?).
+def read_expression(text: str, begin: int = 0) -> tuple[str, set[str], bool] | None:
+    """The licence expression that starts at ``begin`` in ``text``: (its source, the licences in it, permissive?).
 
     ``with`` binds tighter than ``and``, ``and`` tighter than ``or``. The longest well-formed start counts,
     so prose behind an expression does no harm. None if there is none.
     """
-    output: list[tuple[set[str], bool]] = []
+    output: list[bool] = []  # whether each part read so far is permissive
     waiting: list[str] = []
-    best, at, operand_next = None, 0, True
+    names: list[str] = []
+    best, at, operand_next, brackets = None, begin, True, 0
 
-    def apply(stack: list[tuple[set[str], bool]], op: str) -> None:
-        (right, free_right), (left, free_left) = stack.pop(), stack.pop()
-        free = {"or": free_left or free_right, "and": free_left and free_right, "with": free_left}[op]
-        stack.append((left if op == "with" else left | right, free))
+    def apply(stack: list[bool], op: str) -> None:
+        right, left = stack.pop(), stack.pop()
+        stack.append({"or": left or right, "and": left and right, "with": left}[op])
 
     while m := TOKEN.match(text, at):
         token = m[1].translate(LOWER)
         if operand_next:
-            if token == "(":
+            exception = bool(waiting) and waiting[-1] == "with"
+            if token == "(" and not exception:
                 waiting.append(token)
+                brackets += 1
             elif not is_licence(name := token.rstrip(".:")):
                 break
             else:
-                output.append(({name}, name in PERMISSIVE))
+                output.append(name in PERMISSIVE)
+                if not exception:
+                    names.append(name)
                 operand_next = False
         elif token == ")":
             while waiting and waiting[-1] != "(":
@@ -95,6 +100,7 @@ def read_expression(text: str) -> tuple[str, set[str], bool] | None:
             if not waiting:
                 break
             waiting.pop()
+            brackets -= 1
         elif token in STRENGTH:
             while waiting and waiting[-1] != "(" and STRENGTH[waiting[-1]] >= STRENGTH[token]:
                 apply(output, waiting.pop())
@@ -103,12 +109,12 @@ def read_expression(text: str) -> tuple[str, set[str], bool] | None:
         else:
             break
         at = m.end()
-        if not operand_next and "(" not in waiting:
+        if not operand_next and not brackets:
             value = list(output)
             for op in reversed(waiting):
                 apply(value, op)
-            best = (text[:at].strip(), *value[0])
-    return best
+            best = (at, len(names), value[0])
+    return best and (text[begin : best[0]].strip(), set(names[: best[1]]), best[2])
 
 
 @cache
@@ -135,7 +141,7 @@ def scan_text(text: str) -> tuple:
             if starts is None:
                 starts = [m.end() for m in WORD.finditer(text.translate(LOWER))]
             last = word + phrase.count(" ")
-            if got := read_expression(text[starts[last] :].lstrip(" \t:=\"'")[:1000]):
+            if got := read_expression(text, BEFORE_EXPRESSION.match(text, starts[last]).end()):
                 expressions.append(got[0])
                 labels |= got[1]
                 free.append(got[2])
