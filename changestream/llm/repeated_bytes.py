@@ -1,7 +1,7 @@
-"""Removing long byte strings that occur more than once in a corpus, by bucket-pointer refinement.
+"""Removing long byte strings that occur more than once in a corpus, by bucketing and hashing windows.
 
 A suffix array would sort every suffix; here only 200-byte windows matter, and most are told apart early.
-The initial buckets are those of q-grams: each window points to the smallest hashed q-gram in it, so equal
+The buckets are those of q-grams: each window points to the smallest hashed q-gram in it, so equal
 windows point to the same bucket. Neighbouring windows that share a pointer form a block. Blocks are sorted
 by bucket, then by an identifier of everything their windows cover:
 
