@@ -6,14 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changestream.operators.schema import specs_from_envelopes
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL
-from changestream.plans.topic_reports import CHANGE_EVENTS_CTE, DISTINCT_MESSAGES, VALUE_JSON, WELL_FORMED, messages
+from changestream.plans.topic_reports import CHANGE_EVENTS_CTE, DISTINCT_MESSAGES, VALUE_JSON, WELL_FORMED
 from changestream.session import run_folder
 from changestream.sinks.change_log import read_change_log
 from changestream.sinks.state_table import StateTable
 from changestream.sources.tables import table_path
-from changestream.spec import ADDRESSES_TOPIC, CUSTOMERS, TABLE_TOPICS, TOPIC_PREFIX
+from changestream.spec import ADDRESSES, CUSTOMERS, TABLE_TOPICS, TOPIC_PREFIX
 from changestream.streaming import aggregates, ingest
 from changestream.streaming.ingest import StreamSource
 
@@ -26,9 +25,6 @@ def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    late = sum(o.numRowsDroppedByWatermark for p in query.recentProgress for o in p.stateOperators)
-    if late:
-        raise RuntimeError(f"the stream dropped {late} rows that came later than its watermark allows")
 
 
 def stream_ingest_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,19 +56,19 @@ def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the topic stream without repeated messages; return the copy."""
     root = run_folder(spark, "stream_dedupe")
     _finish(ingest.start_deduplicated_copy(spark, _source(folder), f"{root}/topic", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/topic")
+    return ingest.message_copy(spark, f"{root}/topic").read()
 
 
 def change_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly change counts per table topic and op, from a windowed stream closed at end of input."""
+    """Hourly change counts per table topic and op, counted while streaming; late messages count too."""
     root = run_folder(spark, "hourly_counts")
-    src = _source(folder)
-    _finish(aggregates.start_hourly_change_counts(spark, src, TABLE_TOPICS, f"{root}/counts", f"{root}/checkpoint"))
-    return aggregates.close_open_windows(spark, src, TABLE_TOPICS, f"{root}/counts")
+    source = _source(folder)
+    _finish(aggregates.start_hourly_change_counts(spark, source, TABLE_TOPICS, f"{root}/counts", f"{root}/checkpoint"))
+    return aggregates.change_counts(spark, f"{root}/counts")
 
 
 def approx_hot_keys_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys carrying at least one percent of their topic's messages, from streamed per-key counts."""
+    """Keys carrying at least one percent of their topic's messages, from sketches made while streaming."""
     root = run_folder(spark, "key_traffic")
     _finish(aggregates.start_key_traffic(spark, _source(folder), f"{root}/counts", f"{root}/checkpoint"))
     return aggregates.hot_keys(spark, f"{root}/counts")
@@ -81,13 +77,13 @@ def approx_hot_keys_stream(spark: SparkSession, folder: str) -> DataFrame:
 def multi_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every table topic into its own change log; return the addresses log."""
     root = run_folder(spark, "multi_ingest")
-    found = specs_from_envelopes(messages(spark, folder, prefix=TOPIC_PREFIX))
-    specs = [found[t] for t in sorted(found)]
-    _finish(ingest.start_multi_table_ingest(spark, _source(folder), specs, f"{root}/logs", f"{root}/checkpoint"))
-    addresses = next(s for s in specs if s.topic == ADDRESSES_TOPIC)
-    log = read_change_log(spark, f"{root}/logs/{addresses.table}", addresses)
+    started = ingest.start_multi_table_ingest(
+        spark, _source(folder), TOPIC_PREFIX, f"{root}/logs", f"{root}/checkpoint", declared=[CUSTOMERS, ADDRESSES]
+    )
+    _finish(started)
+    log = read_change_log(spark, f"{root}/logs/{ADDRESSES.table}", ADDRESSES)
     return log.select(
-        "kafka_partition", "kafka_offset", "op", *addresses.key_names, *addresses.column_names, "created_at"
+        "kafka_partition", "kafka_offset", "op", *ADDRESSES.key_names, *ADDRESSES.column_names, "created_at"
     )
 
 

@@ -3,7 +3,8 @@
 Layout (Parquet): ``<path>/load_id=<id>/part-*.parquet``. Each load, batch or
 micro-batch, writes only its own ``load_id`` folder and overwrites it, so
 repeating a load (a retry, a rerun over the same messages) replaces its
-earlier output instead of adding a second copy. ``create_change_log`` writes an
+earlier output instead of adding a second copy. ``append_new`` also leaves out
+what other loads hold already (see ``LoadTable``). ``create_change_log`` writes an
 empty, typed ``load_id=init`` slice, column comments and a table description,
 and does nothing when the log exists: a log is never replaced implicitly.
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changestream.sinks.files import path_exists
+from changestream.sinks.loads import LOG_POSITION, LoadTable
 from changestream.spec import TableSpec
 
 LOAD_COLUMN = "load_id"
@@ -68,6 +70,11 @@ def align_to_log(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+def log_table(spark: SparkSession, path: str, spec: TableSpec) -> LoadTable:
+    """The stored log as a table of loads."""
+    return LoadTable(spark, path, _commented_schema(spec), load_column=LOAD_COLUMN)
+
+
 def append_load(df: DataFrame, path: str, spec: TableSpec, load_id: str, *, fmt: str = "parquet") -> None:
     """Write one load into the log, replacing any earlier output of the same ``load_id``."""
     rows = align_to_log(df, spec)
@@ -81,7 +88,19 @@ def append_load(df: DataFrame, path: str, spec: TableSpec, load_id: str, *, fmt:
             .save(path)
         )
         return
-    rows.write.mode("overwrite").parquet(f"{path}/{LOAD_COLUMN}={load_id}")
+    log_table(df.sparkSession, path, spec).replace(rows, load_id)
+
+
+def append_new(df: DataFrame, path: str, spec: TableSpec, load_id: str, *, fmt: str = "parquet") -> None:
+    """Write as one load the rows whose position no other load of the log holds."""
+    if fmt != "delta":
+        log_table(df.sparkSession, path, spec).append_new(align_to_log(df, spec), load_id)
+        return
+    # Delta skips files by the offsets that its statistics give.
+    least, most = df.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+    stored = df.sparkSession.read.format("delta").load(path).where(F.col(LOAD_COLUMN) != load_id)
+    earlier = stored.where(F.col("kafka_offset").between(least, most)).select(*LOG_POSITION)
+    append_load(df.join(earlier, list(LOG_POSITION), "left_anti"), path, spec, load_id, fmt=fmt)
 
 
 def read_change_log(spark: SparkSession, path: str, spec: TableSpec, *, fmt: str = "parquet") -> DataFrame:

@@ -108,6 +108,9 @@ class StateTable:
         return next((g for g in groups if len({last - first for first, last in g}) == 1), [])
 
     def read(self) -> DataFrame | None:
-        """The live rows (None before the first merge)."""
+        """The live rows (None before the first merge). Without an ``op`` column, all keys are live."""
         parts = self._parts()
-        return self._newest(parts).filter(F.col("op") != F.lit(OP_DELETE)) if parts else None
+        if not parts:
+            return None
+        newest = self._newest(parts)
+        return newest.filter(F.col("op") != F.lit(OP_DELETE)) if "op" in self.schema.fieldNames() else newest

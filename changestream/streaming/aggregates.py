@@ -1,85 +1,90 @@
-"""Streaming aggregates over change topics: hourly change counts and per-key traffic.
+"""Streaming aggregates over change topics: hourly change counts and the keys that carry most traffic.
 
-Hourly counts are an event-time windowed aggregation with a watermark in
-append mode: each window is written once, when the watermark passes its end,
-and its state is dropped. When the input ends (a bounded ``availableNow``
-run), the windows still open are closed by ``close_open_windows`` from the
-same source in batch, which is what an infinite watermark would emit.
-
-Per-key traffic is a keyed streaming count in update mode; every micro-batch
-appends the counts it changed to its own folder, so readers take each key's
-greatest count. Counts only grow, so that is the count over everything read.
+Every micro-batch stores a partial result of the messages that no earlier batch had: counts, or a sketch per topic.
+Readers merge the partial results. So a message counts once however often it is stored and however late it comes, and
+no state grows with the number of keys. ``<path>/seen`` remembers the positions counted (see ``LoadTable``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.functions.envelope import text
-from changestream.operators.topic_stats import change_events
-from changestream.sources.topics import read_messages, stream_messages
-from changestream.streaming.ingest import StreamSource, deduplicated
+from changestream.operators.topic_stats import POSITION, change_events
+from changestream.sinks.loads import LoadTable
+from changestream.streaming.ingest import StreamSource, run_batches, stream_id
+
+COUNTS = "topic string, window_start timestamp, op string, changes bigint"
+KEYS_TRACKED = 10_000  # errors of a sketched count stay below 0.03 % of the topic's messages
+
+
+def _start(
+    stream: DataFrame, path: str, checkpoint: str, rows: Callable, schema: str, partial: Callable, available_now: bool
+) -> StreamingQuery:
+    """Store ``partial`` of what is new in ``rows(batch)`` for each micro-batch."""
+    spark = stream.sparkSession
+    seen = LoadTable(spark, f"{path}/seen", T.StructType.fromDDL(schema), load_column="batch", position=POSITION)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load = f"{stream_id(spark, checkpoint)}-{batch_id}"
+        partial(seen.append_new(rows(batch), load)).write.mode("overwrite").parquet(f"{path}/partial/batch={load}")
 
-WINDOW_KEYS = ["topic", "window_start", "op"]
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def hourly_change_counts(events: DataFrame, width: str = "1 hour") -> DataFrame:
-    """Changes per topic, tumbling window of message time and op (batch or stream)."""
+    """Changes per topic, tumbling window of message time and op."""
     counts = events.groupBy("topic", F.window("timestamp", width), "op").agg(F.count(F.lit(1)).alias("changes"))
     return counts.select("topic", F.col("window.start").alias("window_start"), "op", "changes")
 
 
 def start_hourly_change_counts(
-    spark: SparkSession, source: StreamSource, topics: Sequence[str], out_path: str, checkpoint: str, *, available_now: bool = True
+    spark: SparkSession, source: StreamSource, topics: Sequence[str], path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Stream well-formed changes of ``topics`` into hourly counts, one row per closed window."""
-    msgs = deduplicated(
-        stream_messages(spark, source.location, topics=topics, fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger)
-    )
-    out = hourly_change_counts(change_events(msgs))
-    writer = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    """Stream well-formed changes of ``topics`` into hourly counts."""
+    events = lambda batch: change_events(batch).select(*POSITION, "timestamp", "op").distinct()
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, op string"
+    return _start(source.stream(spark, topics), path, checkpoint, events, schema, hourly_change_counts, available_now)
 
 
-def close_open_windows(spark: SparkSession, source: StreamSource, topics: Sequence[str], out_path: str) -> DataFrame:
-    """All windows at the end of input: those the stream wrote, plus the ones still open, counted in batch."""
-    schema = "topic string, window_start timestamp, op string, changes bigint"
-    written = spark.read.schema(schema).parquet(out_path)
-    msgs = read_messages(spark, source.location, topics=topics, fmt=source.fmt).distinct()
-    every = hourly_change_counts(change_events(msgs))
-    still_open = every.join(written.select(*WINDOW_KEYS), WINDOW_KEYS, "left_anti")
-    return written.unionByName(still_open)
+def change_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly counts over everything streamed so far."""
+    partial = spark.read.schema(f"{COUNTS}, batch string").parquet(f"{path}/partial")
+    return partial.groupBy("topic", "window_start", "op").agg(F.sum("changes").alias("changes"))
 
 
-def start_key_traffic(
-    spark: SparkSession, source: StreamSource, out_path: str, checkpoint: str, *, available_now: bool = True
-) -> StreamingQuery:
-    """Stream per (topic, key) message counts; each micro-batch appends the counts it changed."""
-    msgs = deduplicated(stream_messages(spark, source.location, fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger))
-    counts = msgs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+def key_sketches(messages: DataFrame) -> DataFrame:
+    """Per topic, the number of messages and a mergeable sketch of the most frequent keys."""
+    key = F.coalesce(F.hex("key"), F.lit("none"))
+    sketch = F.call_function("approx_top_k_accumulate", key, F.lit(KEYS_TRACKED))
+    return messages.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), sketch.alias("sketch"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def start_key_traffic(
+    spark: SparkSession, source: StreamSource, path: str, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Stream messages into sketches of each topic's most frequent keys."""
+    keys = lambda batch: batch.select(*POSITION, "key").distinct()
+    schema = "topic string, partition int, offset bigint, key binary"
+    return _start(source.stream(spark), path, checkpoint, keys, schema, key_sketches, available_now)
 
 
-def hot_keys(spark: SparkSession, out_path: str, min_share: float = 0.01) -> DataFrame:
-    """Keys whose share of their topic's messages is at least ``min_share``, from the streamed counts."""
-    counts = spark.read.schema("topic string, key binary, messages bigint, batch bigint").parquet(out_path)
-    per_key = counts.groupBy("topic", "key").agg(F.max("messages").alias("messages"))
-    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("total"))
-    shares = per_key.join(totals, "topic").select(
-        "topic", text("key").alias("kafka_key"), (F.col("messages") / F.col("total")).alias("share")
+def hot_keys(spark: SparkSession, path: str, min_share: float = 0.01) -> DataFrame:
+    """Keys whose share of their topic's messages is at least ``min_share``; shares are estimates and never too low."""
+    whole = spark.read.parquet(f"{path}/partial").groupBy("topic").agg(
+        F.sum("messages").alias("total"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(KEYS_TRACKED)).alias("sketch"),
+    )
+    most = F.lit(int(2 / min_share))
+    top = whole.select("topic", "total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)))
+    shares = top.select(
+        "topic",
+        text(F.unhex(F.nullif("item", F.lit("none")))).alias("kafka_key"),
+        (F.col("count") / F.col("total")).alias("share"),
     )
     return shares.filter(F.col("share") >= F.lit(min_share))

@@ -11,13 +11,12 @@ A stream reads the topic from its earliest offset and hands each micro-batch to
   batch boundaries, so copies do no harm.
 
 The checkpoint records which batches are committed, so a restart resumes after the last committed batch and
-a restart with no new messages writes nothing. Only ``start_deduplicated_copy``, which has no table to look
-copies up in, uses a watermark.
+a restart with no new messages writes nothing. No stream drops a message for being late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +25,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.operators.decode import decode_changes, flag_corrupt_records
-from changestream.sinks.change_log import LOAD_COLUMN, append_load, create_change_log, stored_schema
-from changestream.sinks.files import path_exists
+from changestream.sinks.change_log import append_new, create_change_log
+from changestream.sinks.loads import MESSAGE_POSITION, LoadTable
 from changestream.sinks.state_table import StateTable
-from changestream.sources.topics import read_messages, stream_messages
+from changestream.sinks.table_specs import TableSpecs
+from changestream.sources.topics import MESSAGE_DDL, read_messages, stream_messages
 from changestream.spec import TableSpec
 
-QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, created_at timestamp, raw_value string, batch string"
-REPEAT_HORIZON = "6 hours"  # how far in message time a repeated message may trail its first copy
+QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, created_at timestamp, raw_value string"
 
 
 @dataclass
@@ -42,12 +41,17 @@ class StreamSource:
 
     location: str
     fmt: str = "parquet"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1_000
 
-
-def deduplicated(messages: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Drop repeated (topic, partition, offset) messages; state is kept for ``horizon`` of message time."""
-    return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None, prefix: str | None = None) -> DataFrame:
+        return stream_messages(
+            spark,
+            self.location,
+            topics=topics,
+            prefix=prefix,
+            fmt=self.fmt,
+            max_files_per_trigger=self.max_files_per_trigger,
+        )
 
 
 def resolve_schemas(
@@ -69,43 +73,18 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, folder_column: str, own: str) -> DataFrame:
-    """``rows`` whose position is not in ``stored`` yet, apart from what an earlier try of this load wrote.
-
-    Only the offsets that ``rows`` span are read.
-    """
-    least, most = rows.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-    if least is None:
-        return rows
-    position = ["kafka_partition", "kafka_offset"]
-    earlier = stored.where((F.col(folder_column) != own) & F.col("kafka_offset").between(least, most)).select(*position)
-    return rows.join(earlier, position, "left_anti").select(*rows.columns)
-
-
-def append_new_changes(batch: DataFrame, path: str, spec: TableSpec, load_id: str, **schemas) -> None:
-    """Decode a micro-batch and append what the log at ``path`` does not have yet."""
-    log = decode_changes(batch, spec, **schemas).persist()
-    try:
-        stored = batch.sparkSession.read.schema(stored_schema(spec)).parquet(path)
-        append_load(not_yet_stored(log, stored, LOAD_COLUMN, load_id), path, spec, load_id)
-    finally:
-        log.unpersist()
+def quarantine_table(spark: SparkSession, path: str) -> LoadTable:
+    return LoadTable(spark, path, T.StructType.fromDDL(QUARANTINE_SCHEMA), load_column="batch")
 
 
 def quarantine_new_values(batch: DataFrame, path: str, spec: TableSpec, load_id: str) -> None:
     """Append the micro-batch's malformed values that the quarantine table does not have yet."""
-    spark = batch.sparkSession
     bad = flag_corrupt_records(batch, spec).filter("is_corrupt")
-    bad = bad.select("kafka_partition", "kafka_offset", "created_at", "raw_value").persist()
-    try:
-        if path_exists(spark, path):
-            bad = not_yet_stored(bad, spark.read.schema(QUARANTINE_SCHEMA).parquet(path), "batch", load_id)
-        bad.write.mode("overwrite").parquet(f"{path}/batch={load_id}")
-    finally:
-        bad.unpersist()
+    bad = bad.select("kafka_partition", "kafka_offset", "created_at", "raw_value")
+    quarantine_table(batch.sparkSession, path).append_new(bad, load_id)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -122,22 +101,22 @@ def start_change_log_ingest(
     key_schema: T.StructType | str | None = None,
     value_schema: T.StructType | str | None = None,
     quarantine_path: str | None = None,
+    log_fmt: str = "parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the checkpointed ingest of one table topic into its change log (created if absent)."""
     key_schema, value_schema = resolve_schemas(spark, source, spec, key_schema, value_schema)
-    create_change_log(spark, log_path, spec)
-    stream = stream_messages(
-        spark, source.location, topics=[spec.topic], fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger
-    )
+    create_change_log(spark, log_path, spec, fmt=log_fmt)
+    stream = source.stream(spark, topics=[spec.topic])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{name}-{stream_id(spark, checkpoint)}-{batch_id}"
-        append_new_changes(batch, log_path, spec, load_id, key_ddl=key_schema, value_ddl=value_schema)
+        changes = decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema)
+        append_new(changes, log_path, spec, load_id, fmt=log_fmt)
         if quarantine_path is not None:
             quarantine_new_values(batch, quarantine_path, spec, load_id)
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def start_state_upsert(
@@ -153,55 +132,57 @@ def start_state_upsert(
 ) -> StreamingQuery:
     """Start a checkpointed stream that merges every micro-batch's changes into ``state``."""
     key_schema, value_schema = resolve_schemas(spark, source, spec, key_schema, value_schema)
-    stream = stream_messages(
-        spark, source.location, topics=[spec.topic], fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger
-    )
+    stream = source.stream(spark, topics=[spec.topic])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A retried batch is merged again, which changes nothing.
         state.merge(decode_changes(batch, spec, key_ddl=key_schema, value_ddl=value_schema, dedupe=False))
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def start_multi_table_ingest(
     spark: SparkSession,
     source: StreamSource,
-    specs: list[TableSpec],
+    prefix: str,
     log_root: str,
     checkpoint: str,
     *,
+    declared: Sequence[TableSpec] = (),
     name: str = "stream",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """One stream over several table topics; each micro-batch is split by topic into one log per table."""
-    for spec in specs:
-        create_change_log(spark, f"{log_root}/{spec.table}", spec)
-    stream = stream_messages(
-        spark,
-        source.location,
-        topics=[s.topic for s in specs],
-        fmt=source.fmt,
-        max_files_per_trigger=source.max_files_per_trigger,
-    )
+    """One stream over all topics that start with ``prefix``, also those that appear later; one log per table.
+
+    Tables that are not ``declared`` get the columns that the first messages of their topic list.
+    """
+    specs = TableSpecs(spark, f"{log_root}/_specs", declared)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{name}-{stream_id(spark, checkpoint)}-{batch_id}"
-        for spec in specs:
-            append_new_changes(batch, f"{log_root}/{spec.table}", spec, load_id)
+        for spec in specs.of(batch).values():
+            create_change_log(spark, f"{log_root}/{spec.table}", spec)
+            append_new(decode_changes(batch, spec), f"{log_root}/{spec.table}", spec, load_id)
+
+    return run_batches(source.stream(spark, prefix=prefix), handle, checkpoint, available_now)
+
 
-    return _run(stream, handle, checkpoint, available_now)
+def message_copy(spark: SparkSession, path: str) -> LoadTable:
+    """A topic dump that holds every message once."""
+    return LoadTable(spark, path, T.StructType.fromDDL(MESSAGE_DDL), load_column="batch", position=MESSAGE_POSITION)
 
 
 def start_deduplicated_copy(
     spark: SparkSession, source: StreamSource, out_path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Copy the topic stream without repeated messages into a Parquet topic dump (exactly-once file sink)."""
-    stream = deduplicated(stream_messages(spark, source.location, fmt=source.fmt, max_files_per_trigger=source.max_files_per_trigger))
-    writer = stream.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    """Copy the topic stream without repeated messages into a Parquet topic dump."""
+    copy = message_copy(spark, out_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        copy.append_new(batch.dropDuplicates(list(MESSAGE_POSITION)), f"{stream_id(spark, checkpoint)}-{batch_id}")
+
+    return run_batches(source.stream(spark), handle, checkpoint, available_now)
 
 
 def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop("batch")
+    return quarantine_table(spark, path).read()
