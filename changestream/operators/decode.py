@@ -20,7 +20,9 @@ not, with the raw text of the bad ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,8 +70,10 @@ def parse_key(rows: DataFrame, schema) -> DataFrame:
     return rows.withColumn("_k", F.from_json(F.col("kafka_key"), schema))
 
 
-def flatten_after_image(rows: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
-    """Change-log rows: op, key columns from the key, row columns from ``after`` (NULL for deletes)."""
+def flatten_after_image(
+    rows: DataFrame, spec: TableSpec, columns: list[str] | None = None, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Change-log rows: op, key columns from the key, row columns from ``after`` (NULL for deletes), then ``also``."""
     cols = spec.column_names if columns is None else columns
     return rows.select(
         "kafka_key",
@@ -80,6 +84,7 @@ def flatten_after_image(rows: DataFrame, spec: TableSpec, columns: list[str] | N
         *[F.col("_v.payload.after").getField(c).alias(c) for c in cols],
         "created_at",
         F.lit(None).cast("timestamp").alias("updated_at"),
+        *also,
     )
 
 
@@ -115,6 +120,24 @@ def decode_changes(
     return out.distinct() if dedupe else out
 
 
+def decode_with_rejects(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
+    """Every message of ``spec``'s topic that has a value, parsed once: change-log rows with ``is_corrupt``.
+
+    Malformed ones have their text in ``raw_value``; stored copies give one row.
+    """
+    rows = _parsed(messages.filter(F.col("topic") == spec.topic), spec, None, None)
+    bad = ~is_change(F.col("_v"))
+    raw = F.when(bad, F.make_valid_utf8(F.col("value_text")))
+    return flatten_after_image(rows, spec, also=[bad.alias("is_corrupt"), raw.alias("raw_value")]).distinct()
+
+
+def decode_with_source_order(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
+    """``decode_changes`` with each change's place in the source database's own log (``lsn``)."""
+    value = spec.value_schema_ddl().replace("payload struct<", "payload struct<source struct<lsn bigint>, ")
+    rows = _parsed(messages.filter(F.col("topic") == spec.topic), spec, None, value)
+    return flatten_after_image(keep_well_formed(rows), spec, also=[F.col("_v.payload.source.lsn").alias("lsn")])
+
+
 def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
     """Every non-tombstone message of ``spec``'s topic (stored copies once) with ``is_corrupt`` and, for bad
     ones, its raw text.

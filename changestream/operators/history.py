@@ -206,3 +206,25 @@ def keys_without_origin(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("_first.kafka_offset").alias("first_offset"),
         "changes",
     )
+
+
+def misordered_keys(log: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Keys that show a wrong row because message times disagree with the source's own order (``lsn``).
+
+    ``log`` comes from ``decode_with_source_order``. The row shown is the newest by message, the true one the greatest
+    by ``lsn`` (NULL lowest; ties by message). One partially aggregated ``groupBy`` finds both.
+    """
+    row = F.struct("op", "created_at", *cols)
+    position = [F.col(c) for c in ORDER_COLUMNS]
+    found = log.groupBy(*keys).agg(
+        F.max_by(row, F.struct(*position)).alias("shown"), F.max_by(row, F.struct("lsn", *position)).alias("true")
+    )
+    values = lambda side: F.when(F.col(side)["op"] != OP_DELETE, F.struct(*[F.col(side)[c].alias(c) for c in cols]))
+    return found.where(~values("shown").eqNullSafe(values("true"))).select(
+        *keys,
+        F.col("shown.op").alias("shown_op"),
+        F.col("shown.created_at").alias("shown_at"),
+        F.col("true.op").alias("true_op"),
+        F.col("true.created_at").alias("true_at"),
+        *[values("true")[c].alias(c) for c in cols],
+    )

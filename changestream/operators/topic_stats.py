@@ -206,3 +206,78 @@ def capture_latency_quantiles(events: DataFrame, accuracy: int = 10_000) -> Data
         "n",
         *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(("p50", "p95", "p99"))],
     )
+
+
+def commit_freshness(events: DataFrame) -> DataFrame:
+    """Per topic and key, the last source commit and how long it took to reach the topic.
+
+    The commit is the one with the greatest (commit time, lsn); ``logged_at`` is the earliest message that carries it.
+    One partially aggregated ``groupBy`` finds both: of all messages the one with the greatest (commit, lsn) and, among
+    its copies, the least message time.
+    """
+    rows = events.where(F.col("key").isNotNull() & F.col("commit_ms").isNotNull())
+    last = F.max(F.struct("commit_ms", "lsn", (-F.unix_micros("timestamp")).alias("earliest"))).alias("last")
+    per_key = rows.groupBy("topic", "key").agg(last)
+    logged = F.timestamp_micros(-F.col("last.earliest"))
+    return per_key.select(
+        "topic",
+        text("key").alias("kafka_key"),
+        F.timestamp_millis("last.commit_ms").alias("committed_at"),
+        logged.alias("logged_at"),
+        (F.unix_millis(logged) - F.col("last.commit_ms")).alias("delay_ms"),
+    )
+
+
+def incomplete_transactions(events: DataFrame, markers: DataFrame, database: str) -> DataFrame:
+    """Transactions whose events did not all reach their topics: per table, events declared, found and missing.
+
+    ``markers`` are the capture service's BEGIN and END rows; END rows declare the events of each table, whose topic is
+    ``database`` and the table's name. A change is one (topic, lsn), however many messages carry it.
+    """
+    ends = markers.where(F.col("status") == "END").dropDuplicates(["tx_id"])
+    listed = ends.select("tx_id", F.inline("data_collections")).where("data_collection is not null and event_count is not null")
+    declared = listed.groupBy("tx_id", "data_collection").agg(F.sum("event_count").alias("declared"))
+    changes = events.where(F.col("op").isin("c", "u", "d")).select("topic", "tx_id", "lsn").distinct()
+    table = F.substring("topic", len(database) + 2, 1 << 30).alias("data_collection")
+    found = changes.where(F.col("topic").startswith(f"{database}.")).groupBy("tx_id", table).agg(F.count("*").alias("found"))
+    both = declared.join(found, ["tx_id", "data_collection"], "left").withColumn("found", F.coalesce("found", F.lit(0)))
+    short = both.withColumn("missing", F.col("declared") - F.col("found")).where("missing > 0")
+    return short.select("tx_id", "data_collection", "declared", "found", "missing")
+
+
+def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per consumer group and topic partition, how many offsets and messages lie ahead of its newest commit.
+
+    Messages at or above a committed offset are counted without comparing each message with each commit. Commits are
+    put among the messages of their offset bucket, which one window counts from the end; whole buckets behind it add
+    their totals. So even a partition with most of the messages is counted by many tasks.
+    """
+    newest_commit = Window.partitionBy("group_id", "topic", "partition").orderBy(F.desc("committed_at"), F.desc("commit_id"))
+    newest = commits.withColumn("_rank", F.row_number().over(newest_commit)).where("_rank = 1 and committed_offset is not null")
+    commit = F.struct("group_id", "committed_offset", "committed_at").alias("commit")
+    marks = newest.select("topic", "partition", F.col("committed_offset").alias("offset"), commit)
+    points = messages.select(*POSITION).unionByName(marks, allowMissingColumns=True)
+    place = ["topic", "partition", "bucket"]
+    points = points.withColumn("bucket", number_bucket("offset", OFFSET_BUCKET)).repartition(*place).distinct()
+    is_message = F.col("commit").isNull()
+
+    from_end = Window.partitionBy(*place).orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
+    ahead = points.withColumn("near", F.count(F.when(is_message, 1)).over(from_end)).where(~is_message)
+    buckets = points.groupBy(*place).agg(
+        F.count(F.when(is_message, 1)).alias("n"), F.max(F.when(is_message, F.col("offset"))).alias("last")
+    )
+    whole = Window.partitionBy("topic", "partition")
+    later = whole.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    behind = buckets.select(
+        *place, F.coalesce(F.sum("n").over(later), F.lit(0)).alias("far"), (F.max("last").over(whole) + 1).alias("next_offset")
+    )
+    return ahead.join(behind, place).select(
+        "commit.group_id",
+        "topic",
+        "partition",
+        "commit.committed_offset",
+        "commit.committed_at",
+        "next_offset",
+        F.when(F.col("next_offset").isNotNull(), F.greatest(F.col("next_offset") - F.col("commit.committed_offset"), F.lit(0))).alias("offset_lag"),
+        (F.col("near") + F.col("far")).alias("unread_messages"),
+    )

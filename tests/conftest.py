@@ -15,7 +15,16 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("topic_messages", "source_customers", "dml_statements", "topic_schemas", "customer", "events")
+TABLES = (
+    "topic_messages",
+    "source_customers",
+    "dml_statements",
+    "topic_schemas",
+    "transaction_markers",
+    "consumer_commits",
+    "customer",
+    "events",
+)
 
 
 def data_dir(scale: str) -> str:
