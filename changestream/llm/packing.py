@@ -1,26 +1,26 @@
 """Packing tokenised documents into fixed-length training sequences with a steady mixture of sources.
 
-Every source is a queue of tokens. The queues are the leaves of a binary tree. Each node merges the streams of its two
-sides in proportion to their tokens: of its first x tokens, the left side gives its share rounded down, the right side
-the rest. What a side is still owed carries over, so every sequence gets each source's share to within a few tokens.
-Any task can work out from the sizes on a queue's way to the root which sequence and offset a token falls into, so
-queues are served in parallel and nothing is passed along between partitions. Every sequence but the last is full.
-
-Texts are tokenised once. The token ids are written to the session's shared folder and joined with a table of the
-queues' sizes per task; while that table is small, no ids are shuffled.
+Every source is a queue of documents, and queues are served by deficit round-robin: next comes the queue that is furthest
+behind its target share. A document is due when its queue has given all tokens before it and a part of its own, which is at
+the number of these tokens divided by the queue's share. That part is drawn for each queue, so that many small sources are
+not due all at once. Sorting all documents by that number gives the order of service: deficits carry over
+from sequence to sequence and from task to task, and no queue is walked through by one task. Documents stay whole unless
+a sequence ends within them. Every sequence but the last is full.
+
+Texts are tokenised once. Only small rows are sorted: a document's size and place, without its ids.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,7 +28,8 @@ from changestream.session import run_folder
 
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 2
-GROUPS = 256
+LEAST_STRETCH = 1 << 20  # tokens of neighbouring documents that one task puts in order
+STRETCHES = 1 << 17  # with more tokens, stretches grow instead of their number
 CACHED_CHUNKS = 900_000
 
 _chunk_ids: dict[str, dict[bytes, bytes]] = {}
@@ -75,82 +76,84 @@ def token_ids(texts: list[str], path: str, cached: int = CACHED_CHUNKS) -> list[
     return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
-def forget_words() -> None:
-    """Free what ``token_ids`` remembers in this Python worker, which Spark keeps for later tasks."""
-    _chunk_ids.clear()
+def queue_name(source: Column) -> Column:
+    """The source's name, never null, so that it can be joined on."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
 def tokenise(docs: DataFrame, path: str, queue: str, id_col: str, text: str, cached: int) -> DataFrame:
-    """Each document's ids, end mark included, and its place in its queue within the task that read it."""
+    """Each document's ids, end mark included, its number and its place in its queue within the task that read it."""
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        task, ahead = TaskContext.get().partitionId(), {}
+        task, ahead, done = TaskContext.get().partitionId(), {}, 0
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.iloc[at : at + 500]
                 ids = [i + end for i in token_ids(batch["text"].fillna("").tolist(), path, cached)]
-                before = []
-                for q, i in zip(batch["queue"], ids, strict=True):
+                sizes, before = [len(i) // 4 for i in ids], []
+                for q, n in zip(batch["queue"], sizes, strict=True):
                     before.append(ahead.get(q, 0))
-                    ahead[q] = before[-1] + len(i) // 4
-                yield pd.DataFrame({"id": batch["id"], "queue": batch["queue"], "task": task, "before": before, "ids": ids})
+                    ahead[q] = before[-1] + n
+                nth = np.arange(done, done + len(ids))
+                done += len(ids)
+                columns = {"id": batch["id"], "queue": batch["queue"], "task": task, "nth": nth, "before": before}
+                yield pd.DataFrame({**columns, "n": sizes, "ids": ids})
 
-    name = F.coalesce(F.concat(F.lit("="), F.col(queue).cast("string")), F.lit(""))  # never null, so it can be joined on
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), name.alias("queue"), F.col(text).alias("text"))
-    return narrow.mapInPandas(encode, "id long, queue string, task int, before long, ids binary")
+    named = queue_name(F.col(queue).cast("string")).alias("queue")
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), named, F.col(text).alias("text"))
+    return narrow.mapInPandas(encode, "id long, queue string, task int, nth long, before long, n long, ids binary")
 
 
-def ways_to_root(sizes: DataFrame) -> DataFrame:
-    """(queue, way) from (queue, size): the queue's size, then that of the other side at each node up to the root.
+def in_order_of_service(tokens: DataFrame, shares: Mapping[str | None, float]) -> DataFrame:
+    """(task, nth, first): how many tokens of all are served before each document."""
+    spark = tokens.sparkSession
+    by_task = tokens.groupBy("queue", "task").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    by_task = by_task.select(
+        "queue",
+        "task",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"),
+        F.sum("n").over(Window.partitionBy("queue")).alias("size"),
+    )
+    total = tokens.agg(F.sum("n")).first()[0] or 0
+    asked = spark.createDataFrame(list(shares.items()), "source string, share double")
+    asked = asked.select(queue_name(F.col("source")).alias("queue"), "share")
+    by_task = by_task.join(asked, "queue", "left").withColumn("share", F.coalesce("share", F.col("size") / total))
+
+    part = F.pmod(F.xxhash64("queue"), F.lit(1_000)) / 1_000
+    due = ((F.col("carried") + F.col("before") + part * F.col("n")) / F.col("share")).alias("due")
+    documents = tokens.select("queue", "task", "nth", "before", "n").join(by_task, ["queue", "task"])
+    stretch = F.floor(F.col("due") / max(LEAST_STRETCH, total // STRETCHES)).alias("stretch")
+    documents = documents.select("queue", "task", "nth", "n", due).select("*", stretch)
+    within = Window.partitionBy("stretch").orderBy("due", "queue", "task", "nth").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = documents.groupBy("stretch").agg(F.sum("n").alias("n"))
+    whole = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # one small row per stretch
+    stretches = stretches.select("stretch", F.coalesce(F.sum("n").over(whole), F.lit(0)).alias("served"))
+    placed = documents.withColumn("ahead", F.coalesce(F.sum("n").over(within), F.lit(0))).join(stretches, "stretch")
+    return placed.select("task", "nth", (F.col("served") + F.col("ahead")).alias("first"))
+
+
+def pieces(length: int) -> Column:
+    """A document of ``n`` tokens that begins at ``first`` among all tokens, cut where a sequence of ``length`` ends."""
+    last = F.col("first") + F.col("n")
+
+    def piece(sequence: Column) -> Column:
+        begin = F.greatest(F.col("first"), sequence * length)
+        size = F.least(last, (sequence + 1) * length) - begin
+        start = begin - F.col("first")
+        ids = F.substring("ids", (4 * start + 1).cast("int"), (4 * size).cast("int"))
+        return F.struct(
+            start.alias("start"),
+            size.alias("length"),
+            ids.alias("ids"),
+            sequence.alias("sequence_id"),
+            (begin - sequence * length).alias("offset"),
+        )
 
-    Sizes of left sides are negative. Queues are numbered within GROUPS groups, so no task numbers all of them; each
-    bit of the number is a level of the tree.
-    """
-    group = F.pmod(F.xxhash64("queue"), F.lit(GROUPS))
-    nth = F.row_number().over(Window.partitionBy("group").orderBy("queue")) - 1
-    leaves = sizes.withColumn("group", group).select("queue", "size", (nth * GROUPS + F.col("group")).alias("leaf"))
-    depth = int(leaves.agg(F.max("leaf")).first()[0] or 0).bit_length()
-    levels = leaves.select("*", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
-    levels = levels.withColumn("node", F.call_function("shiftright", F.col("leaf"), F.col("level")))
-    sides = levels.groupBy("level", F.col("node").alias("side")).agg(F.sum("size").alias("other"))
-    other = levels.withColumn("side", F.col("node").bitwiseXOR(F.lit(1))).join(sides, ["level", "side"], "left")
-    signed = F.when(F.col("node") % 2 == 1, -F.col("other")).otherwise(F.col("other"))
-    met = F.when(F.col("other").isNotNull(), F.struct("level", signed.alias("other")))
-    up = F.transform(F.array_sort(F.collect_list(met)), lambda m: m["other"])
-    return other.groupBy("queue", "size").agg(up.alias("up")).select("queue", F.concat(F.array("size"), "up").alias("way"))
-
-
-def place(first: int, n: int, way: list[int], length: int) -> list[tuple[int, int, int, int]]:
-    """Pieces (start, length, sequence, offset) of ``n`` tokens that begin at ``first`` in the queue with this ``way``."""
-    nodes, total = [], way[0]
-    for other in way[1:]:
-        nodes.append((total, other, total + abs(other)))
-        total += abs(other)
-
-    def served(upto: int) -> tuple[int, int]:
-        """How many of the first ``upto`` tokens of all are the queue's, and how many are of queues left of it."""
-        own, left = min(upto, total), 0
-        for size, other, both in reversed(nodes):
-            if other > 0:
-                own = own * size // both
-            else:
-                given = own * -other // both
-                own, left = own - given, left + given
-        return own, left
-
-    out, start = [], 0
-    while start < n:
-        at = first + start  # becomes the token's place among all tokens
-        for size, other, both in nodes:
-            at = -(-(at + 1) * both // size) - 1 if other > 0 else at * both // size
-        s = at // length
-        (before, left), (after, more) = served(s * length), served((s + 1) * length)
-        take = min(n - start, after - first - start)
-        out.append((start, take, s, more - left + first + start - before))
-        start += take
-    return out
+    touched = F.sequence(F.floor(F.col("first") / length), F.floor((last - 1) / length))
+    return F.transform(touched, piece)
 
 
 def pack_documents(
@@ -160,47 +163,24 @@ def pack_documents(
     queue: str = "source",
     id_col: str = "doc_id",
     text: str = "text",
+    shares: Mapping[str | None, float] | None = None,
     length: int = SEQUENCE_TOKENS,
     cached: int = CACHED_CHUNKS,
 ) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens: (id, start, length, ids, doc_tokens, sequence_id, offset).
 
-    Each source's share of every sequence is its share of all tokens, null being a source too. A null or empty text is its end mark alone. Repeated rows are packed each on
-    their own; other columns are ignored. Each Python worker remembers the ids of about ``cached`` words.
+    While a source lasts, its tokens stay within one document's length of its target share. ``shares`` gives targets by
+    source, null being a source too; all others get their share of all tokens. A document is in two sequences at most
+    unless it is longer than one. A null or empty text is its end mark alone. Repeated rows are packed each on their own;
+    other columns are ignored. Each Python worker remembers the ids of about ``cached`` words.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing")
-    tokenise(docs, tokenizer_path, queue, id_col, text, cached).write.option("compression", "zstd").parquet(f"{folder}/ids")
-    tokens = spark.read.parquet(f"{folder}/ids")
-
-    by_task = tokens.groupBy("queue", "task").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n"))
-    by_task.write.parquet(f"{folder}/sizes")
-    by_task = spark.read.parquet(f"{folder}/sizes")
-    ways = ways_to_root(by_task.groupBy("queue").agg(F.sum("n").alias("size")))
-    earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    carried = by_task.select("queue", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
-    carried.join(ways, "queue").write.parquet(f"{folder}/carried")
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forget_words()
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                rows = []
-                for r in whole.iloc[at : at + 500].itertuples(index=False):
-                    n = len(r.ids) // 4
-                    for start, take, sequence, offset in place(r.first, n, r.way.tolist(), length):
-                        rows.append((r.id, start, take, r.ids[4 * start : 4 * (start + take)], n, sequence, offset))
-                out = pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-                yield out.astype({"id": "Int64"})
-
-    return (
-        tokens.join(spark.read.parquet(f"{folder}/carried"), ["queue", "task"])
-        .select("id", "way", (F.col("carried") + F.col("before")).alias("first"), "ids")
-        .mapInPandas(
-            cut, "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-        )
-        .withColumnRenamed("id", id_col)
-    )
+    tokenise(docs, tokenizer_path, queue, id_col, text, cached).write.option("compression", "zstd").parquet(folder)
+    tokens = spark.read.parquet(folder)
+    placed = tokens.select("task", "nth", "id", "n", "ids").join(in_order_of_service(tokens, shares or {}), ["task", "nth"])
+    cut = placed.select(F.col("id").alias(id_col), F.col("n").alias("doc_tokens"), F.inline(pieces(length)))
+    return cut.select(id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def packing_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
