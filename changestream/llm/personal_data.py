@@ -164,16 +164,16 @@ def telling_words(docs: DataFrame, id_col: str, text: str, least_texts: int, gen
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     words = whole.select("id", same.alias("copy"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
-    words.join(pairs.select("word").distinct(), "word").write.parquet(f"{folder}/words")
+    words.join(pairs.select("word").distinct().hint("merge"), "word").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     word_texts = words.groupBy("word").agg(F.count_distinct("copy").alias("word_texts"))
-    total = whole.select(same.alias("copy")).distinct().agg(F.count("*").alias("texts"))
+    texts = whole.select(same.alias("copy")).distinct().agg(F.count("*")).scalar()
 
-    known = F.log(F.col("texts") / F.col("entity_texts"))
-    learned = F.log(F.col("texts") * F.col("both") / (F.col("entity_texts") * F.col("word_texts")))
+    known = F.log(texts / F.col("entity_texts"))
+    learned = F.log(texts * F.col("both") / (F.col("entity_texts") * F.col("word_texts")))
     revealed = (
-        pairs.join(texts_of, "entity").join(word_texts, "word").join(F.broadcast(total))  # one row
-        .where(F.col("texts") > F.col("entity_texts"))
+        pairs.join(texts_of, "entity").join(word_texts, "word")
+        .where(texts > F.col("entity_texts"))
         .groupBy("word").agg(F.max(learned / known).alias("share"))
         .where(F.col("share") >= generalise)
     )
@@ -191,10 +191,13 @@ def any_of(words: Column) -> Column:
 
 
 def with_telling_words(docs: DataFrame, id_col: str, text: str, **limits: float) -> DataFrame:
-    """``docs`` as ``row`` with ``generalised`` and ``removed``, null where a text has no such words."""
+    """``docs`` as ``row`` with ``generalised`` and ``removed``, null where a text has no such words.
+
+    The list of such words grows with the corpus, so it is merged with the texts at every size and never broadcast.
+    """
     chosen = telling_words(docs, id_col, text, **limits)
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(
-        chosen, F.col("row")[id_col] == F.col("id"), "left"
+        chosen.hint("merge"), F.col("row")[id_col] == F.col("id"), "left"
     )
 
 
