@@ -62,3 +62,20 @@ def corrections(log: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame
         *[F.col("_right")[c].alias(c) for c in columns],
         (newest + F.expr("INTERVAL 1 MICROSECOND")).alias("created_at"),
     )
+
+
+def restoring_statements(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The INSERT, UPDATE and DELETE statements that turn ``source`` into ``target``: at most one per key.
+
+    An UPDATE lists the columns that differ in ``set_columns`` and leaves the others NULL. NULL keys are left out.
+    """
+    row = lambda table, side: table.where(F.col(key).isNotNull()).select(key, F.struct(*columns).alias(side))
+    both = row(target, "then").join(row(source, "now"), key, "full_outer").where("not (then <=> now)")
+    changed = lambda c: ~F.col("then")[c].eqNullSafe(F.col("now")[c])
+    kind = F.when(F.col("now").isNull(), "INSERT").when(F.col("then").isNull(), "DELETE").otherwise("UPDATE")
+    return both.select(
+        kind.alias("kind"),
+        key,
+        *[F.when((kind == "INSERT") | changed(c), F.col("then")[c]).alias(c) for c in columns],
+        F.when(kind == "UPDATE", F.array_compact(F.array(*[F.when(changed(c), F.lit(c)) for c in columns]))).alias("set_columns"),
+    )

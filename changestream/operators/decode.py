@@ -131,11 +131,15 @@ def decode_with_rejects(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> Dat
     return flatten_after_image(rows, spec, also=[bad.alias("is_corrupt"), raw.alias("raw_value")]).distinct()
 
 
-def decode_with_source_order(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
-    """``decode_changes`` with each change's place in the source database's own log (``lsn``)."""
+def decode_with_source(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:
+    """``decode_changes``, stored copies included, with ``lsn`` and ``captured_ms``.
+
+    These are each change's place in the source database's own log and the time of its capture.
+    """
     value = spec.value_schema_ddl().replace("payload struct<", "payload struct<source struct<lsn bigint>, ")
-    rows = _parsed(messages.filter(F.col("topic") == spec.topic), spec, None, value)
-    return flatten_after_image(keep_well_formed(rows), spec, also=[F.col("_v.payload.source.lsn").alias("lsn")])
+    rows = keep_well_formed(_parsed(messages.filter(F.col("topic") == spec.topic), spec, None, value))
+    payload = F.col("_v.payload")
+    return flatten_after_image(rows, spec, also=[payload["source"]["lsn"].alias("lsn"), payload["ts_ms"].alias("captured_ms")])
 
 
 def flag_corrupt_records(messages: DataFrame, spec: TableSpec = CUSTOMERS) -> DataFrame:

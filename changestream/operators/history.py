@@ -38,7 +38,7 @@ def change_counts_top_k(log: DataFrame, key: str, k: int) -> DataFrame:
     Counting is a partially aggregated ``groupBy``; the top ``k`` is a
     ``TakeOrderedAndProject``, so only ``k`` rows per task reach the final step.
     """
-    counts = log.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("changes"))
+    counts = log.select(key, *STORED_COPY).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("changes"))
     top = counts.orderBy(F.col("changes").desc(), F.col(key).asc()).limit(k)
     w = Window.orderBy(F.col("changes").desc(), F.col(key).asc())
     return top.select(F.row_number().over(w).alias("rank"), key, "changes")
@@ -46,7 +46,7 @@ def change_counts_top_k(log: DataFrame, key: str, k: int) -> DataFrame:
 
 def lifecycle_summary(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: first/last change time, counts by operation and whether it is live."""
-    rows = log.distinct()
+    rows = log.select(*keys, "op", "created_at", *STORED_COPY).distinct()
 
     def n(op: str) -> Column:
         return F.count(F.when(F.col("op") == F.lit(op), F.lit(1)))
@@ -164,7 +164,7 @@ def live_count_by_day(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     aggregation), a key-level window over those days finds the status
     transitions, and a running sum over days turns transitions into counts.
     """
-    rows = log.distinct().withColumn("day", utc_date("created_at"))
+    rows = log.select(*keys, "op", "created_at", *STORED_COPY).distinct().withColumn("day", utc_date("created_at"))
     per_key_day = rows.groupBy(*keys, "day").agg(
         (F.max_by("op", _position()) != F.lit(OP_DELETE)).cast("int").alias("live"), F.count(F.lit(1)).alias("n")
     )
@@ -184,7 +184,7 @@ def live_count_by_day(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def distinct_keys_per_day(log: DataFrame, key: str, relative_error: float = 0.005) -> DataFrame:
     """Per UTC day: exact change count and a HyperLogLog++ estimate of distinct keys."""
-    rows = log.distinct().withColumn("day", utc_date("created_at"))
+    rows = log.select(key, utc_date("created_at").alias("day"), *STORED_COPY).distinct()
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("changes"), F.approx_count_distinct(key, relative_error).alias("approx_keys")
     )
@@ -211,7 +211,7 @@ def keys_without_origin(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 def misordered_keys(log: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Keys that show a wrong row because message times disagree with the source's own order (``lsn``).
 
-    ``log`` comes from ``decode_with_source_order``. The row shown is the newest by message, the true one the greatest
+    ``log`` comes from ``decode_with_source``. The row shown is the newest by message, the true one the greatest
     by ``lsn`` (NULL lowest; ties by message). One partially aggregated ``groupBy`` finds both.
     """
     row = F.struct("op", "created_at", *cols)

@@ -3,12 +3,11 @@
 Values are parsed once into Spark's VARIANT type (``try_parse_json``), which
 keeps the whole document in a compact binary form; fields are then read with
 ``try_variant_get`` paths. Each report is a distributed projection or
-aggregation over the messages; at most one position per distinct schema
-(a bounded handful) reaches the Spark driver.
+aggregation over the messages.
 
 Messages stored twice count once. Reports drop such copies after projecting
 what they need (identical copies give identical report rows), so the shuffle
-never carries the raw envelopes; reports on schema blocks group on a checked
+never carries the raw envelopes; reports on schema blocks group on a
 hash of the block (``distinct_contents``).
 """
 
@@ -183,62 +182,28 @@ def list_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     ).distinct()
 
 
-def _distinct_contents_by_text(p: DataFrame, content: Column) -> DataFrame:
-    seen = p.select("topic", "partition", "offset", "timestamp", content.alias("_content")).filter(
-        F.col("_content").isNotNull()
-    )
-    return seen.distinct().groupBy("topic", "_content").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("messages"),
-    )
-
-
-def distinct_contents(
-    messages: DataFrame, content: Callable[[Column], Column], max_contents: int = 1_000
-) -> DataFrame:
+def distinct_contents(messages: DataFrame, content: Callable[[Column], Column]) -> DataFrame:
     """Per topic and distinct content (text that ``content`` derives from a parsed value; NULL means none):
     the number of distinct messages carrying it, its first and last time and its first position.
 
-    Messages are grouped on a 64-bit hash of the content, so dropping stored
-    copies shuffles ~30-byte rows rather than every message's content. A second,
-    independently seeded hash must agree within each group; if it ever does
-    not, or there are more than ``max_contents`` distinct contents, the exact
-    grouping on the text runs instead. Otherwise the text is read back for one
-    representative message per content, through a filter pushed to the scan.
+    Messages are grouped on a 128-bit hash of the content, so dropping stored copies shuffles ~40-byte rows rather than
+    every message's content. The text is then read back from the first message of each content only.
     """
-    p = parsed(messages)
     text_of = content(F.col("_v"))
-    rows = p.select(
-        "topic", "partition", "offset", "timestamp", F.xxhash64(text_of).alias("_h"), F.xxhash64(F.lit("check"), text_of).alias("_h2"),
-        text_of.isNotNull().alias("_has"),
-    ).filter(F.col("_has"))
-    per = cut_lineage(
-        rows.drop("_has")
-        .distinct()
-        .groupBy("topic", "_h")
-        .agg(
+    hashed = F.struct(F.xxhash64(text_of).alias("a"), F.xxhash64(F.lit("second"), text_of).alias("b")).alias("_hash")
+    position = ["topic", "partition", "offset"]
+    rows = parsed(messages).where(text_of.isNotNull()).select(*position, "timestamp", hashed).distinct()
+    per_content = cut_lineage(
+        rows.groupBy("topic", "_hash").agg(
             F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
             F.count(F.lit(1)).alias("messages"),
-            (F.min("_h2") == F.max("_h2")).alias("_agree"),
         )
     )
-    found = per.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("_agree"), F.lit(1))).alias("clashes")).first()
-    if found["clashes"] > 0 or found["n"] > max_contents:
-        return _distinct_contents_by_text(p, text_of)
-    wanted = per.select("topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset")).collect()
-    if not wanted:
-        return _distinct_contents_by_text(p, text_of)
-    cond = None
-    for r in wanted:
-        c = (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & (F.col("offset") == r["offset"])
-        cond = c if cond is None else cond | c
-    again = parsed(messages.filter(cond)).select("topic", content(F.col("_v")).alias("_content"))
-    texts = again.filter(F.col("_content").isNotNull()).withColumn("_h", F.xxhash64("_content")).dropDuplicates(["topic", "_h"])
-    return per.drop("_agree").join(texts, ["topic", "_h"]).drop("_h")
+    first = messages.join(per_content.select("topic", "_first.partition", "_first.offset"), position, "left_semi")
+    texts = parsed(first).select("topic", hashed, text_of.alias("_content")).dropDuplicates(["topic", "_hash"])
+    return per_content.join(texts, ["topic", "_hash"]).drop("_hash")
 
 
 def schema_versions(messages: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestream.operators.corrections import corrections
-from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, change_log
+from changestream.operators.corrections import corrections, restoring_statements
+from changestream.operators.state import state_as_of
+from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, STATE_AS_OF_TIME_SQL, change_log, utc
 from changestream.plans.quality import ADDRESS_CURRENT_STATE_SQL
 from changestream.plans.topic_reports import DISTINCT_MESSAGES, VALUE_JSON, WELL_FORMED, messages
 from changestream.session import run_folder
 from changestream.sinks.change_log import append_load, create_change_log, log_table, read_change_log
-from changestream.sinks.erasure import erase_deleted
+from changestream.sinks.erasure import erase_deleted, trim_log
 from changestream.sinks.replica import Replica
 from changestream.sources.tables import read_table
 from changestream.spec import ADDRESSES, CUSTOMERS, CUSTOMERS_TOPIC, TOPIC_PREFIX, TableSpec
@@ -66,6 +67,19 @@ def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
     return read_change_log(spark, path, CUSTOMERS)
 
 
+def trim_change_log(spark: SparkSession, folder: str, keep_from: str = "2026-03-20 00:00:00") -> DataFrame:
+    """Drop the changes that no state from ``keep_from`` (UTC) on needs from the stored change log; returns the log."""
+    path = _new_log(spark, folder)
+    trim_log(spark, path, CUSTOMERS, utc(keep_from))
+    return read_change_log(spark, path, CUSTOMERS)
+
+
+def restore_customers_to_time(spark: SparkSession, folder: str, as_of: str = "2026-03-15 12:00:00") -> DataFrame:
+    """The statements that bring the live customers table back to how it was at ``as_of`` (UTC)."""
+    target = state_as_of(change_log(spark, folder, dedupe=False), CUSTOMERS.key_names, utc(as_of))
+    return restoring_statements(target, read_table(spark, folder, "source_customers"), "id", CUSTOMERS.column_names)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
@@ -99,3 +113,26 @@ SELECT kafka_key, kafka_partition, kafka_offset, op, id, CASE WHEN NOT gone THEN
   CASE WHEN NOT gone THEN last_name END AS last_name, CASE WHEN NOT gone THEN email END AS email, created_at, updated_at
 FROM G
 """
+
+# Changes since the retention time, and before it each customer's newest unless it is a delete.
+TRIM_CHANGE_LOG_SQL = f"""
+WITH L AS ({CHANGE_LOG_SQL}),
+R AS (SELECT *, created_at >= TIMESTAMPTZ '2026-03-20 00:00:00+00' AS recent FROM L),
+N AS (SELECT *, row_number() OVER (PARTITION BY id, recent ORDER BY created_at DESC, kafka_offset DESC, kafka_partition DESC) AS newest FROM R)
+SELECT kafka_key, kafka_partition, kafka_offset, op, id, first_name, last_name, email, created_at, updated_at
+FROM N WHERE recent OR (newest = 1 AND op <> 'd')
+"""
+
+# Differences between the source and the state at a past moment, as statements.
+RESTORE_CUSTOMERS_TO_TIME_SQL = f"""
+WITH T AS (SELECT * FROM ({STATE_AS_OF_TIME_SQL}) WHERE id IS NOT NULL), S AS (SELECT * FROM source_customers),
+D AS (SELECT coalesce(T.id, S.id) AS id, T.first_name, T.last_name, T.email,
+        CASE WHEN S.id IS NULL THEN 'INSERT' WHEN T.id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS kind,
+        T.first_name IS DISTINCT FROM S.first_name AS f, T.last_name IS DISTINCT FROM S.last_name AS l,
+        T.email IS DISTINCT FROM S.email AS e FROM T FULL JOIN S ON T.id = S.id)
+SELECT kind, id, CASE WHEN f OR kind = 'INSERT' THEN first_name END AS first_name,
+  CASE WHEN l OR kind = 'INSERT' THEN last_name END AS last_name, CASE WHEN e OR kind = 'INSERT' THEN email END AS email,
+  CASE WHEN kind = 'UPDATE' THEN list_filter([CASE WHEN f THEN 'first_name' END, CASE WHEN l THEN 'last_name' END,
+    CASE WHEN e THEN 'email' END], lambda c: c IS NOT NULL) END AS set_columns
+FROM D WHERE kind <> 'UPDATE' OR f OR l OR e
+"""

@@ -15,7 +15,6 @@ from changestream.operators.state import current_state
 from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, change_log
 from changestream.session import run_folder
 from changestream.sinks.change_log import append_load, create_change_log, read_change_log
-from changestream.sinks.files import VersionedTable
 from changestream.sinks.state_table import StateTable
 from changestream.sources.tables import table_path
 from changestream.sources.topics import read_messages
@@ -49,11 +48,15 @@ def batch_backfill_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_by_day(log: DataFrame, path: str, days: Sequence | None = None) -> None:
-    """Write log rows partitioned by UTC ``event_date``; only the days present in ``log`` are replaced."""
+    """Write log rows partitioned by UTC ``event_date``; only the days present in ``log`` are replaced.
+
+    Rows are brought together by day first, so each day has few files; days larger than a partition are split.
+    """
     out = log.withColumn("event_date", utc_date("created_at"))
     if days is not None:
         out = out.filter(F.col("event_date").isin(*days))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    by_day = out.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_day.partitionBy("event_date").parquet(path)
 
 
 def archive_change_log_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,16 +68,19 @@ def archive_change_log_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_snapshot(state: DataFrame, snapshot_at, path: str, cols: Sequence[str]) -> DataFrame:
-    """Replace the snapshot table at ``path`` with ``state`` stamped ``snapshot_at``; returns the table read back."""
-    table = VersionedTable(state.sparkSession, path)
-    table.write(state.select(*cols, F.lit(snapshot_at).cast("timestamp").alias("snapshot_at")))
-    return table.read()
+    """Replace the snapshot table at ``path`` with ``state`` stamped ``snapshot_at``; returns the table read back.
+
+    ``state`` must not be read from ``path``.
+    """
+    stamped = state.select(*cols, F.lit(snapshot_at).cast("timestamp").alias("snapshot_at"))
+    stamped.write.mode("overwrite").parquet(path)
+    return state.sparkSession.read.schema(stamped.schema).parquet(path)
 
 
 def export_current_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Customers current state written as a snapshot stamped with the newest change time."""
     log = change_log(spark, folder, dedupe=False)
-    as_of = log.agg(F.max("created_at")).first()[0]
+    as_of = log.agg(F.max("created_at")).scalar()
     state = current_state(log, CUSTOMERS.key_names)
     return export_snapshot(state, as_of, run_folder(spark, "state_snapshot"), ["id", *CUSTOMERS.column_names])
 

@@ -72,7 +72,7 @@ def dedupe_redelivered_messages_job(spark: SparkSession, folder: str) -> DataFra
 def count_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and tombstones per topic, plus the rows of the decoded customers log."""
     per_topic = ts.message_counts(messages(spark, folder))
-    log = change_log(spark, folder).agg(
+    log = change_log(spark, folder, dedupe=False).select("kafka_partition", "kafka_offset").distinct().agg(
         F.lit("log").alias("source"), F.count(F.lit(1)).alias("messages"), F.lit(0).cast("bigint").alias("tombstones")
     )
     return per_topic.unionByName(log)

@@ -1 +1 @@
-"""Writers: the change log, versioned tables, merged state tables and topic dumps."""
+"""Writers: the change log, merged state tables, replicas and topic dumps."""

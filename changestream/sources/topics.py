@@ -157,16 +157,15 @@ def scan_topic_range(
 
     On a dump the range becomes a filter on ``partition`` and ``offset`` that
     Spark pushes into the Parquet scan, so row groups outside it are skipped.
-    On Kafka it becomes ``startingOffsets`` / ``endingOffsets``.
+    On Kafka it becomes ``startingOffsets`` / ``endingOffsets`` of the listed partitions. Kafka cannot leave partitions
+    out of a topic, so the others come from a second read of the whole topic.
     """
     if fmt == "kafka":
         start = {topic: {str(p): (-2 if s == "earliest" else int(s)) for p, (s, _) in ranges.items()}}
         end = {topic: {str(p): (-1 if e == "latest" else int(e)) for p, (_, e) in ranges.items()}}
-        return read_messages(
-            spark,
-            location,
-            topics=[topic],
-            fmt="kafka",
-            options={"startingOffsets": json.dumps(start), "endingOffsets": json.dumps(end)},
-        )
+        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", location)
+        reader = reader.option("assign", json.dumps({topic: sorted(ranges)}))
+        reader = reader.options(startingOffsets=json.dumps(start), endingOffsets=json.dumps(end))
+        others = read_messages(spark, location, topics=[topic], fmt="kafka").where(~F.col("partition").isin(*ranges))
+        return reader.load().select(*MESSAGE_COLUMNS).unionByName(others)
     return read_messages(spark, location, topics=[topic], fmt=fmt).filter(offset_range_condition(ranges))

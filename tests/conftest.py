@@ -13,7 +13,7 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = (
     "topic_messages",
@@ -72,6 +72,8 @@ def norm(v, digits: int = 6):
         return round(v, digits)
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, bytes | bytearray | memoryview):

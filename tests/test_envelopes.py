@@ -109,20 +109,3 @@ def test_inferred_schema_matches_brute_force_merge(spark, folder):
     assert sorted(got) == sorted(expected)
     paths = {p for c, p, t in got if c == "value"}
     assert "payload.after.phone" in paths and "payload.before.id" in paths and "schema.fields[].field" in paths
-
-
-@pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
-def test_exact_content_grouping_matches_sql(spark, folder):
-    from changestream.operators import inspect
-
-    msgs = E.messages(spark, folder)
-    exact_versions = inspect.schema_versions
-    original = inspect.distinct_contents
-    try:
-        inspect.distinct_contents = lambda m, c, max_contents=0: original(m, c, max_contents=0)
-        assert_same_rows(rows_of_spark(exact_versions(msgs)), rows_of_duck(duck(folder), E.SCHEMA_DRIFT_TIMELINE_SQL))
-        assert_same_rows(
-            rows_of_spark(inspect.embedded_schema_fields(msgs)), rows_of_duck(duck(folder), E.EMBEDDED_SCHEMA_FIELDS_SQL)
-        )
-    finally:
-        inspect.distinct_contents = original

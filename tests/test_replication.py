@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from changestream.operators.topic_stats import consumer_lag, incomplete_transactions
 from changestream.plans import consistency as C
 from changestream.plans import replication as R
-from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, change_log
+from changestream.plans.changelog import CHANGE_LOG_SQL, CURRENT_STATE_SQL, change_log, utc
 from changestream.plans.quality import ADDRESS_CURRENT_STATE_SQL
 from changestream.plans.storage import offset_slices
 from changestream.sinks.change_log import append_load, create_change_log, read_change_log
-from changestream.sinks.erasure import erase_deleted
+from changestream.sinks.erasure import erase_deleted, trim_log
 from changestream.sinks.replica import Replica
 from changestream.sources.tables import read_table
 from changestream.spec import ADDRESSES, CUSTOMERS, TOPIC_PREFIX
@@ -27,6 +27,9 @@ EXACT = [
     (R.replicate_all_tables, R.REPLICATE_ALL_TABLES_SQL),
     (R.repair_replica_from_source, R.REPAIR_REPLICA_FROM_SOURCE_SQL),
     (R.erase_deleted_customers, R.ERASE_DELETED_CUSTOMERS_SQL),
+    (R.trim_change_log, R.TRIM_CHANGE_LOG_SQL),
+    (R.restore_customers_to_time, R.RESTORE_CUSTOMERS_TO_TIME_SQL),
+    (C.sync_customer_documents, C.SYNC_CUSTOMER_DOCUMENTS_SQL),
     (C.enrich_address_changes, C.ENRICH_ADDRESS_CHANGES_SQL),
     (C.misordered_state_report, C.MISORDERED_STATE_REPORT_SQL),
     (C.address_integrity_report, C.ADDRESS_INTEGRITY_REPORT_SQL),
@@ -116,6 +119,18 @@ def test_broken_off_erasure_is_finished(spark, monkeypatch):
     assert not os.path.exists(f"{path}/_rewritten")
 
 
+def test_trimming_in_steps_leaves_what_states_need(spark):
+    path = _log_in_loads(spark, odd_dir())
+    for moment in ("2026-03-05 00:00:00", "2026-03-12 00:00:00", "2026-03-20 00:00:00"):
+        assert trim_log(spark, path, CUSTOMERS, utc(moment))
+    log = rows_of_spark(read_change_log(spark, path, CUSTOMERS))
+    assert_same_rows(log, rows_of_duck(duck(odd_dir()), R.TRIM_CHANGE_LOG_SQL))
+    stored = sum(pq.read_metadata(f).num_rows for f in _files(path) if "/load_id=" in f)
+    assert stored == len(log) and trim_log(spark, path, CUSTOMERS, utc(moment)) == []
+    assert trim_log(spark, path, CUSTOMERS, utc("2030-01-01 00:00:00"))  # only live rows stay
+    assert_same_rows(rows_of_spark(read_change_log(spark, path, CUSTOMERS)), rows_of_duck(duck(odd_dir()), CURRENT_STATE_SQL))
+
+
 def test_repaired_log_gives_the_source_and_needs_no_more_repair(spark):
     folder = odd_dir()
     path = _log_in_loads(spark, folder)
