@@ -4,9 +4,13 @@ A document's fingerprint has 64 bits, each the majority vote of its word shingle
 differ in a few bits. To find fingerprints at most three bits apart without comparing all pairs, two
 segments of 23 bits are decoded to codewords of the perfect binary Golay code. Taking the codewords of a
 segment and of everything one bit away gives one or six indices, and segments up to two bits apart always
-share one. By the pigeonhole principle, either both segments differ in two bits or fewer, so the pair
-meets under a key made of both indices, or one segment takes all three errors and everything else is
-equal, which is a key of its own. Pairs that meet are verified on the whole fingerprint.
+share one. By the pigeonhole principle, one of these holds, and each is a key of 33 bits or more:
+
+* both segments differ in two bits or fewer, and one half of the remaining 18 bits is equal;
+* both halves differ, so one segment is equal and the other differs in one bit or less;
+* one segment takes all three errors, and everything else is equal.
+
+Pairs that meet are verified on the whole fingerprint.
 
 Exact copies share a fingerprint and are compared once. Within a key, links form a spanning tree, never
 all pairs.
@@ -24,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changestream.llm.columns import with_key
 from changestream.operators.graph import component_links
 from changestream.session import run_folder
 
@@ -31,6 +36,8 @@ SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
 SEGMENT = 23
+REST = 64 - 2 * SEGMENT
+INDEX = 12  # bits of a codeword's index
 GENERATOR = 0b101011100011  # of the binary Golay code of length 23
 SMALL_CELL = 32
 
@@ -88,26 +95,39 @@ def golay_tables() -> tuple[np.ndarray, np.ndarray]:
 def codeword_indices(segments: np.ndarray) -> np.ndarray:
     """The one or six codewords near each segment, as rows of six 12-bit indices padded with -1."""
     syndromes, errors = golay_tables()
+    segments = segments.astype(np.int32)
     near = np.stack([segments, *(segments ^ (1 << i) for i in range(SEGMENT))], axis=1)
     indices = np.sort((near ^ errors[syndromes[near]]) >> 11, axis=1)
     again = np.zeros(indices.shape, dtype=bool)
     again[:, 1:] = indices[:, 1:] == indices[:, :-1]
-    return -np.sort(-np.where(again, -1, indices), axis=1)[:, :6]
+    return -np.sort(-np.where(again, -1, indices), axis=1)[:, :6].astype(np.int64)
 
 
 def fuzzy_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(key, fingerprint) rows such that fingerprints at most three bits apart share a key."""
     bits = prints.view(np.uint64)
-    mask = np.uint64((1 << SEGMENT) - 1)
-    first, second = bits & mask, (bits >> np.uint64(SEGMENT)) & mask
-    a, b = codeword_indices(first.astype(np.int32)), codeword_indices(second.astype(np.int32))
-    both = (a[:, :, None].astype(np.int64) << 12 | b[:, None, :]).reshape(len(prints), -1)
-    valid = ((a >= 0)[:, :, None] & (b >= 0)[:, None, :]).reshape(len(prints), -1)
-    row, _ = np.nonzero(valid)
-    without_first = (bits >> np.uint64(SEGMENT)).astype(np.int64) | 1 << 60
-    without_second = ((bits >> np.uint64(2 * SEGMENT)) << np.uint64(SEGMENT) | first).astype(np.int64) | 1 << 61
-    keys = np.concatenate([both[valid], without_first, without_second])
-    return keys, np.concatenate([prints[row], prints, prints])
+    field = lambda at, size: ((bits >> np.uint64(at)) & np.uint64((1 << size) - 1)).astype(np.int64)
+    first, second, rest = field(0, SEGMENT), field(SEGMENT, SEGMENT), field(2 * SEGMENT, REST)
+    near_first, near_second = codeword_indices(first), codeword_indices(second)
+    both = (near_first[:, :, None] << INDEX | near_second[:, None, :]).reshape(len(prints), -1)
+    both[((near_first < 0)[:, :, None] | (near_second < 0)[:, None, :]).reshape(len(prints), -1)] = -1
+    half = REST // 2
+
+    def joined(indices: np.ndarray, exact: np.ndarray) -> np.ndarray:
+        """Keys of each row's indices and its exact bits."""
+        return np.where(indices < 0, -1, exact[:, None] << 2 * INDEX | indices)
+
+    kinds = [
+        joined(both, rest & (1 << half) - 1),
+        joined(both, rest >> half),
+        joined(near_second, first),
+        joined(near_first, second),
+        (rest << SEGMENT | second)[:, None],
+        (rest << SEGMENT | first)[:, None],
+    ]
+    keys = np.concatenate([np.where(k < 0, -1, k | kind << 58) for kind, k in enumerate(kinds)], axis=1)
+    row, _ = np.nonzero(keys >= 0)
+    return keys[keys >= 0], prints[row]
 
 
 def differing_bits(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
@@ -207,18 +227,20 @@ def near_duplicate_groups(
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **how) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    Rows without an id stay; rows that share an id count as one document. Takes the options of
-    ``near_duplicate_groups``.
+    Rows that share an id count as one document. Rows without an id stay only if their group has no row with one, and
+    once for each text. Takes the options of ``near_duplicate_groups``.
     """
     spark = docs.sparkSession
     path = run_folder(spark, "near-duplicates")
-    groups = near_duplicate_groups(docs, id_col=id_col, **how)
-    groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).write.parquet(path)
-    copies = spark.read.parquet(path)
-    return docs.join(copies, docs[id_col] == copies["_id"], "left_anti")
+    rows, key = with_key(docs, id_col, text)
+    groups = near_duplicate_groups(rows, id_col=key, text=text, **how)
+    groups.where(F.col(key) != F.col("component_id")).select(key).write.parquet(path)
+    kept = rows.join(spark.read.parquet(path), key, "left_anti")
+    nameless = kept.where(F.col(id_col).isNull()).dropDuplicates([key])
+    return kept.where(F.col(id_col).isNotNull()).unionByName(nameless).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def simhash_job(spark: SparkSession, folder: str) -> DataFrame:
