@@ -4,6 +4,9 @@ An item may occur with as many edits as its error budget allows. Cut into one pi
 least one piece must survive unchanged. An Aho-Corasick automaton finds the pieces of all items in one pass
 over each text; around every hit, Myers' bit-parallel algorithm computes the exact edit distance.
 
+An item stands between word boundaries: a space before and one behind it belong to it. Items of fewer than ``LEAST_CHARS``
+characters, such as an answer of one word, also stand in clean texts. They are not looked up; ``too_short`` lists them.
+
 Items are compared in blocks of a bounded size, each shipped to all tasks; the corpus is never shuffled.
 """
 
@@ -11,18 +14,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import batched
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changestream.llm.columns import with_key
 from changestream.session import run_folder
 
 CHARS_PER_ERROR = 15
+LEAST_CHARS = 30
 ITEMS_PER_BLOCK = 20_000
-ITEM_CHARS = 20_000
+BLOCK_CHARS = 20_000_000
 
 SEPARATORS = re.compile(r"[\W_]+")
 
@@ -84,7 +88,7 @@ class Matcher:
 
     def matches(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item id, distance, end of the match, length of the normalised text), one for each item found."""
-        line = normalised(text)
+        line = f" {normalised(text)} "
         near: dict[int, list[int]] = {}
         for last, (length, places) in self.automaton.iter(line) if len(self.automaton) else ():
             for k, offset in places:
@@ -104,7 +108,30 @@ class Matcher:
                 if distance < best:
                     best, end = distance, a + stop
             if best <= errors:
-                yield item_id, best, end, len(line)
+                yield item_id, best, min(max(end - 2, 0), len(line) - 2), len(line) - 2
+
+
+def blocks(items: Iterator[tuple[int, str, int]]) -> Iterator[list[tuple[int, str, int]]]:
+    """``items`` in lists of at most ITEMS_PER_BLOCK items and, unless one item is longer, BLOCK_CHARS characters."""
+    block, chars = [], 0
+    for item in items:
+        if block and (len(block) == ITEMS_PER_BLOCK or chars + len(item[1]) > BLOCK_CHARS):
+            yield block
+            block, chars = [], 0
+        block.append(item)
+        chars += len(item[1])
+    if block:
+        yield block
+
+
+def too_short(benchmark: DataFrame) -> DataFrame:
+    """Benchmark items with a text that is too short to tell a leak from a clean text."""
+
+    def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[[len(normalised(t)) < LEAST_CHARS for t in batch["text"]]]
+
+    return benchmark.select(F.col("item_id").cast("long"), "text").mapInPandas(short, "item_id long, text string")
 
 
 def benchmark_matches(
@@ -117,23 +144,22 @@ def benchmark_matches(
 ) -> DataFrame:
     """Every item that occurs in a document: (id, item_id, distance, end, text_chars), one row per pair.
 
-    An item may differ by one character edit in ``chars_per_error``, counted after normalisation; items
-    longer than ITEM_CHARS are looked up in equal parts of at most that length, each an item of its own. Null and
-    empty items and texts match nothing. Repeated rows each get their matches; other columns are ignored.
+    An item may differ by one character edit in ``chars_per_error``, counted after normalisation. Items shorter than
+    LEAST_CHARS, null and empty ones included, and null and empty texts match nothing. Repeated rows each get their
+    matches; other columns are ignored.
     """
     spark = docs.sparkSession
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     schema = "id long, item_id long, distance int, end int, text_chars int"
     items = (
-        (row.item_id, part, len(part) // chars_per_error)
+        (row.item_id, f" {line} ", len(line) // chars_per_error)
         for row in benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct().toLocalIterator()
         for line in [normalised(row.text)]
-        if line
-        for _, part in pieces(line, (len(line) - 1) // ITEM_CHARS)
+        if len(line) >= LEAST_CHARS
     )
     found = spark.createDataFrame([], schema)
-    for block in batched(items, ITEMS_PER_BLOCK):
-        shipped = spark.sparkContext.broadcast(list(block))  # bounded by ITEMS_PER_BLOCK and ITEM_CHARS
+    for block in blocks(items):
+        shipped = spark.sparkContext.broadcast(block)  # bounded by ITEMS_PER_BLOCK and BLOCK_CHARS
 
         def search(batches: Iterator[pd.DataFrame], shipped=shipped) -> Iterator[pd.DataFrame]:
             matcher = Matcher(shipped.value)
@@ -146,13 +172,15 @@ def benchmark_matches(
     return found.withColumnRenamed("id", id_col)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **how) -> DataFrame:
-    """``docs`` without those that contain a benchmark item. Rows without an id stay."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text: str = "text", **how
+) -> DataFrame:
+    """``docs`` without those that contain a benchmark item; rows without an id are looked at too."""
     spark = docs.sparkSession
     path = run_folder(spark, "contaminated")
-    benchmark_matches(docs, benchmark, id_col=id_col, **how).select(F.col(id_col).alias("_id")).distinct().write.parquet(path)
-    leaks = spark.read.parquet(path)
-    return docs.join(leaks, docs[id_col] == leaks["_id"], "left_anti")
+    rows, key = with_key(docs, id_col, text)
+    benchmark_matches(rows, benchmark, id_col=key, text=text, **how).select(key).distinct().write.parquet(path)
+    return rows.join(spark.read.parquet(path), key, "left_anti").drop(key)
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
