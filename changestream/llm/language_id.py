@@ -10,19 +10,22 @@ The model is counted from labelled documents: a bounded number per language, cho
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changestream.llm.columns import with_key
 from changestream.session import run_folder
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 2_000
-MODEL_TRIGRAMS = 500_000
+LANGUAGE_TRIGRAMS = 200_000
+BATCH_CHARS = 2_000_000
 SWITCH_PENALTY = 12.0
 SMOOTHING = 0.5
 WRONG_SCRIPT = -30.0
@@ -54,7 +57,9 @@ SCRIPTS = {
 STARTS = np.array(list(SCRIPTS))
 NAMES = sorted(set(SCRIPTS.values()))
 SCRIPT_AT = np.array([NAMES.index(s) for s in SCRIPTS.values()])
-WORD = re.compile(r"[^\W\d_]+")
+# Python's word characters also hold signs such as fractions and Roman numerals, which are no letters.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
 
 
 def script_of(letter: str) -> int:
@@ -74,7 +79,8 @@ class Model:
 def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", sample: int = SAMPLE_PER_LANGUAGE) -> Model:
     """A model of the languages in ``labelled``, from about ``sample`` documents of each.
 
-    Rows without a text or language are left out. The model keeps the MODEL_TRIGRAMS most frequent trigrams.
+    Rows without a text or language are left out. The model keeps the LANGUAGE_TRIGRAMS most frequent
+    trigrams of each language.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
@@ -95,8 +101,8 @@ def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", sample
         .select("lang", "n", F.explode(F.transform(at, lambda i: F.substr(spaced, i, F.lit(3)))).alias("trigram"))
         .groupBy("lang", "trigram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "trigram", "lang")
-        .limit(MODEL_TRIGRAMS)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "trigram")))
+        .where(F.col("rank") <= LANGUAGE_TRIGRAMS)
         .toPandas()
     )
     languages = sorted(sizes)
@@ -141,27 +147,30 @@ class Labeller:
         if new := [w for w in seen if w not in self.rows]:
             self.add(new)
         order = sorted(range(len(split)), key=lambda k: -len(split[k]))
-        rows = [np.fromiter(map(self.rows.__getitem__, split[k]), dtype=np.int64, count=len(split[k])) for k in order]
-        paths = viterbi([self.table[r] for r in rows], self.penalty)
+        rows = [np.fromiter(map(self.rows.__getitem__, split[k]), dtype=np.int32, count=len(split[k])) for k in order]
+        paths = viterbi(self.table, rows, self.penalty)
         out: list = [None] * len(texts)
         for k, path in zip(order, paths, strict=True):
             out[k] = path, np.fromiter(map(len, split[k]), dtype=np.int64, count=len(split[k]))
         return out
 
 
-def viterbi(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
-    """The best language per word for texts given longest first, all advanced together word by word."""
-    lengths = np.array([len(s) for s in scores])
+def viterbi(table: np.ndarray, texts: list[np.ndarray], penalty: float) -> list[np.ndarray]:
+    """The best language per word for texts given longest first, all advanced together word by word.
+
+    Texts are rows of ``table``, which has the words' scores. Only the way back is kept for each word.
+    """
+    lengths = np.array([len(t) for t in texts])
     longest = int(lengths.max(initial=0))
     active = np.searchsorted(-lengths, -np.arange(longest), side="left")  # texts with more than t words
     starts = np.cumsum(np.r_[0, active])
-    flat = np.empty((starts[-1], scores[0].shape[1] if scores else 0))
-    for k, s in enumerate(scores):
-        flat[starts[: len(s)] + k] = s
-    came = np.empty(flat.shape, dtype=np.int16)
-    ends = np.zeros(len(scores), dtype=np.int64)
-    stay = np.arange(flat.shape[1], dtype=np.int16)
-    now = flat[: starts[1]] if longest else flat
+    flat = np.empty(starts[-1], dtype=np.int32)
+    for k, rows in enumerate(texts):
+        flat[starts[: len(rows)] + k] = rows
+    came = np.empty((len(flat), table.shape[1]), dtype=np.int16)
+    ends = np.zeros(len(texts), dtype=np.int64)
+    stay = np.arange(table.shape[1], dtype=np.int16)
+    now = table[flat[: active[0]]] if longest else table[:0]
     for t in range(1, longest):
         n = active[t]
         if n < len(now):
@@ -171,7 +180,7 @@ def viterbi(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
         switched = now[np.arange(n), top][:, None] - penalty
         stays = now >= switched
         came[starts[t] : starts[t + 1]] = np.where(stays, stay, top[:, None])
-        now = np.where(stays, now, switched) + flat[starts[t] : starts[t + 1]]
+        now = np.where(stays, now, switched) + table[flat[starts[t] : starts[t + 1]]]
     if longest:
         ends[: len(now)] = now.argmax(axis=1)
     labels = np.empty(len(flat), dtype=np.int16)
@@ -181,7 +190,7 @@ def viterbi(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
         labels[starts[t] : starts[t + 1]] = state[:n]
         if t:
             state[:n] = came[starts[t] : starts[t + 1]][np.arange(n), state[:n]]
-    return [labels[starts[: len(s)] + k] for k, s in enumerate(scores)]
+    return [labels[starts[: len(rows)] + k] for k, rows in enumerate(texts)]
 
 
 def identify_languages(
@@ -193,14 +202,14 @@ def identify_languages(
     its share of them. A text that is null or has no letter is ``und`` with score 0, as is every text if
     the model knows no language. Repeated rows each get a result; other columns are ignored.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_TRIGRAMS
+    shipped = docs.sparkSession.sparkContext.broadcast(model)  # bounded by LANGUAGE_TRIGRAMS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         labeller = Labeller(shipped.value, penalty)
         names = labeller.model.languages
         for whole in batches:
-            for at in range(0, len(whole), 1_000):
-                batch = whole.iloc[at : at + 1_000]
+            chars = whole["text"].str.len().fillna(0).cumsum() // BATCH_CHARS
+            for _, batch in whole.groupby([chars, np.arange(len(whole)) // 1_000]):
                 texts = batch["text"].fillna("").tolist() if names else [""] * len(batch)
                 rows = []
                 for labels, sizes in labeller.label(texts):
@@ -226,17 +235,18 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
-def keep_identified(docs: DataFrame, model: Model, *, id_col: str = "doc_id", least_score: float = 0.3, **how) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: Model, *, id_col: str = "doc_id", text: str = "text", least_score: float = 0.3, **how
+) -> DataFrame:
     """``docs`` without those in no known language and those of which none covers ``least_score``.
 
-    Rows without an id stay.
+    Rows without an id are judged too.
     """
     path = run_folder(docs.sparkSession, "unidentified")
-    found = identify_languages(docs, model, id_col=id_col, **how)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
-    rejected.select(F.col(id_col).alias("_id")).write.parquet(path)
-    gone = docs.sparkSession.read.parquet(path)
-    return docs.join(gone, docs[id_col] == gone["_id"], "left_anti")
+    rows, key = with_key(docs, id_col, text)
+    found = identify_languages(rows, model, id_col=key, text=text, **how)
+    found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(key).write.parquet(path)
+    return rows.join(docs.sparkSession.read.parquet(path), key, "left_anti").drop(key)
 
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
