@@ -29,9 +29,29 @@ PHRASES = BASE_PHRASES | {
     "cc by sa": "cc-by-sa",
 }
 TAGS = ("spdx license identifier", "license expression")
-PERMISSIVE = ("mit", "apache-2", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "unlicense", "zlib")
 
-# The licence and exception identifiers of the SPDX list (3.27) that have neither a digit nor a hyphen.
+# Families of the SPDX list whose licences all permit closed derivatives, but for those in NOT_PERMISSIVE.
+PERMISSIVE = frozenset(
+    "0bsd afl apache blueoak bsd bsl cc0 ecl hpnd icu isc libpng mit ncsa postgresql psf python unicode unlicense upl w3c "
+    "wtfpl x11 zlib zpl".split()
+)
+NOT_PERMISSIVE = ("bsd-protection",)
+
+# What stands before the first hyphen of the SPDX list's (3.27) other identifiers. They hold a version but for UNNUMBERED.
+UNNUMBERED = ("bsd", "cc", "hpnd", "mit")
+FAMILIES = PERMISSIVE | frozenset(
+    """
+    3d adobe afl agpl antlr apl app apsl arphic artistic aswf autoconf bitstream bittorrent brian busl bzip2 cal catosl
+    cc cddl cdl cdla cecill cern cfitsio cnri community condor cpal cpl cpol cua d dl doc dod drl efl elastic epl erlpl
+    etalab eupl ferguson frameworx fsl gfdl gl2ps gpl graphics gsoap hp ibm iec ijg imlib2 info intel interbase ipl jasper
+    jpl knuth lal latex2e lgpl libpng libselinux liliq linux loop lpd lpl lppl lucida lzma mackerras man martin mcphee mit
+    mpeg mpi mpich2 mpl ms mtll mulanpsl naist nasa nbpl ncbi ncgl nicta nist nlod nlpl npl nposl ntp o oclc occt odbl
+    odc ofl ogc ogdl ogl oldap olfl opl opubl oset osl parity pddl php plexus polyform pps psfrag python qpl rhecos rpl rpsl
+    rsa sax schemereport sgi sgp4 shl simpl sissl smail snia soundex spencer ssh sspl stable sugarcrm sun swl tapr tgppl
+    torque tosl ttyp0 tu ubdl ucl unicode urt vsl watcom widget xdebug xfree86 ypl zend zimbra
+    """.split()
+)
+# The licence and exception identifiers of the list that have neither a digit nor a hyphen.
 PLAIN_NAMES = frozenset(
     """
     AAL Abstyles ADSL Afmparse Aladdin AMDPLPA AML AMPAS APAFML Baekmuk Bahyph Barr Beerware blessing Borceux
@@ -60,9 +80,25 @@ SCHEMA = (
 )
 
 
+def family(name: str) -> str:
+    """What stands before the first hyphen of an identifier, such as ``gpl`` of ``gpl-2.0-only``."""
+    first, hyphen, _ = name.partition("-")
+    return first if hyphen else ""
+
+
 def is_licence(name: str) -> bool:
-    """Whether a word can name a licence: identifiers have a digit or hyphen, but for those in PLAIN_NAMES."""
-    return name in PLAIN_NAMES or bool(re.search(r"[0-9-]", name))
+    """Whether a word names a licence: one of the SPDX list or of the document's own (``LicenseRef-``)."""
+    if name in PLAIN_NAMES or name in PERMISSIVE or name.startswith(("licenseref-", "documentref-")):
+        return True
+    return family(name) in FAMILIES and (family(name) in UNNUMBERED or any(map(str.isdigit, name)))
+
+
+def is_exception(name: str) -> bool:
+    return name in PLAIN_NAMES or "exception" in name or name in ("linux-syscall-note", "gpl-cc-1.0", "shl-2.0", "shl-2.1")
+
+
+def is_permissive(name: str) -> bool:
+    return name not in NOT_PERMISSIVE and (name in PERMISSIVE or family(name) in PERMISSIVE)
 
 
 def read_expression(text: str, begin: int = 0) -> tuple[str, set[str], bool] | None:
@@ -87,10 +123,10 @@ def read_expression(text: str, begin: int = 0) -> tuple[str, set[str], bool] | N
             if token == "(" and not exception:
                 waiting.append(token)
                 brackets += 1
-            elif not is_licence(name := token.rstrip(".:")):
+            elif not (is_exception if exception else is_licence)(name := token.rstrip(".:")):
                 break
             else:
-                output.append(name in PERMISSIVE)
+                output.append(is_permissive(name))
                 if not exception:
                     names.append(name)
                 operand_next = False
@@ -147,7 +183,7 @@ def scan_text(text: str) -> tuple:
                 free.append(got[2])
             continue
         labels.add(PHRASES[phrase])
-        free.append(PHRASES[phrase] in PERMISSIVE)
+        free.append(is_permissive(PHRASES[phrase]))
         if phrase in BASE_PHRASES:
             base.add(PHRASES[phrase])
             places.append(word)
