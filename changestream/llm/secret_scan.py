@@ -19,7 +19,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestream.llm.columns import let
+from changestream.llm.columns import let, unused_name
 from changestream.session import run_folder
 
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint>"
@@ -170,12 +170,13 @@ def with_candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str, text:
     found = candidates(docs, rules, id_col, text)
     always = F.lit(True)
     if found is None:
-        return docs.withColumn("_kinds", F.lit(None).cast("array<string>")), {r.kind: always for r in rules}
+        return docs, {r.kind: always for r in rules}
     path = run_folder(docs.sparkSession, "secret-index")
     found.write.parquet(path)
-    short = docs.sparkSession.read.parquet(path).select(F.col("id").alias("_id"), F.col("kinds").alias("_kinds"))
-    joined = docs.join(short, docs[id_col] == F.col("_id"), "left").drop("_id")
-    listed = lambda kind: F.coalesce(F.array_contains("_kinds", kind), F.lit(False)) | F.col(id_col).isNull()
+    key, kinds = unused_name(docs, "_id"), unused_name(docs, "_kinds")
+    short = docs.sparkSession.read.parquet(path).select(F.col("id").alias(key), F.col("kinds").alias(kinds))
+    joined = docs.join(short, docs[id_col] == F.col(key), "left").drop(key)
+    listed = lambda kind: F.coalesce(F.array_contains(kinds, kind), F.lit(False)) | F.col(id_col).isNull()
     return joined, {r.kind: listed(r.kind) if r.kind in indexed else always for r in rules}
 
 
