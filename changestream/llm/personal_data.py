@@ -163,7 +163,8 @@ def telling_words(docs: DataFrame, id_col: str, text: str, least_texts: int, gen
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
-    words = whole.select("id", same.alias("copy"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
+    in_text = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    words = whole.select("id", same.alias("copy"), F.explode(in_text).alias("word"))
     words.join(pairs.select("word").distinct().hint("merge"), "word").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     word_texts = words.groupBy("word").agg(F.count_distinct("copy").alias("word_texts"))
@@ -232,7 +233,8 @@ def without_entities(text: Column, form: Form) -> Column:
 
     def mark(m: Column) -> Column:
         found = F.coalesce(m["match"], F.lit(""))  # nothing follows the last part
-        return F.concat(m["between"], F.when((found != "") & is_valid(form.kind, found), F.lit(f"[{form.kind}]")).otherwise(found))
+        name = F.when((found != "") & is_valid(form.kind, found), F.lit(f"[{form.kind}]"))
+        return F.concat(m["between"], F.coalesce(name, found))
 
     return F.array_join(F.transform(cut(text, form.pattern), mark), "")
 

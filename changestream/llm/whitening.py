@@ -35,12 +35,14 @@ def indexed(rows: DataFrame, folder: str) -> DataFrame:
     """``rows``, written to ``folder``, with ``index`` counting them from 0 without gaps."""
     spark = rows.sparkSession
     place = F.monotonically_increasing_id()
-    rows.select("*", F.shiftright(place, 33).alias("_task"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_nth")).write.parquet(folder)
+    nth = place.bitwiseAND(F.lit((1 << 33) - 1))
+    rows.select("*", F.shiftright(place, 33).alias("_task"), nth.alias("_nth")).write.parquet(folder)
     written = spark.read.parquet(folder)
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # over one small row per task
     before = written.groupBy("_task").agg(F.count("*").alias("rows"))
     before = before.select("_task", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_before"))
-    return written.join(before, "_task").withColumn("index", F.col("_before") + F.col("_nth")).drop("_task", "_nth", "_before")
+    numbered = written.join(before, "_task").withColumn("index", F.col("_before") + F.col("_nth"))
+    return numbered.drop("_task", "_nth", "_before")
 
 
 def column_sums(rows: DataFrame, vector: str) -> tuple[int, np.ndarray]:
