@@ -151,13 +151,17 @@ def greatest_value_per_key(messages: DataFrame) -> DataFrame:
     return agg.select(text("key").alias("kafka_key"), text("value").alias("value"))
 
 
-EVENT_DDL = "payload struct<op string, source struct<snapshot string, txId bigint, lsn bigint, ts_ms bigint>>"
+SOURCE_DDL = "source struct<snapshot string, txId bigint, lsn bigint, ts_ms bigint>"
 
 
-def change_events(messages: DataFrame) -> DataFrame:
-    """Well-formed change messages with their op and source block (snapshot flag, txId, lsn, commit ms)."""
+def change_events(messages: DataFrame, *, after: bool = False) -> DataFrame:
+    """Well-formed change messages with their op and source block (snapshot flag, txId, lsn, commit ms).
+
+    With ``after``, also the new row as JSON text in ``after_json``.
+    """
     live = messages.filter(F.col("value").isNotNull()).select(*POSITION, "key", "value", "timestamp")
-    p = computed_once(live, _e=parse_envelope("value", EVENT_DDL))
+    image = "after string, " if after else ""
+    p = computed_once(live, _e=parse_envelope("value", f"payload struct<op string, {image}{SOURCE_DDL}>"))
     return p.filter(is_change(F.col("_e"))).select(
         *POSITION,
         "key",
@@ -167,6 +171,7 @@ def change_events(messages: DataFrame) -> DataFrame:
         F.col("_e.payload.source.txId").alias("tx_id"),
         F.col("_e.payload.source.lsn").alias("lsn"),
         F.col("_e.payload.source.ts_ms").alias("commit_ms"),
+        *([F.col("_e.payload.after").alias("after_json")] if after else []),
     )
 
 
@@ -245,6 +250,27 @@ def incomplete_transactions(events: DataFrame, markers: DataFrame, database: str
     return short.select("tx_id", "data_collection", "declared", "found", "missing")
 
 
+def state_of_whole_transactions(events: DataFrame, markers: DataFrame, database: str) -> DataFrame:
+    """Per topic and key, the last change that counts, unless it is a delete, as if only whole transactions had happened.
+
+    A transaction is whole if it has an END marker and all events that this declares arrived. Snapshot reads always
+    count. ``held_back`` tells that a later change of the key was left out. ``events`` need ``after_json``.
+    """
+    ended = markers.where(F.col("status") == "END").select("tx_id").distinct()
+    lacking = incomplete_transactions(events, markers, database).select("tx_id").distinct()
+    whole = ended.join(lacking, "tx_id", "left_anti").withColumn("whole", F.lit(True))
+    rows = events.where(F.col("key").isNotNull()).join(whole, "tx_id", "left")
+    counts = (F.col("op") == "r") | F.col("whole").isNotNull()
+    position = F.struct("lsn", "timestamp", "offset", "partition")
+    last = rows.groupBy("topic", "key").agg(
+        F.max_by(F.struct("op", "tx_id", "lsn", "after_json"), F.when(counts, position)).alias("last"),
+        F.max(F.when(counts, position)).alias("counted"),
+        F.max(position).alias("seen"),
+    )
+    live = last.where(F.col("last.op") != "d")
+    return live.select("topic", text("key").alias("kafka_key"), "last.*", (F.col("seen") > F.col("counted")).alias("held_back"))
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per consumer group and topic partition, how many offsets and messages lie ahead of its newest commit.
 

@@ -2,8 +2,8 @@
 
 Layout: ``<path>/<first>-<last>/`` holds each key's newest change among the merges
 numbered ``first`` to ``last``. A merge writes only its own slice (``5-5``), so its work
-grows with the slice, not with the table. Every ``compact_every`` folders of the same
-width are folded into one (``0-15``), and as many of those into the next width, so the
+grows with the slice, not with the table. Every ``compact_every`` folders of about
+the same width are folded into one (``0-15``), and as many of those into the next width, so the
 oldest and largest part is seldom rewritten and few folders are read. The names alone say
 which folders a wider one replaces. A folder counts once Spark has committed it
 (``_SUCCESS``), so a half-written one is never read.
@@ -92,7 +92,7 @@ class StateTable:
         self._compact()
 
     def _compact(self) -> None:
-        """Fold neighbouring folders of one width until fewer than ``compact_every`` are left of each."""
+        """Fold neighbouring folders of about one width until fewer than ``compact_every`` are left of each."""
         replaced: set[Merges] = set()
         while group := self._foldable():
             self._write(self._newest(group), (group[0][0], group[-1][1]))
@@ -105,7 +105,14 @@ class StateTable:
     def _foldable(self) -> list[Merges]:
         parts, n = self._parts(), self.compact_every
         groups = (parts[at : at + n] for at in range(len(parts) - n + 1))
-        return next((g for g in groups if len({last - first for first, last in g}) == 1), [])
+        return next((g for g in groups if len(set(map(self._folds, g))) == 1), [])
+
+    def _folds(self, merges: Merges) -> int:
+        """How often the folder was folded. A merge that broke off leaves a gap, so widths may be a little off."""
+        width, folds = merges[1] - merges[0] + 1, 0
+        while width >= self.compact_every:
+            width, folds = width // self.compact_every, folds + 1
+        return folds
 
     def read(self) -> DataFrame | None:
         """The live rows (None before the first merge). Without an ``op`` column, all keys are live."""

@@ -35,6 +35,7 @@ EXACT = [
     (C.address_integrity_report, C.ADDRESS_INTEGRITY_REPORT_SQL),
     (C.replica_freshness_by_key, C.REPLICA_FRESHNESS_BY_KEY_SQL),
     (C.transaction_completeness, C.TRANSACTION_COMPLETENESS_SQL),
+    (C.apply_whole_transactions, C.APPLY_WHOLE_TRANSACTIONS_SQL),
     (C.consumer_lag_report, C.CONSUMER_LAG_REPORT_SQL),
 ]
 

@@ -119,3 +119,15 @@ def test_state_table_reads_every_merge_in_few_folders(spark):
     two.merge(change(3, 100, "d"))
     two.merge(change(3, 50))
     assert sorted(r.id for r in two.read().collect()) == [k for k in range(24) if k != 3]
+
+
+def test_state_table_folds_across_broken_merges(spark):
+    path = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    schema = "id long, op string, at long"
+    table = StateTable(spark, path, ["id"], spark.createDataFrame([], schema).schema, order=["at"], compact_every=3)
+    for k in range(27):
+        table.merge(spark.createDataFrame([(k, "u", k)], schema).coalesce(1))
+        if k in (1, 10):  # a merge that broke off before it was committed
+            last = max(int(name.split("-")[1]) for name in os.listdir(path))
+            os.makedirs(f"{path}/{last + 1}-{last + 1}")
+    assert len(table._parts()) == 1 and table.read().count() == 27
