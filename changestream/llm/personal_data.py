@@ -143,11 +143,11 @@ def entity_spans(text: Column) -> Column:
     return F.concat(*[F.when(hit(text, f), spans(text, f.pattern, f.kind, k)).otherwise(none) for k, f in enumerate(FORMS)])
 
 
-def telling_words(docs: DataFrame, id_col: str, text: str, least_texts: int, generalise: float, remove: float) -> DataFrame:
-    """Documents with words that reveal an entity: (id, generalised, removed), two arrays of words."""
+def telling_words(docs: DataFrame, text: str, least_texts: int, generalise: float, remove: float) -> DataFrame:
+    """Texts with words that reveal an entity: (copy, generalised, removed), two arrays of words for each hashed text."""
     spark = docs.sparkSession
     folder = run_folder(spark, "personal-data")
-    whole = docs.where(F.col(text) != "").select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    whole = docs.where(F.col(text) != "").select(F.col(text).alias("text"))
     same = F.xxhash64("text")
 
     none = F.array().cast("array<struct<entity:string,sides:string>>")
@@ -164,7 +164,7 @@ def telling_words(docs: DataFrame, id_col: str, text: str, least_texts: int, gen
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     in_text = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    words = whole.select("id", same.alias("copy"), F.explode(in_text).alias("word"))
+    words = whole.select(same.alias("copy"), F.explode(in_text).alias("word"))
     words.join(pairs.select("word").distinct().hint("merge"), "word").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     word_texts = words.groupBy("word").agg(F.count_distinct("copy").alias("word_texts"))
@@ -178,7 +178,7 @@ def telling_words(docs: DataFrame, id_col: str, text: str, least_texts: int, gen
         .groupBy("word").agg(F.max(learned / known).alias("share"))
         .where(F.col("share") >= generalise)
     )
-    chosen = words.join(revealed, "word").groupBy("id").agg(
+    chosen = words.join(revealed, "word").groupBy("copy").agg(
         F.collect_set(F.when(F.col("share") < remove, F.col("word"))).alias("generalised"),
         F.collect_set(F.when(F.col("share") >= remove, F.col("word"))).alias("removed"),
     )
@@ -191,14 +191,14 @@ def any_of(words: Column) -> Column:
     return F.concat(F.lit(WORD_START + "(?:"), F.array_join(words, "|"), F.lit(")" + WORD_END))
 
 
-def with_telling_words(docs: DataFrame, id_col: str, text: str, **limits: float) -> DataFrame:
+def with_telling_words(docs: DataFrame, text: str, **limits: float) -> DataFrame:
     """``docs`` as ``row`` with ``generalised`` and ``removed``, null where a text has no such words.
 
     The list of such words grows with the corpus, so it is merged with the texts at every size and never broadcast.
     """
-    chosen = telling_words(docs, id_col, text, **limits)
+    chosen = telling_words(docs, text, **limits)
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(
-        chosen.hint("merge"), F.col("row")[id_col] == F.col("id"), "left"
+        chosen.hint("merge"), F.xxhash64(F.col("row")[text]) == F.col("copy"), "left"
     )
 
 
@@ -214,11 +214,11 @@ def find_personal_data(
     """(id, spans): every document's entities and revealing words, by start and then by kind.
 
     Spans of one kind never overlap; a card number may also be a phone number. Revealing words inside an entity are
-    left out. Null and empty texts have no spans. Rows without an id get their entities only. Repeated rows each get a
-    result; other columns are ignored.
+    left out. Null and empty texts have no spans. Repeated rows and rows without an id each get a result; other columns
+    are ignored.
     """
     limits = {"least_texts": least_texts, "generalise": generalise, "remove": remove}
-    rows = with_telling_words(docs.select(id_col, text), id_col, text, **limits)
+    rows = with_telling_words(docs.select(id_col, text), text, **limits)
     whole = F.coalesce(F.col("row")[text], F.lit(""))
     words = F.concat("generalised", "removed")
     terms = F.when(F.size(words) > 0, spans(whole, any_of(words), TERM, len(FORMS)))
@@ -242,7 +242,6 @@ def without_entities(text: Column, form: Form) -> Column:
 def sanitise(
     docs: DataFrame,
     *,
-    id_col: str = "doc_id",
     text: str = "text",
     least_texts: int = LEAST_TEXTS,
     generalise: float = GENERALISE,
@@ -252,7 +251,7 @@ def sanitise(
 
     All rows, columns and other text stay as they are.
     """
-    rows = with_telling_words(docs, id_col, text, least_texts=least_texts, generalise=generalise, remove=remove)
+    rows = with_telling_words(docs, text, least_texts=least_texts, generalise=generalise, remove=remove)
     clean = F.col("row")[text]
     for form in FORMS:
         masked = F.when(clean.rlike(form.hint), without_entities(clean, form)).otherwise(clean)
