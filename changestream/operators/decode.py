@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changestream.functions.envelope import computed_once, is_change, parse_envelope, text
+from changestream.session import cut_lineage
 from changestream.spec import CUSTOMERS, TableSpec
 
 
@@ -168,14 +169,16 @@ def keys_with_lost_changes(messages: DataFrame, spec: TableSpec = CUSTOMERS) ->
     change. Keys come from the key envelope, which stays readable when the
     value is truncated. One small row per key reaches the join (the last good
     position), and only malformed rows, a tiny share, are joined against it.
+    Keys and positions are kept for that, so no message is parsed twice.
     """
     topic_rows = messages.filter(F.col("topic") == spec.topic)
     p = _parsed(topic_rows, spec, None, None)
-    rows = p.select(
+    positions = p.select(
         *[F.col("_k.payload").getField(k).alias(k) for k in spec.key_names],
         is_change(F.col("_v")).alias("_ok"),
         F.struct(F.col("created_at").alias("at"), F.col("kafka_offset").alias("offset"), F.col("kafka_partition").alias("partition")).alias("_pos"),
-    ).distinct()
+    )
+    rows = cut_lineage(positions.distinct())
     keys = spec.key_names
     last_good = rows.filter("_ok").groupBy(*keys).agg(F.max("_pos").alias("_good"))
     bad = rows.filter(~F.col("_ok")).join(last_good, keys, "left")

@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changestream.session import cut_lineage
+
 HOUR = 3600
 
 
 def hourly_volume(events: DataFrame) -> DataFrame:
     """Changes per topic and UTC hour, zero for hours without changes."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / HOUR) * HOUR)
-    counts = events.groupBy("topic", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("changes"))
+    # The few counts are used twice; kept as they are, the messages are not parsed again.
+    counts = cut_lineage(events.groupBy("topic", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("changes")))
     spans = counts.groupBy("topic").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     spine = spans.select("topic", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     return spine.join(counts, ["topic", "hour_start"], "left").select(

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changestream.operators.forecast import hourly_volume, seasonal_forecast, volume_anomalies
-from changestream.operators.topic_stats import change_events
+from changestream.operators.topic_stats import POSITION, change_events
 from changestream.plans.topic_reports import CHANGE_EVENTS_CTE, messages
 from changestream.spec import TABLE_TOPICS
 
 
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The times of all well-formed changes, stored copies once."""
+    return change_events(messages(spark, folder, topics=TABLE_TOPICS)).select(*POSITION, "timestamp").distinct()
+
+
 def change_volume_forecast(spark: SparkSession, folder: str, horizon: int = 24, history_days: int = 7) -> DataFrame:
     """Next ``horizon`` hours of expected changes per table topic (same-hour mean of the last week)."""
-    events = change_events(messages(spark, folder, topics=TABLE_TOPICS)).distinct()
-    return seasonal_forecast(hourly_volume(events), horizon, history_days)
+    return seasonal_forecast(hourly_volume(_changes(spark, folder)), horizon, history_days)
 
 
 def change_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Hours whose change volume per table topic is far (|z| > 3) from the same hour over the previous week."""
-    events = change_events(messages(spark, folder, topics=TABLE_TOPICS)).distinct()
-    return volume_anomalies(hourly_volume(events))
+    return volume_anomalies(hourly_volume(_changes(spark, folder)))
 
 
 # DuckDB statement of the same forecast.
