@@ -25,7 +25,7 @@ from changestream.session import run_folder
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 2_000
 LANGUAGE_TRIGRAMS = 200_000
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 10_000_000
 SWITCH_PENALTY = 12.0
 SMOOTHING = 0.5
 WRONG_SCRIPT = -30.0
