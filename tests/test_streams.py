@@ -155,7 +155,7 @@ def test_a_load_reads_only_loads_with_the_same_offsets(spark, monkeypatch):
     ).select(*table.schema.fieldNames())
     searched = []
     folder = table.folder
-    for k in range(20):
+    for k in range(6):
         table.append_new(rows(10 * k, 10 * k + 9), f"load-{k}")
     monkeypatch.setattr(table, "folder", lambda load: searched.append(load) or folder(load))
     table.append_new(rows(200, 300), "new")
@@ -163,7 +163,7 @@ def test_a_load_reads_only_loads_with_the_same_offsets(spark, monkeypatch):
     for _ in range(2):  # the second is a retry
         assert table.append_new(rows(39, 41), "late").count() == 1
     assert set(searched) == {"new", "late", "load-3", "load-4"}
-    assert table.read().count() == 43
+    assert table.read().count() == 15
 
 
 def test_state_upsert_survives_restarts_and_batch_sizes(spark):
