@@ -10,7 +10,6 @@ The model is counted from labelled documents: a bounded number per language, cho
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,9 +56,16 @@ SCRIPTS = {
 STARTS = np.array(list(SCRIPTS))
 NAMES = sorted(set(SCRIPTS.values()))
 SCRIPT_AT = np.array([NAMES.index(s) for s in SCRIPTS.values()])
-# Python's word characters also hold signs such as fractions and Roman numerals, which are no letters.
-SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The runs of letters. Python's word characters also hold signs such as fractions, which are taken out."""
+    found = WORD.findall(text)
+    if all(map(str.isalpha, found)):
+        return found
+    letters = ("".join(filter(str.isalpha, word)) for word in found)
+    return [word for word in letters if word]
 
 
 def script_of(letter: str) -> int:
@@ -140,7 +146,7 @@ class Labeller:
 
     def label(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the language of every word, and the words' lengths."""
-        split = [WORD.findall(t.lower()) for t in texts]
+        split = [words_of(t.lower()) for t in texts]
         seen = set().union(*split)
         if len(self.rows) + len(seen) > CACHED_WORDS:
             self.rows, self.table = {}, self.table[:0]
