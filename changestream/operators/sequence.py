@@ -29,6 +29,7 @@ from changestream.spec import ORDER_COLUMNS
 
 _K = "_key_bucket"
 _B = "_bucket"
+PART_BYTES = 4 << 20
 
 MINUTE_MICROS = 60_000_000
 
@@ -49,6 +50,19 @@ def number_bucket(col: str, width: int = 65_536) -> Column:
     return F.floor(F.col(col) / F.lit(width))
 
 
+def small_parts(df: DataFrame) -> int:
+    """Into how many parts to shuffle ``df`` so that sorting one takes little memory.
+
+    Adaptive execution joins parts by their compressed size, but messages that share most of their text take ten times
+    as much memory and more. It never joins parts whose number is given: here one for every ``PART_BYTES`` of input, at
+    least one per core and, beyond that, at most ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(most, size // PART_BYTES))
+
+
 def _colocate(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: Sequence[str] | None) -> DataFrame:
     """Rows shuffled on one struct of keys and bucket.
 

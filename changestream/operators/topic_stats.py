@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.envelope import computed_once, is_change, parse_envelope, text, utc_date
-from changestream.operators.sequence import neighbours, number_bucket, previous_row, running_max_before, time_bucket
+from changestream.operators.sequence import neighbours, number_bucket, previous_row, running_max_before, small_parts, time_bucket
 
 POSITION = ["topic", "partition", "offset"]
 OFFSET_BUCKET = 1 << 16  # offsets per scan bucket within a topic partition
@@ -122,12 +122,16 @@ def volume_by_day(messages: DataFrame) -> DataFrame:
 def compact(messages: DataFrame) -> DataFrame:
     """What a key-compacted topic keeps: the last message per (topic, partition, key), tombstoned keys removed.
 
-    Top-1 per key plans as a partial ``WindowGroupLimit`` before the shuffle,
-    so each task forwards one message per key.
+    The last offsets are found without the values, so that even a key with most of the messages takes little memory.
+    Whole messages are then looked up by position.
     """
-    w = Window.partitionBy("topic", "partition", "key").orderBy(F.col("offset").desc())
-    last = messages.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-    return last.filter(F.col("value").isNotNull())
+    last = messages.groupBy("topic", "partition", "key").agg(
+        F.max("offset").alias("offset"), F.max(F.when(F.col("value").isNotNull(), F.col("offset"))).alias("with_value")
+    )
+    kept = last.where(F.col("offset") == F.col("with_value")).select(*POSITION)
+    parts = small_parts(messages)
+    rows = messages.where(F.col("value").isNotNull()).repartition(parts, *POSITION)
+    return rows.join(kept.repartition(parts, *POSITION).hint("shuffle_hash"), POSITION, "left_semi").select(*messages.columns).distinct()
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:

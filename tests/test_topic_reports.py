@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
+from changestream.operators import topic_stats as ts
 from changestream.plans import topic_reports as R
+from changestream.sources.topics import MESSAGE_DDL
 from tests.conftest import assert_same_rows, data_dir, duck, odd_dir, rows_of_duck, rows_of_spark
 
 FOLDERS = [data_dir("sf0.01"), odd_dir()]
@@ -53,3 +56,18 @@ def test_latency_percentiles_within_rank_tolerance(spark, folder):
             hi = values[min(n - 1, max(0, math.ceil(q * n + 0.01 * n) - 1))]
             exact = values[max(0, math.ceil(q * n) - 1)]
             assert lo <= est <= hi or abs(est - exact) <= 0.05 * abs(exact), (key, q, est, lo, hi)
+
+
+REPORTS_IN_SMALL_PARTS = [
+    ts.compact,
+]
+
+
+@pytest.mark.parametrize("report", REPORTS_IN_SMALL_PARTS, ids=["compact"])
+def test_messages_that_compress_well_are_sorted_in_small_parts(spark, report):
+    value = b"made up for the test " * 100
+    rows = [(str(i).encode(), value, "t", 0, i, dt.datetime(2024, 1, 1), 0) for i in range(1_000)]
+    messages = spark.createDataFrame(rows, MESSAGE_DDL)
+    found = report(messages)
+    assert found.count() == 1_000
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
