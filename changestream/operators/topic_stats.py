@@ -136,8 +136,10 @@ def compact(messages: DataFrame) -> DataFrame:
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
     """One message per identical (topic, partition, key, value, timestamp): the lowest offset."""
-    w = Window.partitionBy("topic", "partition", "key", "value", "timestamp").orderBy(F.col("offset").asc())
-    return messages.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    same = ["topic", "partition", "key", "value", "timestamp"]
+    w = Window.partitionBy(*same).orderBy(F.col("offset").asc())
+    rows = messages.repartition(small_parts(messages), *same)
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def message_counts(messages: DataFrame) -> DataFrame:
