@@ -151,9 +151,16 @@ def message_counts(messages: DataFrame) -> DataFrame:
 
 
 def greatest_value_per_key(messages: DataFrame) -> DataFrame:
-    """Per key (bytes), the greatest value in byte order: a small sample for schema inference."""
+    """Per key (bytes), the greatest value in byte order: a small sample for schema inference.
+
+    Each key's values are compared within buckets of offsets first, so no task holds all values of a frequent key.
+    """
     rows = messages.filter(F.col("value").isNotNull())
-    agg = rows.groupBy("key").agg(F.max("value").alias("value"))
+    rows = rows.select("key", "value", number_bucket("offset", OFFSET_BUCKET).alias("bucket"))
+    greatest = F.max("value").alias("value")
+    parts = small_parts(messages)
+    per_bucket = rows.repartition(parts, "key", "bucket").groupBy("key", "bucket").agg(greatest)
+    agg = per_bucket.repartition(parts, "key").groupBy("key").agg(greatest)
     return agg.select(text("key").alias("kafka_key"), text("value").alias("value"))
 
 

@@ -61,10 +61,11 @@ def test_latency_percentiles_within_rank_tolerance(spark, folder):
 REPORTS_IN_SMALL_PARTS = [
     ts.compact,
     ts.drop_redeliveries,
+    ts.greatest_value_per_key,
 ]
 
 
-@pytest.mark.parametrize("report", REPORTS_IN_SMALL_PARTS, ids=["compact", "redeliveries"])
+@pytest.mark.parametrize("report", REPORTS_IN_SMALL_PARTS, ids=["compact", "redeliveries", "greatest"])
 def test_messages_that_compress_well_are_sorted_in_small_parts(spark, report):
     value = b"made up for the test " * 100
     rows = [(str(i).encode(), value, "t", 0, i, dt.datetime(2024, 1, 1), 0) for i in range(1_000)]
