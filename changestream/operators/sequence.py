@@ -68,7 +68,7 @@ def _colocate(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: S
 
     Structs with NULL fields are equal, so a plain equality join matches NULL keys and reuses this shuffle.
     """
-    rows = df.withColumn(_K, F.struct(*keys, bucket.alias(_B))).repartition(_K)
+    rows = df.withColumn(_K, F.struct(*keys, bucket.alias(_B))).repartition(small_parts(df), _K)
     if distinct_on is not None:
         # Copies agree in every column, so a distinct (a hash aggregate that reuses
         # the (key, bucket) partitioning) removes them without another shuffle.

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from changestream.operators import topic_stats as ts
 from changestream.plans import topic_reports as R
@@ -62,10 +63,11 @@ REPORTS_IN_SMALL_PARTS = [
     ts.compact,
     ts.drop_redeliveries,
     ts.greatest_value_per_key,
+    lambda messages: ts.tombstone_consistency(messages, F.lit(True)),
 ]
 
 
-@pytest.mark.parametrize("report", REPORTS_IN_SMALL_PARTS, ids=["compact", "redeliveries", "greatest"])
+@pytest.mark.parametrize("report", REPORTS_IN_SMALL_PARTS, ids=["compact", "redeliveries", "greatest", "tombstones"])
 def test_messages_that_compress_well_are_sorted_in_small_parts(spark, report):
     value = b"made up for the test " * 100
     rows = [(str(i).encode(), value, "t", 0, i, dt.datetime(2024, 1, 1), 0) for i in range(1_000)]
