@@ -144,7 +144,11 @@ def entity_spans(text: Column) -> Column:
 
 
 def telling_words(docs: DataFrame, text: str, least_texts: int, generalise: float, remove: float) -> DataFrame:
-    """Texts with words that reveal an entity: (copy, generalised, removed), two arrays of words for each hashed text."""
+    """Texts with words that reveal an entity: (copy, generalised, removed), two arrays of words for each hashed text.
+
+    All words are shuffled once, to be counted and then to be joined with those that reveal an entity, which are few.
+    Words that merely stand near entities are ever more of all words as a corpus grows, and never joined with texts.
+    """
     spark = docs.sparkSession
     folder = run_folder(spark, "personal-data")
     whole = docs.where(F.col(text) != "").select(F.col(text).alias("text"))
@@ -164,9 +168,7 @@ def telling_words(docs: DataFrame, text: str, least_texts: int, generalise: floa
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     in_text = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    words = whole.select(same.alias("copy"), F.explode(in_text).alias("word"))
-    words.join(pairs.select("word").distinct().hint("merge"), "word").write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
+    words = whole.select(same.alias("copy"), F.explode(in_text).alias("word")).where("word is not null").repartition("word")
     word_texts = words.groupBy("word").agg(F.count_distinct("copy").alias("word_texts"))
     texts = whole.select(same.alias("copy")).distinct().agg(F.count("*")).scalar()
 
@@ -178,7 +180,7 @@ def telling_words(docs: DataFrame, text: str, least_texts: int, generalise: floa
         .groupBy("word").agg(F.max(learned / known).alias("share"))
         .where(F.col("share") >= generalise)
     )
-    chosen = words.join(revealed, "word").groupBy("copy").agg(
+    chosen = words.join(revealed.hint("shuffle_hash"), "word").groupBy("copy").agg(
         F.collect_set(F.when(F.col("share") < remove, F.col("word"))).alias("generalised"),
         F.collect_set(F.when(F.col("share") >= remove, F.col("word"))).alias("removed"),
     )

@@ -67,6 +67,14 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_common_words_near_entities_are_not_joined_with_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(personal_data, "run_folder", lambda *_: str(tmp_path))
+    texts = [f"anyone may write, {k}" for k in range(1_000)] + [f"anyone may write to x@example.com, {k}" for k in range(5)]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert personal_data.find_personal_data(docs).count() == len(texts)
+    assert sum(spark.read.parquet(str(table)).count() for table in tmp_path.iterdir()) < 100
+
+
 @pytest.mark.parametrize("components", [2, 32])
 def test_whitening(spark, components):
     rng = np.random.default_rng(3)
