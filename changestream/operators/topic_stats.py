@@ -122,16 +122,13 @@ def volume_by_day(messages: DataFrame) -> DataFrame:
 def compact(messages: DataFrame) -> DataFrame:
     """What a key-compacted topic keeps: the last message per (topic, partition, key), tombstoned keys removed.
 
-    The last offsets are found without the values, so that even a key with most of the messages takes little memory.
-    Whole messages are then looked up by position.
+    Whole messages are shuffled once, by key, in parts small enough to be sorted in little memory.
     """
-    last = messages.groupBy("topic", "partition", "key").agg(
-        F.max("offset").alias("offset"), F.max(F.when(F.col("value").isNotNull(), F.col("offset"))).alias("with_value")
-    )
-    kept = last.where(F.col("offset") == F.col("with_value")).select(*POSITION)
-    parts = small_parts(messages)
-    rows = messages.where(F.col("value").isNotNull()).repartition(parts, *POSITION)
-    return rows.join(kept.repartition(parts, *POSITION).hint("shuffle_hash"), POSITION, "left_semi").select(*messages.columns).distinct()
+    keys = ["topic", "partition", "key"]
+    w = Window.partitionBy(*keys).orderBy(F.col("offset").desc())
+    rows = messages.repartition(small_parts(messages), *keys)
+    last = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return last.filter(F.col("value").isNotNull())
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
