@@ -15,10 +15,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +35,9 @@ END_OF_DOCUMENT = 2
 LEAST_STRETCH = 1 << 20  # tokens of neighbouring documents that one task puts in order
 STRETCHES = 1 << 17  # with more tokens, stretches grow instead of their number
 CACHED_CHUNKS = 900_000
+PUNCTUATION = punctuation.replace("'", "")  # an apostrophe may belong to letters behind it
 
-_chunk_ids: dict[str, dict[bytes, bytes]] = {}
+_chunk_ids: dict[str, dict[str, bytes]] = {}
 
 
 @cache
@@ -40,17 +45,48 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def stem_of(chunk: bytes) -> tuple[bytes, bytes]:
-    """A chunk's lower-cased stem and the full stops or commas behind it, where both are encoded separately.
+class Letters(dict[int, str]):
+    """Each letter as the tokenizer's model reads it within a word; any other character as a space.
+
+    A letter is what the tokenizer neither splits from letters around it nor composes with them.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.normalizer, self.splitter = tokenizer(path).normalizer, tokenizer(path).pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        read = [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(f"a{chr(code)}a"))]
+        self[code] = read[0][1:-1] if len(read) == 1 and read[0][0] == read[0][-1] == "a" else " "
+        return self[code]
+
+
+@cache
+def letters(path: str) -> Letters:
+    return Letters(path)
+
+
+def stem_of(chunk: str, read: Letters) -> tuple[str, str]:
+    """A chunk's stem and the punctuation behind it, where both are encoded separately.
 
     They are if a letter or digit stands before the punctuation. Chunks that may hold a special token stay as they
-    are, and so do those with characters beyond ASCII: composing and lower-casing them is the tokenizer's part.
+    are. Only ASCII is lower-cased here: composing and lower-casing other characters is the tokenizer's part.
     """
-    if b"<|" in chunk or not chunk.isascii():
-        return chunk, b""
-    lower = chunk.lower()
-    stem = lower.rstrip(b".,")
-    return (stem, lower[len(stem) :]) if stem[-1:].isalnum() else (lower, b"")
+    if "<|" in chunk:
+        return chunk, ""
+    stem = chunk.rstrip(PUNCTUATION)
+    last = stem[-1:]
+    if not (last.isalnum() if last.isascii() else read[ord(last)] != " "):
+        stem = chunk
+    return stem.lower() if stem.isascii() else stem, chunk[len(stem) :]
+
+
+def ids_of(parts: list[str], path: str) -> list[list[int]]:
+    """The ids of each part. Words of letters alone go straight to the tokenizer's model, which takes a quarter of the time."""
+    read, model = letters(path), tokenizer(path).model
+    words = [p.translate(read) if p.isascii() or is_normalized("NFC", p) else " " for p in parts]
+    others = [p for p, word in zip(parts, words, strict=True) if " " in word]
+    encoded = iter(tokenizer(path).encode_batch_fast(others, add_special_tokens=False))
+    return [next(encoded).ids if " " in word else [t.id for t in model.tokenize(word)] for word in words]
 
 
 def token_ids(texts: list[str], path: str, cached: int = CACHED_CHUNKS) -> list[bytes]:
@@ -62,18 +98,25 @@ def token_ids(texts: list[str], path: str, cached: int = CACHED_CHUNKS) -> list[
     known = _chunk_ids.setdefault(path, {})
     if len(known) > cached:
         known.clear()
-    split = [t.encode("utf-8", "replace").split() for t in texts]
-    new = {c: stem_of(c) for c in set().union(*split) if c not in known}
+    whole = pa.array([t.encode("utf-8", "replace") for t in texts], pa.large_binary()).cast(pa.large_string())
+    split = pc.ascii_split_whitespace(whole)
+    chunks = split.flatten().dictionary_encode()
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = [known.get(c) for c in distinct]
+    read = letters(path)
+    new = {c: stem_of(c, read) for c, ids in zip(distinct, found, strict=True) if ids is None}
     parts = [p for p in {p for both in new.values() for p in both} if p not in known]
     for at in range(0, len(parts), 10_000):
         part = parts[at : at + 10_000]
-        encoded = tokenizer(path).encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = ids_of(part, path)
         ends = [0, *accumulate(4 * len(i) for i in ids)]
         flat = np.array(list(chain.from_iterable(ids)), dtype="<u4").tobytes()
         known.update((c, flat[a:b]) for c, a, b in zip(part, ends, ends[1:], strict=False))
     known.update((c, known[stem] + known[rest]) for c, (stem, rest) in new.items())
-    return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+    found = [known[c] if ids is None else ids for c, ids in zip(distinct, found, strict=True)]
+    in_turn = pa.array(found, pa.large_binary()).take(chunks.indices)
+    ends = np.append(0, np.cumsum(pc.binary_length(in_turn).to_numpy()))[split.offsets.to_numpy()].tolist()
+    return [in_turn.buffers()[2][a:b].to_pybytes() if b > a else b"" for a, b in pairwise(ends)]
 
 
 def queue_name(source: Column) -> Column:
